@@ -83,20 +83,31 @@ def register_source(source: DataFrame, prefix: str = "dqsieve_source") -> str:
     return name
 
 
-def _predicate_works(source: DataFrame, predicate: str) -> bool:
+def _analyses(source: DataFrame, predicates: list[str]) -> bool:
     try:
-        source.select(F.expr(predicate)).schema
+        source.select(*[F.expr(p) for p in predicates]).schema
         return True
     except Exception:
         return False
 
 
+def _working_predicates(source: DataFrame, rules: list[ResolvedRule]) -> set[int]:
+    """Rule ids whose bound predicate analyses against the source (one pass if all do)."""
+    candidates = [r for r in rules if r.predicate is not None]
+    if not candidates:
+        return set()
+    if _analyses(source, [r.predicate for r in candidates]):
+        return {r.rule_id for r in candidates}
+    return {r.rule_id for r in candidates if _analyses(source, [r.predicate])}
+
+
 def plan_checks(source: DataFrame, rules: list[ResolvedRule], view_name: str,
                 use_predicates: bool = True, use_set_forms: bool = True) -> CheckPlan:
     """Choose the evaluation path of every rule (see the module notes)."""
     predicate_rules, set_rules, sql_rules, trusted = [], [], [], []
+    working = _working_predicates(source, rules) if use_predicates else set()
     for rule in rules:
-        if use_predicates and rule.predicate is not None and _predicate_works(source, rule.predicate):
+        if rule.rule_id in working:
             predicate_rules.append(rule)
             continue
         if use_set_forms and rule.template in SET_BASED_FORMS:

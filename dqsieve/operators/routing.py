@@ -18,23 +18,23 @@ from pyspark.sql import functions as F
 
 KEY_ALIAS = "dqsieve_key"
 
-# Order that picks the surviving row of a record id when de-duplicating:
-# latest load, then largest amount, then smallest status (NULLs last).
-LATEST_LOAD_ORDER = (
-    F.col("loaded_at").desc_nulls_last(),
-    F.col("amount").desc_nulls_last(),
-    F.col("status").asc_nulls_last(),
-)
+def latest_load_order() -> tuple[Column, ...]:
+    """Order that picks the surviving row of a record id when de-duplicating:
+    latest load, then largest amount, then smallest status (NULLs last)."""
+    return (F.col("loaded_at").desc_nulls_last(),
+            F.col("amount").desc_nulls_last(),
+            F.col("status").asc_nulls_last())
 
 
 def dedupe_by_key(source: DataFrame, key: str = "record_id",
-                  order: tuple[Column, ...] = LATEST_LOAD_ORDER) -> DataFrame:
-    """Keep one row per key (NULL keys form one group), the first in ``order``.
+                  order: tuple[Column, ...] | None = None) -> DataFrame:
+    """Keep one row per key (NULL keys form one group), the first in ``order``
+    (by default ``latest_load_order``).
 
     ``row_number() ... = 1`` is planned with a window group limit, so each map
     task keeps only its best row per key before the shuffle.
     """
-    w = Window.partitionBy(key).orderBy(*order)
+    w = Window.partitionBy(key).orderBy(*(order or latest_load_order()))
     return (source.withColumn("dqsieve_rank", F.row_number().over(w))
             .where(F.col("dqsieve_rank") == 1)
             .drop("dqsieve_rank"))

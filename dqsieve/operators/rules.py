@@ -234,14 +234,23 @@ def resolve_rules(rules: DataFrame, checks: DataFrame, table_name: str,
 
     Returns the executable rules and the ids of skipped rules (unknown check).
     Any binding error, a conflicting check, or no active rule raises
-    ``RuleError`` before anything runs.
+    ``RuleError`` before anything runs.  One query joins the active rules to
+    the catalog statistics; its rows (one per active rule) are the only data
+    a run brings to the driver, because ``spark.sql`` needs the bound text.
     """
-    active = active_rules(rules, require=require)
-    _raise_on_conflicts(active, checks)
-    skipped = [r.rule_id for r in skipped_rules(rules, checks).select("rule_id").collect()]
-    rows = rule_lookup(rules, checks, check_conflicts=False).orderBy("rule_id").collect()
+    plan_rows = (active_rules(rules, require=False)
+                 .join(_catalog_stats(checks), "check_id", "left")
+                 .orderBy("rule_id").collect())
+    if require and not plan_rows:
+        raise RuleError("no active rule: a run needs at least one")
+    conflicting = [r.rule_id for r in plan_rows if r.templates is not None and r.templates > 1]
+    if conflicting:
+        raise RuleError(f"conflicting check templates for active rules {conflicting}")
+    skipped = [r.rule_id for r in plan_rows if r.templates is None]
     resolved = []
-    for row in rows:
+    for row in plan_rows:
+        if row.templates is None:
+            continue
         try:
             sql = bind(row.query_template, table_name, row.target_column, row.check_params)
         except BindError as err:
@@ -258,4 +267,4 @@ def resolve_rules(rules: DataFrame, checks: DataFrame, table_name: str,
             criticality=row.criticality, threshold=row.threshold,
             check_params=row.check_params, template=row.query_template,
             sql=sql, predicate=predicate))
-    return resolved, sorted(skipped)
+    return resolved, skipped
