@@ -419,3 +419,49 @@ def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_quantiles(tables.read_named(spark, folder, SOURCE), "amount")
+
+
+# ---- streaming ---------------------------------------------------------------
+
+def _stream_context(spark: SparkSession, folder: str):
+    from dqsieve.streaming import stream
+
+    t = Tables(spark, folder)
+    applied = stream.stream_rules(t.resolved())
+    rows = stream.read_stream(spark, folder)
+    return stream, applied, rows
+
+
+def stream_validate_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Route each arriving source row by its own failures; returns the sink content."""
+    stream, applied, rows = _stream_context(spark, folder)
+    base = scratch_path(spark, "stream-route")
+    query = stream.write_files(stream.route_rows(rows, applied), f"{base}/routed",
+                               f"{base}/checkpoint", partition_by=["route"])
+    query.awaitTermination()
+    routed = spark.read.parquet(f"{base}/routed")
+    return routed.select("record_id", "account_id", "loaded_at", "amount", "route")
+
+
+def stream_rule_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly rows and failing rows per applied rule over the arriving rows."""
+    stream, applied, rows = _stream_context(spark, folder)
+    base = scratch_path(spark, "stream-counts")
+    rule_ids = applied.rule_ids
+    query = stream.write_complete(stream.hourly_rule_counts(rows, applied), f"{base}/counts",
+                                  f"{base}/checkpoint",
+                                  transform=lambda wide: stream.long_rule_counts(wide, rule_ids))
+    query.awaitTermination()
+    return spark.read.parquet(f"{base}/counts")
+
+
+def stream_first_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """First arriving row of each record id, from a stream of the source."""
+    from dqsieve.streaming import stream
+
+    rows = stream.read_stream(spark, folder)
+    base = scratch_path(spark, "stream-first")
+    query = stream.write_files(stream.first_arrivals(rows), f"{base}/first", f"{base}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{base}/first").select(
+        "record_id", "account_id", "amount", "status", "loaded_at")

@@ -125,8 +125,12 @@ def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str,
 
 def jdbc_bounds(spark: SparkSession, url: str, table: str, column: str,
                 properties: dict[str, str] | None = None) -> tuple[int, int]:
-    """Least and greatest value of ``column``, computed by the database."""
-    query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) b"
+    """Least and greatest value of ``column``, computed by the database.
+
+    The column is quoted as Spark's JDBC writer creates it (case kept).
+    """
+    quoted = '"' + column.replace('"', '""') + '"'
+    query = f"(SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {table}) b"
     row = spark.read.jdbc(url=url, table=query, properties=dict(properties or {})).first()
     lo = 0 if row is None or row[0] is None else int(row[0])
     hi = lo if row is None or row[1] is None else int(row[1])
