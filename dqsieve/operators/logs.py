@@ -111,39 +111,106 @@ def fail_streaks(log: DataFrame) -> DataFrame:
     """Per signature: batches, longest and current run of consecutive failing batches.
 
     Batches are ordered by (run_timestamp, batch_id).  The history of a
-    signature is cut into day chunks; each chunk is summarised with windows
-    over that day only, and the per-day summaries (one per day, bounded by the
-    calendar, not by the data) are folded in order with an associative merge.
+    signature is cut into day chunks, each summarised with a window over that
+    day only: a running count of passing batches splits the day into groups
+    made of one passing batch and the failing batches after it (the first
+    group holds the leading failures).  The per-day summaries (one per day,
+    bounded by the calendar, not by the data) are then folded in order with an
+    associative merge.  No step joins on the signature, whose columns may be
+    NULL.
     """
     per_batch = log.groupBy(*SIGNATURE, "batch_id").agg(
         F.min("run_timestamp").alias("ts"),
         F.max((F.col("status") == "FAIL").cast("int")).alias("fail"))
-    chunk = per_batch.withColumn("day", F.to_date("ts"))
     part = [*SIGNATURE, "day"]
-    order = Window.partitionBy(*part).orderBy("ts", "batch_id")
-    ranked = (chunk.withColumn("rn", F.row_number().over(order))
-              .withColumn("passes_before", F.sum(1 - F.col("fail")).over(
-                  order.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    # Failing batches that share a count of passes before them form one stretch.
-    stretches = (ranked.where(F.col("fail") == 1)
-                 .groupBy(*part, "passes_before")
-                 .agg(F.count(F.lit(1)).alias("len"), F.min("rn").alias("first_rn"),
-                      F.max("rn").alias("last_rn")))
-    sizes = chunk.groupBy(*part).agg(F.count(F.lit(1)).alias("n"))
-    stretch_stats = stretches.groupBy(*part).agg(
-        F.max("len").alias("best"),
-        F.max(F.when(F.col("first_rn") == 1, F.col("len"))).alias("head"),
-        F.max(F.struct("last_rn", "len")).alias("last"))
-    days = sizes.join(stretch_stats, part, "left").select(
-        *part,
-        F.col("n").cast("bigint").alias("n"),
-        F.coalesce(F.col("head"), F.lit(0)).cast("bigint").alias("head"),
-        F.when(F.col("last.last_rn") == F.col("n"), F.col("last.len")).otherwise(F.lit(0))
-        .cast("bigint").alias("tail"),
-        F.coalesce(F.col("best"), F.lit(0)).cast("bigint").alias("best"))
+    chunk = per_batch.withColumn("day", F.to_date("ts"))
+    order = Window.partitionBy(*part).orderBy("ts", "batch_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = chunk.withColumn("passes", F.sum(1 - F.col("fail")).over(order))
+    groups = ranked.groupBy(*part, "passes").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("fail").alias("fails"))
+    days = groups.groupBy(*part).agg(
+        F.sum("rows").cast("bigint").alias("n"),
+        F.coalesce(F.max(F.when(F.col("passes") == 0, F.col("fails"))), F.lit(0)).cast("bigint").alias("head"),
+        F.max_by("fails", "passes").cast("bigint").alias("tail"),
+        F.max("fails").cast("bigint").alias("best"))
     folded = days.groupBy(*SIGNATURE).agg(
         F.array_sort(F.collect_list(F.struct("day", "n", "head", "tail", "best"))).alias("chunks"))
     total = F.expr(_COMBINE)
     return folded.select(*SIGNATURE, total.alias("t")).select(
         *SIGNATURE, F.col("t.n").alias("batches"), F.col("t.best").alias("longest_streak"),
         F.col("t.tail").alias("current_streak"))
+
+
+# Reference SQL (DuckDB dialect, tables registered under their names) stating
+# the same results; the test suite compares each query with it.
+_ENTRY_COLUMNS = ("batch_id, check_id, target_table, target_column, total_rows, passed_rows, failed_rows, "
+                  "threshold, status, criticality, run_timestamp, execution_time, quarantine_table, passed_table")
+_SIG = "check_id, target_table, target_column, criticality"
+
+LATEST_RULE_STATUS_SQL = f"""
+WITH t AS (SELECT *, max(run_timestamp) OVER (PARTITION BY {_SIG}) AS m FROM dq_log)
+SELECT {_SIG}, max(run_timestamp) AS last_run,
+       CASE WHEN bool_or(status = 'FAIL' AND run_timestamp = m) THEN 'FAIL' ELSE 'PASS' END AS last_status,
+       count(DISTINCT batch_id) AS runs
+FROM t GROUP BY {_SIG}
+"""
+
+RULE_FAILURE_TREND_SQL = f"""
+WITH e AS (SELECT DISTINCT {_ENTRY_COLUMNS} FROM dq_log)
+SELECT {_SIG}, CAST(run_timestamp AS DATE) AS run_date,
+       count(DISTINCT batch_id) AS batches,
+       avg(CASE WHEN total_rows <> 0 THEN CAST(failed_rows AS DOUBLE) / total_rows * 100 END) AS avg_fail_pct,
+       max(CASE WHEN total_rows <> 0 THEN CAST(failed_rows AS DOUBLE) / total_rows * 100 END) AS max_fail_pct,
+       count(*) FILTER (WHERE status = 'FAIL') AS fails
+FROM e GROUP BY {_SIG}, CAST(run_timestamp AS DATE)
+"""
+
+LOG_DUPLICATE_APPENDS_SQL = f"""
+WITH e AS (SELECT batch_id, count(*) AS c FROM dq_log GROUP BY {_ENTRY_COLUMNS})
+SELECT batch_id, CAST(sum(c) AS BIGINT) AS rows, count(*) AS entries, CAST(sum(c) - count(*) AS BIGINT) AS extra
+FROM e GROUP BY batch_id HAVING sum(c) > count(*)
+"""
+
+LOG_ANOMALIES_SQL = """
+SELECT log_id, batch_id, 'negative_passed' AS anomaly FROM dq_log WHERE passed_rows < 0
+UNION ALL
+SELECT log_id, batch_id, 'count_mismatch' FROM dq_log WHERE passed_rows + failed_rows <> total_rows
+UNION ALL
+SELECT log_id, batch_id, 'status_mismatch' FROM dq_log
+WHERE (status = 'FAIL') <> ((CASE WHEN total_rows = 0 THEN 0.0
+                                  ELSE CAST(failed_rows AS DOUBLE) / total_rows * 100 END) > coalesce(threshold, 0.0))
+UNION ALL
+SELECT log_id, batch_id, 'none_text' FROM dq_log WHERE target_table = 'None' OR target_column = 'None'
+"""
+
+BATCH_HISTORY_SQL = f"""
+WITH e AS (SELECT {_ENTRY_COLUMNS}, count(*) AS c FROM dq_log GROUP BY {_ENTRY_COLUMNS})
+SELECT batch_id, min(run_timestamp) AS run_timestamp, max(total_rows) AS total_rows, count(*) AS rules,
+       count(*) FILTER (WHERE status = 'FAIL') AS failed_rules,
+       count(*) FILTER (WHERE criticality = 1 AND failed_rows > 0) AS hard_rules_with_failures,
+       sum(c) > count(*) AS duplicated
+FROM e GROUP BY batch_id
+"""
+
+FAIL_STREAKS_SQL = f"""
+WITH b AS (
+  SELECT {_SIG}, batch_id, min(run_timestamp) AS ts, max(CASE WHEN status = 'FAIL' THEN 1 ELSE 0 END) AS fail
+  FROM dq_log GROUP BY {_SIG}, batch_id),
+o AS (
+  SELECT *, row_number() OVER w AS rn,
+         sum(1 - fail) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp,
+         count(*) OVER (PARTITION BY {_SIG}) AS n
+  FROM b WINDOW w AS (PARTITION BY {_SIG} ORDER BY ts, batch_id)),
+s AS (
+  SELECT {_SIG}, grp, count(*) AS len, max(rn) AS last_rn, max(n) AS n
+  FROM o WHERE fail = 1 GROUP BY {_SIG}, grp),
+g AS (SELECT DISTINCT {_SIG}, n FROM o)
+SELECT g.check_id, g.target_table, g.target_column, g.criticality, g.n AS batches,
+       coalesce(max(s.len), 0) AS longest_streak,
+       coalesce(max(CASE WHEN s.last_rn = s.n THEN s.len END), 0) AS current_streak
+FROM g LEFT JOIN s
+  ON g.check_id IS NOT DISTINCT FROM s.check_id AND g.target_table IS NOT DISTINCT FROM s.target_table
+ AND g.target_column IS NOT DISTINCT FROM s.target_column AND g.criticality IS NOT DISTINCT FROM s.criticality
+GROUP BY g.check_id, g.target_table, g.target_column, g.criticality, g.n
+"""

@@ -209,3 +209,25 @@ def approx_quantiles(source: DataFrame, column: str = "amount",
     agg = source.where(F.col(column).isNotNull()).agg(values.alias("v"))
     return agg.select(F.inline(F.arrays_zip(probs.alias("p"), F.col("v").alias("value")))).select(
         F.col("p").cast("double"), F.col("value").cast("double"))
+
+
+# Reference SQL (DuckDB dialect, tables registered under their names) stating
+# the same results; the test suite compares each query with it.
+DUPLICATE_IDS_SQL = """
+WITH v AS (SELECT *, count(*) AS copies FROM dq_source GROUP BY ALL)
+SELECT record_id, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS versions,
+       min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
+FROM v GROUP BY record_id HAVING sum(copies) >= 2
+"""
+
+_SOURCE_TEXT_COLUMNS = ("record_id", "customer_name", "email", "phone", "country_code", "postal_code",
+                        "currency", "quantity_text", "status", "source_system", "notes")
+_SOURCE_OTHER_COLUMNS = ("account_id", "amount", "event_ts", "loaded_at", "tags")
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{c}' AS column_name, count({c}) AS non_null, count(*) - count({c}) AS nulls, "
+     f"count(DISTINCT {c}) AS distinct_values, count(*) FILTER (WHERE trim({c}, ' ') = '') AS blank "
+     f"FROM dq_source" for c in _SOURCE_TEXT_COLUMNS]
+    + [f"SELECT '{c}' AS column_name, count({c}) AS non_null, count(*) - count({c}) AS nulls, "
+       f"count(DISTINCT {c}) AS distinct_values, CAST(NULL AS BIGINT) AS blank FROM dq_source"
+       for c in _SOURCE_OTHER_COLUMNS])

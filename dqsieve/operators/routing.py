@@ -128,3 +128,20 @@ def quarantined_rows(source: DataFrame, failures: DataFrame, key: str = "record_
 def passed_rows(source: DataFrame, failures: DataFrame, key: str = "record_id") -> DataFrame:
     """Source rows whose id is not hard, repeats kept, columns and order unchanged."""
     return anti_join(source, hard_ids(failures), key)
+
+
+# Reference SQL (DuckDB dialect, tables registered under their names) stating
+# the same results; the test suite compares each query with it.
+POPULATION_SQL = """
+SELECT count(DISTINCT record_id) + max(CASE WHEN record_id IS NULL THEN 1 ELSE 0 END) AS total_rows,
+       count(*) AS source_rows
+FROM dq_source
+"""
+
+DEDUPE_BY_KEY_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY record_id
+                               ORDER BY loaded_at DESC NULLS LAST, amount DESC NULLS LAST,
+                                        status ASC NULLS LAST) AS rn
+  FROM dq_source) WHERE rn = 1
+"""

@@ -268,3 +268,30 @@ def resolve_rules(rules: DataFrame, checks: DataFrame, table_name: str,
             check_params=row.check_params, template=row.query_template,
             sql=sql, predicate=predicate))
     return resolved, skipped
+
+
+# Reference SQL (DuckDB dialect, tables registered under their names) stating
+# the same results; the test suite compares each query with it.
+ACTIVE_RULES_SQL = "SELECT * FROM dq_rules WHERE active IS TRUE"
+
+CHECK_CATALOG_SQL = """
+SELECT check_id, min(check_name) AS check_name, min(query_template) AS query_template,
+       min(fail_predicate) AS fail_predicate
+FROM dq_checks GROUP BY check_id HAVING count(DISTINCT query_template) = 1
+"""
+
+CHECK_CATALOG_CONFLICTS_SQL = """
+SELECT check_id, count(DISTINCT query_template) AS templates, count(*) AS rows
+FROM dq_checks GROUP BY check_id HAVING count(DISTINCT query_template) >= 2
+"""
+
+SKIPPED_RULES_SQL = """
+SELECT rule_id, check_id, target_column, criticality FROM dq_rules r
+WHERE active IS TRUE AND NOT EXISTS (SELECT 1 FROM dq_checks c WHERE c.check_id = r.check_id)
+"""
+
+RULE_LOOKUP_SQL = """
+SELECT r.rule_id, r.check_id, min(c.check_name) AS check_name, min(c.query_template) AS query_template
+FROM dq_rules r JOIN dq_checks c ON c.check_id = r.check_id
+WHERE r.active IS TRUE GROUP BY r.rule_id, r.check_id
+"""

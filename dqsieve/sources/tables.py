@@ -135,3 +135,7 @@ def jdbc_bounds(spark: SparkSession, url: str, table: str, column: str,
     lo = 0 if row is None or row[0] is None else int(row[0])
     hi = lo if row is None or row[1] is None else int(row[1])
     return lo, hi
+
+
+# Reference SQL (DuckDB dialect): the staging table exactly as stored.
+LOAD_STAGING_SOURCE_SQL = "SELECT * FROM dq_source"
