@@ -53,9 +53,16 @@ class Tables:
         return resolved
 
     def failures(self, rules: DataFrame | None = None, only_check: int | None = None) -> DataFrame:
-        resolved = self.resolved(rules)
+        """Failures of the executed rules, or only of the rules on one check.
+
+        With ``only_check``, problems of rules on other checks do not matter.
+        """
+        rules = self.rules if rules is None else rules
         if only_check is not None:
-            resolved = [r for r in resolved if r.check_id == only_check]
+            rules = rules.where(F.col("check_id") == only_check)
+            resolved, _ = rule_ops.resolve_rules(rules, self.checks, SOURCE, require=False)
+        else:
+            resolved = self.resolved(rules)
         return checks.failures(self.source, resolved, SOURCE)
 
     def total_rows(self) -> int:

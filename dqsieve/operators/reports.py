@@ -186,8 +186,12 @@ def approx_population(source: DataFrame, key: str = "record_id", rsd: float = 0.
         F.count(F.lit(1)).cast("double").alias("approx_rows"))
 
 
-def approx_column_profile(source: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per column: exact NULL count and a HyperLogLog distinct estimate, one scan."""
+def approx_column_profile(source: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Per column: exact NULL count and a HyperLogLog distinct estimate, one scan.
+
+    A relative standard deviation of 0.02 keeps estimates within 5% with wide
+    margin (2.5 standard deviations); 0.05 does not.
+    """
     aggs = []
     for c in source.columns:
         aggs.append(F.count_if(F.col(c).isNull()).cast("bigint").alias(f"n_{c}"))

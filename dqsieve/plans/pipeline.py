@@ -12,7 +12,7 @@ Plan shape of a run (N rules, of which P are row-local):
 * one scan of the source evaluates the P row predicates together;
 * each other rule is one Spark SQL plan (set-based form where known);
 * the union is made distinct per (rule, id) and checkpointed: one job;
-* population: one aggregate over the record id (map-side pre-aggregated);
+* population and hard-id count: one aggregate job (map-side pre-aggregated);
 * each output: source semi/anti-joined with the hard ids read from the
   checkpoint, the join chosen by adaptive execution from the measured size.
 """
@@ -27,7 +27,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqsieve.operators import audit, checks, routing
+from dqsieve.operators import audit, checks, reports, routing
 from dqsieve.operators.rules import ResolvedRule, RuleError, resolve_rules
 from dqsieve.session import materialize
 from dqsieve.sources import sinks
@@ -105,14 +105,17 @@ def validate(spark: SparkSession, source: DataFrame, rules: DataFrame, check_cat
         source = materialize(routing.dedupe_by_key(source, key))
     view = checks.register_source(source)
     resolved, skipped = resolve_rules(rules, check_catalog, view, require=require_rules)
-    if source.isEmpty():
-        raise RuleError("the source has no rows")
     started = time.perf_counter()
     failures = materialize(checks.failures(source, resolved, view, key, use_predicates, use_set_forms))
     seconds = time.perf_counter() - started
-    total = routing.population(source, key).first()["total_rows"]
+    # Population and hard-id count in one job; an empty source stops here,
+    # before anything is written.
+    counts = reports.summary(source, failures, batch_id, key).first()
+    total = int(counts["passed"] + counts["quarantined"])
+    if total == 0:
+        raise RuleError("the source has no rows")
     return Validation(spark, source, key, batch_id, run_timestamp, resolved, skipped,
-                      failures, int(total), seconds)
+                      failures, total, seconds, int(counts["quarantined"]))
 
 
 @dataclass(frozen=True)
@@ -132,8 +135,9 @@ def write_outputs(result: Validation, outputs: Outputs, source_name: str | None
         sinks.guard_not_source(target, result.source, source_name)
     sinks.replace_table(result.passed_rows(), outputs.passed_table, outputs.fmt)
     sinks.replace_table(result.quarantined_rows(), outputs.quarantine_table, outputs.fmt)
-    log = result.audit_log(outputs.quarantine_table, outputs.passed_table)
-    sinks.append_by_name(log, outputs.log_table, outputs.log_fmt or outputs.fmt)
+    if result.rules:
+        log = result.audit_log(outputs.quarantine_table, outputs.passed_table)
+        sinks.append_by_name(log, outputs.log_table, outputs.log_fmt or outputs.fmt, known_rows=True)
 
 
 def run(spark: SparkSession, source: DataFrame, rules: DataFrame, check_catalog: DataFrame,
