@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from dqsieve.operators import audit, checks, reports, routing
 from dqsieve.operators.rules import ResolvedRule, RuleError, resolve_rules
-from dqsieve.session import materialize
+from dqsieve.session import materialize, release
 from dqsieve.sources import sinks
 
 
@@ -85,6 +85,11 @@ class Validation:
     def quarantined_rows(self) -> DataFrame:
         return routing.quarantined_rows(self.source, self.failures, self.key)
 
+    def release(self) -> None:
+        """Remove the tables this run materialised (failures, de-duplicated source)."""
+        release(self.failures)
+        release(self.source)
+
 
 def validate(spark: SparkSession, source: DataFrame, rules: DataFrame, check_catalog: DataFrame,
              key: str = "record_id", dedupe: bool = False, batch_id: int | None = None,
@@ -102,11 +107,12 @@ def validate(spark: SparkSession, source: DataFrame, rules: DataFrame, check_cat
     if run_timestamp is None:
         run_timestamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     if dedupe:
-        source = materialize(routing.dedupe_by_key(source, key))
+        source = materialize(routing.dedupe_by_key(source, key), "deduped-source")
     view = checks.register_source(source)
     resolved, skipped = resolve_rules(rules, check_catalog, view, require=require_rules)
     started = time.perf_counter()
-    failures = materialize(checks.failures(source, resolved, view, key, use_predicates, use_set_forms))
+    failures = materialize(checks.failures(source, resolved, view, key, use_predicates, use_set_forms),
+                           "failures")
     seconds = time.perf_counter() - started
     # Population and hard-id count in one job; an empty source stops here,
     # before anything is written.
@@ -149,8 +155,11 @@ def run(spark: SparkSession, source: DataFrame, rules: DataFrame, check_catalog:
         sinks.guard_not_source(target, source, source_name)
     result = validate(spark, source, rules, check_catalog, key=key, dedupe=dedupe,
                       batch_id=batch_id, run_timestamp=run_timestamp, **options)
-    write_outputs(result, outputs, source_name)
-    return result.summary()
+    try:
+        write_outputs(result, outputs, source_name)
+        return result.summary()
+    finally:
+        result.release()
 
 
 def rules_for_target(rules: DataFrame, target_table: str) -> DataFrame:

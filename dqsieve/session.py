@@ -1,8 +1,8 @@
 """Session settings and materialisation helpers.
 
 Runs re-use a few intermediate relations (the failures of all rules, a
-de-duplicated source) across several actions.  They are materialised once with
-a reliable checkpoint in the cluster's shared checkpoint folder, so that a lost
+de-duplicated source) across several actions.  They are materialised once as
+Parquet tables in the cluster's shared checkpoint folder, so that a lost
 executor costs a re-read of that folder rather than a re-run of every check.
 """
 
@@ -51,17 +51,37 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/dqsieve/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    Uses a reliable checkpoint when the session names a checkpoint folder;
-    otherwise keeps the rows in executor memory and disk.
+    The rows are written as a Parquet table in a fresh folder under the
+    session's shared checkpoint folder (columnar and compressed, readable by
+    every executor, so a lost executor costs a re-read, not a recomputation)
+    and read back.  ``release`` removes such a folder when the caller is done.
     """
     spark = df.sparkSession
-    if checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
-    from pyspark import StorageLevel
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    out = spark.read.parquet(path)
+    _MATERIALIZED[id(out)] = path
+    return out
 
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    cached.count()
-    return cached
+
+_MATERIALIZED: dict[int, str] = {}
+
+
+def materialized_path(df: DataFrame) -> str | None:
+    """Folder written by ``materialize`` for ``df``, if it made one."""
+    return _MATERIALIZED.get(id(df))
+
+
+def release(df: DataFrame) -> None:
+    """Remove the folder ``materialize`` wrote for ``df`` in this run."""
+    path = _MATERIALIZED.pop(id(df), None)
+    if path is None:
+        return
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
