@@ -472,3 +472,9 @@ def stream_first_arrival(spark: SparkSession, folder: str) -> DataFrame:
     query.awaitTermination()
     return spark.read.parquet(f"{base}/first").select(
         "record_id", "account_id", "amount", "status", "loaded_at")
+
+
+def target_column_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Concentration of each executed rule's target column (hot-key check)."""
+    t = Tables(spark, folder)
+    return reports.target_column_skew(t.source, t.resolved())

@@ -235,3 +235,38 @@ COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
     + [f"SELECT '{c}' AS column_name, count({c}) AS non_null, count(*) - count({c}) AS nulls, "
        f"count(DISTINCT {c}) AS distinct_values, CAST(NULL AS BIGINT) AS blank FROM dq_source"
        for c in _SOURCE_OTHER_COLUMNS])
+
+
+def target_column_skew(source: DataFrame, rules, hot_share: float = 0.05) -> DataFrame:
+    """How concentrated each rule's target column is, to spot hot keys before a run.
+
+    One row per source column that executed rules target: how many rules use
+    it, its most frequent non-NULL value (as text; ties broken by the larger
+    value), that value's rows, the non-NULL rows and the share.  ``hot`` is
+    TRUE when one value holds at least ``hot_share`` of the rows: a check
+    that partitions by such a column meets a straggler task unless it is
+    pre-aggregated.  Each column is grouped on its own value in its own branch,
+    with map-side partial aggregation.
+    """
+    counts: dict[str, int] = {}
+    for rule in rules:
+        if rule.target_column in source.columns:
+            counts[rule.target_column] = counts.get(rule.target_column, 0) + 1
+    spark = source.sparkSession
+    if not counts:
+        return spark.createDataFrame(
+            [], "column_name string, rules bigint, top_value string, top_rows bigint, rows bigint, "
+                "top_share double, hot boolean")
+    branches = []
+    for name, n_rules in sorted(counts.items()):
+        per_value = (source.where(F.col(name).isNotNull()).groupBy(name)
+                     .agg(F.count(F.lit(1)).alias("n")))
+        top = F.max(F.struct(F.col("n"), F.col(name).cast("string").alias("v")))
+        stats = per_value.agg(top.alias("top"), F.sum("n").alias("rows"))
+        branches.append(stats.select(
+            F.lit(name).alias("column_name"), F.lit(n_rules).cast("bigint").alias("rules"),
+            F.col("top.v").alias("top_value"), F.col("top.n").cast("bigint").alias("top_rows"),
+            F.col("rows").cast("bigint").alias("rows")))
+    out = reduce(DataFrame.unionByName, branches)
+    share = F.col("top_rows").cast("double") / F.col("rows").cast("double")
+    return out.select("*", share.alias("top_share"), F.coalesce(share >= hot_share, F.lit(False)).alias("hot"))

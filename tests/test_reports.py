@@ -159,3 +159,24 @@ def test_approximations_are_within_bounds(spark, sf_mid):
         lo = amounts.index(q.value) + 1
         hi = n - amounts[::-1].index(q.value)
         assert lo - 0.01 * n - 1 <= q.p * n <= hi + 0.01 * n + 1
+
+
+def test_target_column_skew(spark):
+    from dqsieve.operators.rules import ResolvedRule
+
+    # Made-up rows: account 1 is hot, one NULL account, one rule on a missing column.
+    rows = [("a", 1), ("b", 1), ("c", 1), ("d", 2), ("e", None), ("f", 3)]
+    source = spark.createDataFrame(rows, "record_id string, account_id bigint")
+
+    def rule(rid, column):
+        return ResolvedRule(rid, 1, "not_null", "t", column, 1, None, None, "", "", None)
+
+    got = {r.column_name: r for r in reports.target_column_skew(
+        source, [rule(1, "account_id"), rule(2, "account_id"), rule(3, "record_id"), rule(4, "nope")],
+        hot_share=0.5).collect()}
+    assert set(got) == {"account_id", "record_id"}
+    acct = got["account_id"]
+    assert (acct.rules, acct.top_value, acct.top_rows, acct.rows, acct.hot) == (2, "1", 3, 5, True)
+    assert acct.top_share == 3 / 5
+    rec = got["record_id"]
+    assert (rec.rules, rec.top_rows, rec.rows, rec.hot) == (1, 1, 6, False)
