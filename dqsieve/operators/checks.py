@@ -250,3 +250,78 @@ def unresolvable_rules(spark: SparkSession, rules: DataFrame, catalog: DataFrame
         except Exception as exc:
             found.append((row.rule_id, _error_class(exc)))
     return spark.createDataFrame(found, "rule_id int, error string")
+
+
+# Reference SQL (DuckDB dialect, tables registered under their names) for the
+# failures of each starter check, driven by the rule table: the staging rows
+# are unpivoted to (column, value as text) and joined to the active rules on
+# their target column.  The test suite compares each per-check query with it.
+_STAGING_COLUMNS = ("record_id", "account_id", "customer_name", "email", "phone", "country_code",
+                    "postal_code", "amount", "currency", "quantity_text", "status", "event_ts",
+                    "loaded_at", "source_system", "notes", "tags")
+_UNPIVOTED_STAGING = (
+    "u AS (SELECT * FROM (SELECT row_number() OVER () AS row_no, record_id AS rid, loaded_at AS load_ts, "
+    + ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in _STAGING_COLUMNS)
+    + " FROM dq_source) UNPIVOT INCLUDE NULLS (val FOR col IN (" + ", ".join(_STAGING_COLUMNS) + ")))")
+
+
+def _rules_of(check_id: int) -> str:
+    return (f"r AS (SELECT rule_id, target_column, check_params FROM dq_rules "
+            f"WHERE active IS TRUE AND check_id = {check_id} AND check_id IN "
+            f"(SELECT check_id FROM dq_checks GROUP BY check_id HAVING count(DISTINCT query_template) = 1))")
+
+
+def _row_check_sql(check_id: int, condition: str) -> str:
+    return (f"WITH {_rules_of(check_id)}, {_UNPIVOTED_STAGING}\n"
+            f"SELECT DISTINCT r.rule_id, u.rid AS record_id FROM r JOIN u ON u.col = r.target_column\n"
+            f"WHERE {condition}")
+
+
+def _param(name: str, cast: str | None = None) -> str:
+    text = f"json_extract_string(r.check_params, '$.{name}')"
+    return f"CAST({text} AS {cast})" if cast else text
+
+
+FAILURES_NOT_NULL_SQL = _row_check_sql(1, "u.val IS NULL")
+FAILURES_RANGE_SQL = _row_check_sql(
+    2, f"TRY_CAST(u.val AS DOUBLE) < {_param('min', 'DOUBLE')} OR TRY_CAST(u.val AS DOUBLE) > {_param('max', 'DOUBLE')}")
+FAILURES_PATTERN_SQL = _row_check_sql(3, f"u.val IS NOT NULL AND NOT regexp_matches(u.val, {_param('pattern')})")
+FAILURES_ALLOWED_VALUES_SQL = _row_check_sql(
+    4, "u.val IS NOT NULL AND NOT list_contains(CASE WHEN json_type(r.check_params, '$.allowed') = 'ARRAY' "
+       "THEN json_extract_string(r.check_params, '$.allowed[*]') "
+       f"ELSE list_transform(string_split({_param('allowed')}, ','), lambda x: trim(trim(x), '''')) END, u.val)")
+FAILURES_LENGTH_SQL = _row_check_sql(
+    7, f"u.val IS NOT NULL AND length(trim(u.val, ' ')) NOT BETWEEN {_param('min_len', 'BIGINT')} "
+       f"AND {_param('max_len', 'BIGINT')}")
+FAILURES_CASTABLE_SQL = _row_check_sql(
+    8, "u.val IS NOT NULL AND upper(" + _param("type") + ") IN ('INT', 'INTEGER') AND NOT coalesce("
+       "regexp_full_match(u.val, '\\s*[+-]?[0-9]+\\s*') AND "
+       "TRY_CAST(trim(u.val) AS HUGEINT) BETWEEN -2147483648 AND 2147483647, false)")
+FAILURES_LATE_ARRIVAL_SQL = _row_check_sql(
+    10, f"TRY_CAST(u.val AS TIMESTAMP) < u.load_ts - to_hours({_param('max_hours', 'BIGINT')})")
+FAILURES_UNIQUE_SQL = (
+    f"WITH {_rules_of(5)}, {_UNPIVOTED_STAGING}\n"
+    "SELECT DISTINCT rule_id, rid AS record_id FROM (\n"
+    "  SELECT r.rule_id, u.rid, count(*) OVER (PARTITION BY r.rule_id, u.val) AS n\n"
+    "  FROM r JOIN u ON u.col = r.target_column WHERE u.val IS NOT NULL) t WHERE n > 1")
+_REFERENCE_VALUES = (
+    "ref AS (\n"
+    "  SELECT 'dq_accounts' AS tbl, c, v FROM (SELECT CAST(account_id AS VARCHAR) AS account_id, account_name, "
+    "country_code, account_status FROM dq_accounts) UNPIVOT (v FOR c IN (account_id, account_name, country_code, "
+    "account_status))\n"
+    "  UNION ALL\n"
+    "  SELECT 'dq_countries' AS tbl, c, v FROM (SELECT country_code, country_name, region, currency_code "
+    "FROM dq_countries) UNPIVOT (v FOR c IN (country_code, country_name, region, currency_code)))")
+FAILURES_REFERENTIAL_SQL = (
+    f"WITH {_rules_of(6)}, {_UNPIVOTED_STAGING}, {_REFERENCE_VALUES}\n"
+    "SELECT DISTINCT r.rule_id, u.rid AS record_id FROM r JOIN u ON u.col = r.target_column\n"
+    "WHERE u.val IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ref WHERE ref.tbl = "
+    + _param("ref_table") + " AND ref.c = " + _param("ref_column") + " AND ref.v = u.val)")
+FAILURES_DUPLICATE_ROW_SQL = (
+    f"WITH {_rules_of(11)}, {_UNPIVOTED_STAGING},\n"
+    "d AS (SELECT rule_id, trim(unnest(string_split(" + _param("columns") + ", ','))) AS col FROM r),\n"
+    "k AS (SELECT d.rule_id, u.row_no, any_value(u.rid) AS rid,\n"
+    "      string_agg(coalesce('v' || u.val, 'n'), chr(1) ORDER BY u.col) AS key\n"
+    "      FROM d JOIN u ON u.col = d.col GROUP BY d.rule_id, u.row_no)\n"
+    "SELECT DISTINCT rule_id, rid AS record_id FROM (\n"
+    "  SELECT *, count(*) OVER (PARTITION BY rule_id, key) AS n FROM k) t WHERE n > 1")

@@ -8,12 +8,22 @@ import duckdb
 import pytest
 
 from dqsieve import jobs
-from dqsieve.operators import logs, reports, routing, rules
+from dqsieve.operators import checks, logs, reports, routing, rules
 from dqsieve.sources import tables
 
 TABLES = ["dq_rules", "dq_checks", "dq_source", "dq_accounts", "dq_countries", "dq_log"]
 
 CASES = [
+    ("failures_not_null", jobs.failures_not_null, checks.FAILURES_NOT_NULL_SQL),
+    ("failures_range", jobs.failures_range, checks.FAILURES_RANGE_SQL),
+    ("failures_pattern", jobs.failures_pattern, checks.FAILURES_PATTERN_SQL),
+    ("failures_allowed_values", jobs.failures_allowed_values, checks.FAILURES_ALLOWED_VALUES_SQL),
+    ("failures_unique", jobs.failures_unique, checks.FAILURES_UNIQUE_SQL),
+    ("failures_referential", jobs.failures_referential, checks.FAILURES_REFERENTIAL_SQL),
+    ("failures_length", jobs.failures_length, checks.FAILURES_LENGTH_SQL),
+    ("failures_castable", jobs.failures_castable, checks.FAILURES_CASTABLE_SQL),
+    ("failures_late_arrival", jobs.failures_late_arrival, checks.FAILURES_LATE_ARRIVAL_SQL),
+    ("failures_duplicate_row", jobs.failures_duplicate_row, checks.FAILURES_DUPLICATE_ROW_SQL),
     ("active_rules", jobs.active_rules, rules.ACTIVE_RULES_SQL),
     ("check_catalog", jobs.check_catalog, rules.CHECK_CATALOG_SQL),
     ("check_catalog_conflicts", jobs.check_catalog_conflicts, rules.CHECK_CATALOG_CONFLICTS_SQL),
