@@ -13,8 +13,9 @@ Plan shape of a run (N rules, of which P are row-local):
 * each other rule is one Spark SQL plan (set-based form where known);
 * the union is made distinct per (rule, id) and checkpointed: one job;
 * population and hard-id count: one aggregate job (map-side pre-aggregated);
-* each output: source semi/anti-joined with the hard ids read from the
-  checkpoint, the join chosen by adaptive execution from the measured size.
+* each output: source semi/anti-joined with the hard ids read back from the
+  materialised failures; the hard ids are broadcast when their measured key
+  bytes are under a limit, otherwise both sides shuffle on the record id.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqsieve.operators import audit, checks, reports, routing
+from dqsieve.operators import audit, checks, routing
 from dqsieve.operators.rules import ResolvedRule, RuleError, resolve_rules
 from dqsieve.session import materialize, release
 from dqsieve.sources import sinks
@@ -53,6 +54,8 @@ class Validation:
     total_rows: int
     check_seconds: float
     _hard_count: int | None = field(default=None, repr=False)
+    hard_key_bytes: int | None = None
+    broadcast_limit: int = 0
 
     def rules_frame(self) -> DataFrame:
         return audit.rules_frame(self.spark, self.rules)
@@ -79,11 +82,24 @@ class Validation:
         quarantined = self.hard_count()
         return audit.run_summary(self.spark, self.batch_id, self.total_rows - quarantined, quarantined)
 
+    def _hard_side(self) -> DataFrame:
+        """Hard ids for the routing joins, broadcast only under a measured size.
+
+        The run counted the hard ids and the bytes of their keys; below
+        ``broadcast_limit`` they are sent to every task and the source is not
+        shuffled.  Above it, the joins shuffle on the record id and adaptive
+        execution splits skewed keys.
+        """
+        ids = routing.hard_ids(self.failures)
+        if self.hard_key_bytes is not None and self.hard_key_bytes <= self.broadcast_limit:
+            return F.broadcast(ids)
+        return ids
+
     def passed_rows(self) -> DataFrame:
-        return routing.passed_rows(self.source, self.failures, self.key)
+        return routing.anti_join(self.source, self._hard_side(), self.key)
 
     def quarantined_rows(self) -> DataFrame:
-        return routing.quarantined_rows(self.source, self.failures, self.key)
+        return routing.semi_join(self.source, self._hard_side(), self.key)
 
     def release(self) -> None:
         """Remove the tables this run materialised (failures, de-duplicated source)."""
@@ -91,10 +107,30 @@ class Validation:
         release(self.source)
 
 
+# Largest total size of hard-id keys (bytes of their text) that routing
+# broadcasts; hashed in memory they take a few times this.
+BROADCAST_HARD_IDS_BELOW = 64 * 1024 * 1024
+
+
+def _population_and_hard(source: DataFrame, failures: DataFrame, key: str):
+    """Distinct source ids, hard ids and the bytes of the hard keys, in one job."""
+    pop = routing.population(source, key).select(
+        F.col("total_rows").alias("total"), F.lit(0).cast("bigint").alias("hard"),
+        F.lit(0).cast("bigint").alias("hard_bytes"))
+    hard = routing.hard_ids(failures).agg(
+        F.count(F.lit(1)).alias("hard"),
+        F.coalesce(F.sum(F.octet_length(F.col("record_id").cast("string"))), F.lit(0)).alias("hard_bytes"))
+    row = pop.unionByName(hard.select(F.lit(0).cast("bigint").alias("total"), "hard", "hard_bytes")) \
+        .agg(F.sum("total").alias("total"), F.sum("hard").alias("hard"),
+             F.sum("hard_bytes").alias("hard_bytes")).first()
+    return int(row["total"] or 0), int(row["hard"] or 0), int(row["hard_bytes"] or 0)
+
+
 def validate(spark: SparkSession, source: DataFrame, rules: DataFrame, check_catalog: DataFrame,
              key: str = "record_id", dedupe: bool = False, batch_id: int | None = None,
              run_timestamp: dt.datetime | None = None, use_predicates: bool = True,
-             use_set_forms: bool = True, require_rules: bool = True) -> Validation:
+             use_set_forms: bool = True, require_rules: bool = True,
+             broadcast_limit: int = BROADCAST_HARD_IDS_BELOW) -> Validation:
     """Evaluate every executed rule on ``source`` and score it.
 
     With ``dedupe`` the source is first reduced to one row per key (latest
@@ -114,14 +150,13 @@ def validate(spark: SparkSession, source: DataFrame, rules: DataFrame, check_cat
     failures = materialize(checks.failures(source, resolved, view, key, use_predicates, use_set_forms),
                            "failures")
     seconds = time.perf_counter() - started
-    # Population and hard-id count in one job; an empty source stops here,
-    # before anything is written.
-    counts = reports.summary(source, failures, batch_id, key).first()
-    total = int(counts["passed"] + counts["quarantined"])
+    # Population, hard-id count and hard-key bytes in one job; an empty source
+    # stops here, before anything is written.
+    total, hard, hard_bytes = _population_and_hard(source, failures, key)
     if total == 0:
         raise RuleError("the source has no rows")
     return Validation(spark, source, key, batch_id, run_timestamp, resolved, skipped,
-                      failures, total, seconds, int(counts["quarantined"]))
+                      failures, total, seconds, hard, hard_bytes, broadcast_limit)
 
 
 @dataclass(frozen=True)

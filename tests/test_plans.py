@@ -51,3 +51,24 @@ def test_filter_on_load_window_reaches_the_scan(spark, sf_mid):
     t = jobs.Tables(spark, sf_mid)
     window = pipeline.loaded_between(t.source, dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2))
     assert "PushedFilters: [IsNotNull(loaded_at), GreaterThanOrEqual(loaded_at" in _plan(window)
+
+
+def test_hard_ids_broadcast_only_under_the_measured_limit(spark):
+    import datetime as dt
+
+    from helpers import checks_df, rules_df
+
+    from dqsieve.plans import pipeline
+
+    source = spark.createDataFrame([(f"id{i}", None if i % 3 else i) for i in range(60)],
+                                   "record_id string, v int")
+    rules = rules_df(spark, [(1, 1, "t", "v", 1, None, None, True)])
+    ts = dt.datetime(2026, 1, 1)
+    small = pipeline.validate(spark, source, rules, checks_df(spark), batch_id=1, run_timestamp=ts)
+    assert small.hard_count() == 40 and small.hard_key_bytes > 0
+    assert "broadcast" in small.quarantined_rows()._jdf.queryExecution().logical().toString().lower()
+    tight = pipeline.validate(spark, source, rules, checks_df(spark), batch_id=1, run_timestamp=ts,
+                              broadcast_limit=10)
+    assert "broadcast" not in tight.quarantined_rows()._jdf.queryExecution().logical().toString().lower()
+    assert small.quarantined_rows().count() == tight.quarantined_rows().count() == 40
+    assert small.passed_rows().count() == tight.passed_rows().count() == 20
