@@ -30,7 +30,8 @@ CHECKS_SCHEMA = "check_id int, check_name string, query_template string, fail_pr
 RULES_SCHEMA = ("rule_id int, check_id int, target_table string, target_column string, criticality int, "
                 "threshold double, check_params string, active boolean")
 
-# Eleven hand-checkable rows with ten distinct ids (r07 is stored twice).
+# Eleven hand-checkable rows with ten distinct ids (r07 is stored twice); the
+# names and addresses are made up for the test.
 GOLDEN_ROWS = [
     ("r01", "Ann", "ann@example.com", 34, "US", 1),
     ("r02", None, "bob@example.com", 41, "DE", 2),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dqsieve.operators.rules import resolve_rules
 from dqsieve.streaming import stream
 
+# Rows below are made up for the test.
 SCHEMA = "record_id string, v int, code string, loaded_at timestamp_ntz"
 
 
