@@ -478,3 +478,8 @@ def target_column_skew(spark: SparkSession, folder: str) -> DataFrame:
     """Concentration of each executed rule's target column (hot-key check)."""
     t = Tables(spark, folder)
     return reports.target_column_skew(t.source, t.resolved())
+
+
+def rule_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each executed rule's failure percent now against its history in the log."""
+    return logs.rule_drift(_counts(Tables(spark, folder)), tables.read_named(spark, folder, "dq_log"))

@@ -214,3 +214,36 @@ FROM g LEFT JOIN s
  AND g.target_column IS NOT DISTINCT FROM s.target_column AND g.criticality IS NOT DISTINCT FROM s.criticality
 GROUP BY g.check_id, g.target_table, g.target_column, g.criticality, g.n
 """
+
+
+def rule_drift(counts: DataFrame, log: DataFrame, tolerance: float = 1.0) -> DataFrame:
+    """This run's failure percent per rule against the rule's logged history.
+
+    ``counts`` are a run's per-rule counts (``rule_counts``).  History is the
+    log's entries for the same signature (retried appends counted once,
+    entries with ``total_rows`` 0 left out): how many runs, their mean and
+    largest failure percent.  ``drifted`` is TRUE when this run's percent
+    exceeds the largest logged one by more than ``tolerance`` points, or the
+    rule has no history.  The history is aggregated per signature before the
+    join, and the join matches NULL signature columns to NULL.
+    """
+    e = entries(log).where(F.col("total_rows") != 0)
+    history = e.groupBy(*SIGNATURE).agg(
+        F.count(F.lit(1)).cast("bigint").alias("logged_runs"),
+        F.avg(_pct(F.col("failed_rows"), F.col("total_rows"))).alias("logged_avg_pct"),
+        F.max(_pct(F.col("failed_rows"), F.col("total_rows"))).alias("logged_max_pct"))
+    h = history.select(*[F.col(c).alias(f"h_{c}") for c in SIGNATURE],
+                       "logged_runs", "logged_avg_pct", "logged_max_pct")
+    cond = None
+    for c in SIGNATURE:
+        part = counts[c].eqNullSafe(h[f"h_{c}"])
+        cond = part if cond is None else cond & part
+    joined = counts.join(h, cond, "left")
+    pct = _pct(F.col("failed_rows"), F.col("total_rows"))
+    drifted = F.col("logged_max_pct").isNull() | (pct > F.col("logged_max_pct") + F.lit(tolerance))
+    return joined.select(
+        "rule_id", *SIGNATURE, pct.alias("fail_pct"),
+        F.coalesce(F.col("logged_runs"), F.lit(0)).cast("bigint").alias("logged_runs"),
+        "logged_avg_pct", "logged_max_pct",
+        (pct - F.col("logged_avg_pct")).alias("delta_from_avg"),
+        drifted.alias("drifted"))

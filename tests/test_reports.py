@@ -180,3 +180,24 @@ def test_target_column_skew(spark):
     assert acct.top_share == 3 / 5
     rec = got["record_id"]
     assert (rec.rules, rec.top_rows, rec.rows, rec.hot) == (1, 1, 6, False)
+
+
+def test_rule_drift_against_brute_force(spark):
+    from dqsieve.operators import logs
+
+    # Made-up counts and log rows; rule 2 has a NULL target column, rule 3 no history.
+    counts = spark.createDataFrame(
+        [(1, 1, "t", "a", 1, 100, 10), (2, 2, "t", None, 0, 100, 1), (3, 3, "t", "c", 1, 100, 50)],
+        "rule_id int, check_id int, target_table string, target_column string, criticality int, "
+        "total_rows bigint, failed_rows bigint")
+    log = spark.createDataFrame(
+        [(1, 10, 1, "t", "a", 1, 200, 10, "FAIL"), (2, 10, 1, "t", "a", 1, 200, 10, "FAIL"),
+         (3, 11, 1, "t", "a", 1, 100, 4, "PASS"), (4, 12, 2, "t", None, 0, 50, 1, "PASS"),
+         (5, 13, 2, "t", "None", 0, 50, 50, "FAIL"), (6, 14, 1, "t", "a", 1, 0, 0, "PASS")],
+        "log_id bigint, batch_id bigint, check_id int, target_table string, target_column string, "
+        "criticality int, total_rows bigint, failed_rows bigint, status string")
+    got = {r.rule_id: r for r in logs.rule_drift(counts, log).collect()}
+    assert (got[1].logged_runs, got[1].logged_avg_pct, got[1].logged_max_pct) == (2, 4.5, 5.0)
+    assert got[1].fail_pct == 10.0 and got[1].drifted
+    assert (got[2].logged_runs, got[2].logged_max_pct, got[2].drifted) == (1, 2.0, False)
+    assert (got[3].logged_runs, got[3].logged_max_pct, got[3].drifted) == (0, None, True)
