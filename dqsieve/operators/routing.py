@@ -28,13 +28,19 @@ def latest_load_order() -> tuple[Column, ...]:
 
 def dedupe_by_key(source: DataFrame, key: str = "record_id",
                   order: tuple[Column, ...] | None = None) -> DataFrame:
-    """Keep one row per key (NULL keys form one group), the first in ``order``
-    (by default ``latest_load_order``).
+    """Keep one row per key (NULL keys form one group), the first in ``order``.
 
-    ``row_number() ... = 1`` is planned with a window group limit, so each map
-    task keeps only its best row per key before the shuffle.
+    By default ``latest_load_order``, then every other column in source order
+    (ascending, NULLs last), so the kept row is the same on every run even when
+    rows tie on load time, amount and status.  ``row_number() ... = 1`` is
+    planned with a window group limit, so each map task keeps only its best row
+    per key before the shuffle.
     """
-    w = Window.partitionBy(key).orderBy(*(order or latest_load_order()))
+    if order is None:
+        ranked = {key, "loaded_at", "amount", "status"}
+        order = latest_load_order() + tuple(
+            F.col(c).asc_nulls_last() for c in source.columns if c not in ranked)
+    w = Window.partitionBy(key).orderBy(*order)
     return (source.withColumn("dqsieve_rank", F.row_number().over(w))
             .where(F.col("dqsieve_rank") == 1)
             .drop("dqsieve_rank"))
@@ -142,6 +148,12 @@ DEDUPE_BY_KEY_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY record_id
                                ORDER BY loaded_at DESC NULLS LAST, amount DESC NULLS LAST,
-                                        status ASC NULLS LAST) AS rn
+                                        status ASC NULLS LAST, account_id ASC NULLS LAST,
+                                        customer_name ASC NULLS LAST, email ASC NULLS LAST,
+                                        phone ASC NULLS LAST, country_code ASC NULLS LAST,
+                                        postal_code ASC NULLS LAST, currency ASC NULLS LAST,
+                                        quantity_text ASC NULLS LAST, event_ts ASC NULLS LAST,
+                                        source_system ASC NULLS LAST, notes ASC NULLS LAST,
+                                        tags ASC NULLS LAST) AS rn
   FROM dq_source) WHERE rn = 1
 """
