@@ -466,12 +466,12 @@ def stream_first_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """First arriving row of each record id, from a stream of the source."""
     from dqsieve.streaming import stream
 
-    rows = stream.read_stream(spark, folder)
+    columns = ["record_id", "account_id", "amount", "status", "loaded_at"]
+    rows = stream.read_stream(spark, folder).select(*columns)
     base = scratch_path(spark, "stream-first")
     query = stream.write_files(stream.first_arrivals(rows), f"{base}/first", f"{base}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{base}/first").select(
-        "record_id", "account_id", "amount", "status", "loaded_at")
+    return spark.read.parquet(f"{base}/first")
 
 
 def target_column_skew(spark: SparkSession, folder: str) -> DataFrame:

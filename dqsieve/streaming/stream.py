@@ -172,31 +172,31 @@ def first_arrivals(rows: DataFrame, key: str = "record_id", order: str = "loaded
 
     State per key is one flag kept without time limit.  Within a micro-batch
     the row with the smallest ``order`` value is the first arrival; later rows
-    of a key already seen are dropped.
+    of a key already seen are dropped.  Select the columns you need before
+    calling: every column is converted to Arrow for the per-key step.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     schema = rows.schema
-    columns = rows.columns
 
     def keep_first(_key, batches, state):
-        import pandas as pd
-
         if state.exists:
             for _ in batches:
                 pass
             return
         best = None
+        best_value = None
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            candidate = pdf.loc[[pdf[order].idxmin()]]
-            if best is None or candidate[order].iloc[0] < best[order].iloc[0]:
-                best = candidate
+            i = int(pdf[order].values.argmin())
+            value = pdf[order].iloc[i]
+            if best is None or value < best_value:
+                best, best_value = pdf.iloc[i:i + 1], value
         if best is None:
             return
         state.update((True,))
-        yield pd.DataFrame(best[columns]).reset_index(drop=True)
+        yield best
 
     return rows.groupBy(key).applyInPandasWithState(
         keep_first, outputStructType=schema, stateStructType="seen boolean",
