@@ -338,15 +338,20 @@ def rule_timings(spark: SparkSession, folder: str) -> DataFrame:
     slow checks, not part of a run.
     """
     t = Tables(spark, folder)
+    resolved = t.resolved()
+    plan = checks.plan_checks(t.source, resolved, SOURCE)
+    path = {r.rule_id: "row_predicate" for r in plan.predicate_rules}
+    path.update({r.rule_id: "set_based" for r, _ in plan.set_rules})
+    path.update({r.rule_id: "template" for r in plan.sql_rules + plan.trusted_sql_rules})
     rows = []
-    for rule in t.resolved():
+    for rule in resolved:
         started = time.perf_counter()
         failed = checks.failures(t.source, [rule], SOURCE).count()
-        rows.append((rule.rule_id, rule.check_id, rule.check_name,
+        rows.append((rule.rule_id, rule.check_id, rule.check_name, path[rule.rule_id],
                      float(time.perf_counter() - started), int(failed)))
     return spark.createDataFrame(
-        rows, "rule_id int, check_id int, check_name string, seconds double, failed_rows bigint"
-    ).orderBy(F.col("seconds").desc())
+        rows, "rule_id int, check_id int, check_name string, evaluated_as string, seconds double, "
+              "failed_rows bigint").orderBy(F.col("seconds").desc())
 
 
 # ---- audit-log analytics -----------------------------------------------------

@@ -53,7 +53,8 @@ def _output(schema: str, name: str) -> str:
 def run_cli(argv: list[str], spark: SparkSession | None = None) -> DataFrame:
     """Parse ``argv`` and run; returns the summary row, raising on error."""
     args = build_parser().parse_args(argv)
-    spark = spark or tune(SparkSession.builder.appName("dqsieve").getOrCreate())
+    spark = spark or tune(SparkSession.builder.appName("dqsieve")
+                          .config("spark.ui.enabled", "false").getOrCreate())
 
     def read(name: str) -> DataFrame:
         return tables.read_table(spark, _qualify(args.schema, name))
