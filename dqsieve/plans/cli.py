@@ -3,7 +3,10 @@
 Seven required arguments name the schema, the rule table, the check table,
 the source and the three outputs.  The schema is either a catalog database
 (tables are ``schema.name``) or a folder of tables (``folder/name.parquet``);
-an output given as a path is used as it is.  The run draws a fresh random
+an output given as a path is used as it is.  With ``--jdbc-url`` every table
+is a warehouse table ``schema.name`` read and written over JDBC; the source
+can be read in parallel slices of a numeric ``--split-column``, and tables
+that rules reference (``ref_table``) are read too.  The run draws a fresh random
 63-bit batch id and one start time, validates and routes, prints the summary
 and exits 0; on any error, usage errors included, it exits 1, and since checks
 run before any write, the outputs are left as they were.
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dqsieve.plans import pipeline
 from dqsieve.session import tune
-from dqsieve.sources import tables
+from dqsieve.sources import sinks, tables
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -33,9 +36,74 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--format", default="parquet", help="storage format of the outputs")
     p.add_argument("--dedupe", action="store_true", help="keep one row per record id first")
     p.add_argument("--key", default="record_id", help="record id column")
+    p.add_argument("--jdbc-url", help="read and write warehouse tables of --schema over this JDBC URL")
+    p.add_argument("--jdbc-driver", help="JDBC driver class")
+    p.add_argument("--jdbc-user", help="warehouse user (password from the environment variable "
+                                       "named by --jdbc-password-env)")
+    p.add_argument("--jdbc-password-env", default="DQSIEVE_JDBC_PASSWORD",
+                   help="environment variable holding the warehouse password")
+    p.add_argument("--split-column", help="numeric source column to read the source in parallel slices")
+    p.add_argument("--slices", type=int, default=8, help="number of parallel source slices")
     return p
 
 
+def _jdbc_properties(args) -> dict[str, str]:
+    import os
+
+    props = {}
+    if args.jdbc_driver:
+        props["driver"] = args.jdbc_driver
+    if args.jdbc_user:
+        props["user"] = args.jdbc_user
+        password = os.environ.get(args.jdbc_password_env)
+        if password is not None:
+            props["password"] = password
+    return props
+
+
+def _warehouse_run(spark: SparkSession, args) -> DataFrame:
+    """Rules, checks, source, referenced tables and outputs all in the warehouse."""
+    props = _jdbc_properties(args)
+
+    def name(table: str) -> str:
+        return f"{args.schema}.{table}"
+
+    def read(table: str) -> DataFrame:
+        return spark.read.jdbc(args.jdbc_url, name(table), properties=props)
+
+    rules = read(args.rules)
+    for ref in referenced_tables(rules):
+        read(ref).createOrReplaceTempView(ref)
+    if args.split_column:
+        lo, hi = tables.jdbc_bounds(spark, args.jdbc_url, name(args.source), args.split_column, props)
+        source = tables.read_jdbc(spark, args.jdbc_url, name(args.source), args.split_column,
+                                  lo, hi + 1, args.slices, props)
+    else:
+        source = read(args.source)
+    outputs = pipeline.Outputs(
+        passed_table=sinks.JdbcTable(args.jdbc_url, name(args.passed_table), props),
+        quarantine_table=sinks.JdbcTable(args.jdbc_url, name(args.quarantine_table), props),
+        log_table=sinks.JdbcTable(args.jdbc_url, name(args.log_table), props))
+    return pipeline.run(spark, source, rules, read(args.checks), outputs, key=args.key,
+                        dedupe=args.dedupe, source_name=name(args.source))
+
+
+def referenced_tables(rules: DataFrame) -> list[str]:
+    """Tables named by the ``ref_table`` parameter of active rules."""
+    from dqsieve.functions.binding import BindError, parse_params
+    from dqsieve.operators.rules import active_rules
+
+    names = set()
+    for row in active_rules(rules, require=False).select("check_params").collect():
+        try:
+            params = dict(parse_params(row.check_params) or [])
+        except BindError:
+            continue
+        if isinstance(params.get("ref_table"), str):
+            names.add(params["ref_table"])
+    return sorted(names)
+
+
 def _qualify(schema: str, name: str) -> str:
     if tables.is_path(name):
         return name
@@ -55,6 +123,8 @@ def run_cli(argv: list[str], spark: SparkSession | None = None) -> DataFrame:
     args = build_parser().parse_args(argv)
     spark = spark or tune(SparkSession.builder.appName("dqsieve")
                           .config("spark.ui.enabled", "false").getOrCreate())
+    if args.jdbc_url:
+        return _warehouse_run(spark, args)
 
     def read(name: str) -> DataFrame:
         return tables.read_table(spark, _qualify(args.schema, name))

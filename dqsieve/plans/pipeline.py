@@ -163,9 +163,9 @@ def validate(spark: SparkSession, source: DataFrame, rules: DataFrame, check_cat
 class Outputs:
     """Where a run writes: passed table, quarantine table and audit log."""
 
-    passed_table: str
-    quarantine_table: str
-    log_table: str
+    passed_table: str | sinks.JdbcTable
+    quarantine_table: str | sinks.JdbcTable
+    log_table: str | sinks.JdbcTable
     fmt: str = "parquet"
     log_fmt: str | None = None
 
@@ -177,7 +177,7 @@ def write_outputs(result: Validation, outputs: Outputs, source_name: str | None
     sinks.replace_table(result.passed_rows(), outputs.passed_table, outputs.fmt)
     sinks.replace_table(result.quarantined_rows(), outputs.quarantine_table, outputs.fmt)
     if result.rules:
-        log = result.audit_log(outputs.quarantine_table, outputs.passed_table)
+        log = result.audit_log(str(outputs.quarantine_table), str(outputs.passed_table))
         sinks.append_by_name(log, outputs.log_table, outputs.log_fmt or outputs.fmt, known_rows=True)
 
 
