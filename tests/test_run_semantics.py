@@ -154,3 +154,19 @@ def test_log_append_fills_identity_as_null_and_rejects_unknown_columns(spark, sc
     assert [(r.log_id, r.batch_id) for r in rows] == [(7, 1), (None, 2)]
     with pytest.raises(sinks.SinkError):
         sinks.append_by_name(spark.createDataFrame([(3, 1)], "batch_id bigint, extra int"), log_path)
+
+
+def test_optional_columns_may_be_absent(spark):
+    # Rule table without rule_id, threshold and check_params; catalog without fail_predicate.
+    rules = spark.createDataFrame([(1, "t", "v", 1, True), (1, "t", "v", 1, True), (2, "t", "v", 0, True)],
+                                  "check_id int, target_table string, target_column string, "
+                                  "criticality int, active boolean")
+    checks = spark.createDataFrame([(1, "not_null", "SELECT record_id FROM {table_name} WHERE {column_name} IS NULL"),
+                                    (2, "odd", "SELECT record_id FROM {table_name} WHERE v % 2 = 1")],
+                                   "check_id int, check_name string, query_template string")
+    source = _source(spark, [("a", None), ("b", 1), ("c", 2)])
+    result = pipeline.validate(spark, source, rules, checks, batch_id=1, run_timestamp=TS)
+    counts = sorted((r.rule_id, r.check_id, r.failed_rows, r.threshold) for r in result.rule_counts().collect())
+    assert counts == [(1, 1, 1, None), (2, 1, 1, None), (3, 2, 1, None)]
+    assert [r.status for r in result.rule_verdicts().collect()] == ["FAIL"] * 3
+    assert sorted(r.record_id for r in result.quarantined_rows().collect()) == ["a"]
