@@ -11,7 +11,8 @@ Plan shape of a run (N rules, of which P are row-local):
 
 * one scan of the source evaluates the P row predicates together;
 * each other rule is one Spark SQL plan (set-based form where known);
-* the union is made distinct per (rule, id) and checkpointed: one job;
+* the union is made distinct per (rule, id) and written once as Parquet in
+  the shared checkpoint folder: one job;
 * population and hard-id count: one aggregate job (map-side pre-aggregated);
 * each output: source semi/anti-joined with the hard ids read back from the
   materialised failures; the hard ids are broadcast when their measured key
