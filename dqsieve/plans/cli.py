@@ -20,7 +20,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from dqsieve.plans import pipeline
-from dqsieve.session import tune
+from dqsieve.session import size_shuffle_partitions, tune
 from dqsieve.sources import sinks, tables
 
 
@@ -134,6 +134,7 @@ def run_cli(argv: list[str], spark: SparkSession | None = None) -> DataFrame:
     else:
         spark.catalog.setCurrentDatabase(args.schema)
     source = read(args.source)
+    size_shuffle_partitions(spark, source)
     outputs = pipeline.Outputs(
         passed_table=_output(args.schema, args.passed_table),
         quarantine_table=_output(args.schema, args.quarantine_table),

@@ -85,3 +85,27 @@ def release(df: DataFrame) -> None:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.delete(hadoop_path, True)
+
+
+def size_shuffle_partitions(spark: SparkSession, df: DataFrame, target_bytes: int = 128 * 1024 * 1024,
+                            max_partitions: int = 1_000_000) -> int:
+    """Raise ``spark.sql.shuffle.partitions`` so a shuffle of ``df`` fits partitions of ~target_bytes.
+
+    The size is Catalyst's estimate for the plan (file sizes for file
+    sources; no job runs).  Adaptive execution coalesces partitions that turn
+    out small, but it cannot split large ones, so the count is only raised,
+    never lowered.  Sources without a size estimate leave the setting as it is.
+    Returns the partition count in effect.
+    """
+    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return current
+    if size <= 0 or size >= 2 ** 62:
+        return current
+    wanted = min(max_partitions, -(-size // target_bytes))
+    if wanted > current:
+        spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+        return wanted
+    return current

@@ -72,3 +72,18 @@ def test_hard_ids_broadcast_only_under_the_measured_limit(spark):
     assert "broadcast" not in tight.quarantined_rows()._jdf.queryExecution().logical().toString().lower()
     assert small.quarantined_rows().count() == tight.quarantined_rows().count() == 40
     assert small.passed_rows().count() == tight.passed_rows().count() == 20
+
+
+def test_shuffle_partitions_are_sized_from_the_source(spark, sf_mid):
+    from dqsieve.session import size_shuffle_partitions
+    from dqsieve.sources import tables
+
+    source = tables.read_named(spark, sf_mid, "dq_source")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        n = size_shuffle_partitions(spark, source, target_bytes=64 * 1024)
+        assert n > 1 and spark.conf.get("spark.sql.shuffle.partitions") == str(n)
+        assert size_shuffle_partitions(spark, source, target_bytes=1 << 40) == n
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
