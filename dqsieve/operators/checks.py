@@ -234,11 +234,13 @@ def unresolvable_rules(spark: SparkSession, rules: DataFrame, catalog: DataFrame
 
     Each bound template is wrapped as ``SELECT record_id FROM (...)`` and only
     analysed (its schema is requested), so no check runs.  The wrap rejects a
-    statement that is not a single query and a result without the key.
+    statement that is not a single query and a result without the key.  Rules
+    on unknown or conflicting checks are not analysed (``invalid_rules`` lists
+    them).
     """
     from dqsieve.operators.rules import rule_lookup
 
-    lookup = rule_lookup(rules, catalog).collect()
+    lookup = rule_lookup(rules, catalog, check_conflicts=False).collect()
     found = []
     for row in sorted(lookup, key=lambda r: r.rule_id):
         try:

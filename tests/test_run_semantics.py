@@ -170,3 +170,24 @@ def test_optional_columns_may_be_absent(spark):
     assert counts == [(1, 1, 1, None), (2, 1, 1, None), (3, 2, 1, None)]
     assert [r.status for r in result.rule_verdicts().collect()] == ["FAIL"] * 3
     assert sorted(r.record_id for r in result.quarantined_rows().collect()) == ["a"]
+
+
+def test_unresolvable_rules_are_found_without_running_checks(spark):
+    from dqsieve.operators import checks
+
+    source = _source(spark, [("a", 1)])
+    view = checks.register_source(source)
+    catalog = checks_df(spark, [
+        (1, "not_null", "SELECT record_id FROM {table_name} WHERE {column_name} IS NULL", None),
+        (2, "bad_table", "SELECT record_id FROM no_such_table", None),
+        (3, "bad_syntax", "SELEC record_id FROM {table_name}", None),
+        (4, "no_key", "SELECT v FROM {table_name}", None),
+        (5, "conflict", "SELECT record_id FROM {table_name}", None),
+        (5, "conflict", "SELECT record_id FROM {table_name} WHERE true", None),
+    ])
+    rules = rules_df(spark, [(i, i, "t", c, 1, None, None, True)
+                             for i, c in [(1, "v"), (2, "v"), (3, "v"), (4, "v"), (5, "v")]]
+                     + [(6, 1, "t", "missing_col", 1, None, None, True)])
+    got = {r.rule_id: r.error for r in checks.unresolvable_rules(spark, rules, catalog, view).collect()}
+    assert set(got) == {2, 3, 4, 6}
+    assert got[2] == "unknown_table" and got[3] == "syntax_error" and got[6] == "unknown_column"
