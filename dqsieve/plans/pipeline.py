@@ -57,6 +57,7 @@ class Validation:
     _hard_count: int | None = field(default=None, repr=False)
     hard_key_bytes: int | None = None
     broadcast_limit: int = 0
+    null_id_hard: bool | None = None
 
     def rules_frame(self) -> DataFrame:
         return audit.rules_frame(self.spark, self.rules)
@@ -96,11 +97,29 @@ class Validation:
             return F.broadcast(ids)
         return ids
 
+    def _split(self, quarantined: bool) -> DataFrame:
+        """Rows of one output.  Non-NULL ids join on plain equality, which a
+        source bucketed by the key can serve without a shuffle; rows with a
+        NULL id follow the run's measured flag for the NULL record."""
+        if self.null_id_hard is None:
+            join = routing.semi_join if quarantined else routing.anti_join
+            return join(self.source, self._hard_side(), self.key)
+        key = F.col(self.key)
+        hard = self._hard_side()
+        hard = hard.where(F.col("record_id").isNotNull()).select(F.col("record_id").alias(routing.KEY_ALIAS))
+        rows = self.source.where(key.isNotNull())
+        keyed = rows.join(hard, rows[self.key] == hard[routing.KEY_ALIAS],
+                          "left_semi" if quarantined else "left_anti")
+        null_rows = self.source.where(key.isNull())
+        if self.null_id_hard != quarantined:
+            null_rows = null_rows.limit(0)
+        return keyed.unionByName(null_rows)
+
     def passed_rows(self) -> DataFrame:
-        return routing.anti_join(self.source, self._hard_side(), self.key)
+        return self._split(quarantined=False)
 
     def quarantined_rows(self) -> DataFrame:
-        return routing.semi_join(self.source, self._hard_side(), self.key)
+        return self._split(quarantined=True)
 
     def release(self) -> None:
         """Remove the tables this run materialised (failures, de-duplicated source)."""
@@ -114,17 +133,20 @@ BROADCAST_HARD_IDS_BELOW = 64 * 1024 * 1024
 
 
 def _population_and_hard(source: DataFrame, failures: DataFrame, key: str):
-    """Distinct source ids, hard ids and the bytes of the hard keys, in one job."""
+    """Distinct source ids, hard ids, bytes of the hard keys and whether the
+    NULL id is hard, in one job."""
     pop = routing.population(source, key).select(
         F.col("total_rows").alias("total"), F.lit(0).cast("bigint").alias("hard"),
-        F.lit(0).cast("bigint").alias("hard_bytes"))
+        F.lit(0).cast("bigint").alias("hard_bytes"), F.lit(0).cast("bigint").alias("null_hard"))
     hard = routing.hard_ids(failures).agg(
         F.count(F.lit(1)).alias("hard"),
-        F.coalesce(F.sum(F.octet_length(F.col("record_id").cast("string"))), F.lit(0)).alias("hard_bytes"))
-    row = pop.unionByName(hard.select(F.lit(0).cast("bigint").alias("total"), "hard", "hard_bytes")) \
+        F.coalesce(F.sum(F.octet_length(F.col("record_id").cast("string"))), F.lit(0)).alias("hard_bytes"),
+        F.count_if(F.col("record_id").isNull()).alias("null_hard"))
+    row = pop.unionByName(hard.select(F.lit(0).cast("bigint").alias("total"), "hard", "hard_bytes", "null_hard")) \
         .agg(F.sum("total").alias("total"), F.sum("hard").alias("hard"),
-             F.sum("hard_bytes").alias("hard_bytes")).first()
-    return int(row["total"] or 0), int(row["hard"] or 0), int(row["hard_bytes"] or 0)
+             F.sum("hard_bytes").alias("hard_bytes"), F.sum("null_hard").alias("null_hard")).first()
+    return (int(row["total"] or 0), int(row["hard"] or 0), int(row["hard_bytes"] or 0),
+            bool(row["null_hard"]))
 
 
 def validate(spark: SparkSession, source: DataFrame, rules: DataFrame, check_catalog: DataFrame,
@@ -153,11 +175,11 @@ def validate(spark: SparkSession, source: DataFrame, rules: DataFrame, check_cat
     seconds = time.perf_counter() - started
     # Population, hard-id count and hard-key bytes in one job; an empty source
     # stops here, before anything is written.
-    total, hard, hard_bytes = _population_and_hard(source, failures, key)
+    total, hard, hard_bytes, null_hard = _population_and_hard(source, failures, key)
     if total == 0:
         raise RuleError("the source has no rows")
     return Validation(spark, source, key, batch_id, run_timestamp, resolved, skipped,
-                      failures, total, seconds, hard, hard_bytes, broadcast_limit)
+                      failures, total, seconds, hard, hard_bytes, broadcast_limit, null_hard)
 
 
 @dataclass(frozen=True)

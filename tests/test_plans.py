@@ -87,3 +87,31 @@ def test_shuffle_partitions_are_sized_from_the_source(spark, sf_mid):
         assert size_shuffle_partitions(spark, source, target_bytes=1 << 40) == n
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_bucketed_source_is_not_shuffled_by_routing(spark, tmp_path):
+    import datetime as dt
+
+    from helpers import checks_df, rules_df
+
+    from dqsieve.plans import pipeline
+
+    # Made-up rows with NULL ids, bucketed by the record id.
+    rows = [(f"id{i}", None if i % 3 else i) for i in range(300)] + [(None, None), (None, 1)]
+    spark.createDataFrame(rows, "record_id string, v int").write.bucketBy(8, "record_id") \
+        .option("path", str(tmp_path / "b")).saveAsTable("bucketed_staging")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        result = pipeline.validate(spark, spark.table("bucketed_staging"),
+                                   rules_df(spark, [(1, 1, "t", "v", 1, None, None, True)]), checks_df(spark),
+                                   batch_id=1, run_timestamp=dt.datetime(2026, 1, 1), broadcast_limit=0)
+        plan = _plan(result.quarantined_rows())
+        join_side = plan.split("SortMergeJoin")[1].split("+- *")[0]
+        assert "Bucketed: true" in plan and "Exchange" not in join_side
+        assert result.quarantined_rows().count() == 202 and result.passed_rows().count() == 100
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.sql("DROP TABLE IF EXISTS bucketed_staging")
