@@ -283,8 +283,12 @@ def validate_target_table(spark: SparkSession, folder: str, label: str = SOURCE)
     result = pipeline.validate(spark, t.source, rules, t.checks,
                                batch_id=BATCH_ID, run_timestamp=RUN_TIMESTAMP)
     if not result.rules:
+        result.release()
         raise rule_ops.RuleError(f"no executable rule carries target_table {label!r}")
-    pipeline.write_outputs(result, _fresh_outputs(spark, "target-run"))
+    try:
+        pipeline.write_outputs(result, _fresh_outputs(spark, "target-run"))
+    finally:
+        result.release()
     quarantined = result.hard_count()
     return spark.createDataFrame(
         [(result.batch_id, len(result.rules), result.total_rows - quarantined, quarantined)],
