@@ -191,3 +191,34 @@ def test_unresolvable_rules_are_found_without_running_checks(spark):
     got = {r.rule_id: r.error for r in checks.unresolvable_rules(spark, rules, catalog, view).collect()}
     assert set(got) == {2, 3, 4, 6}
     assert got[2] == "unknown_table" and got[3] == "syntax_error" and got[6] == "unknown_column"
+
+
+def test_load_window_run_sees_only_window_rows(spark):
+    # Made-up rows over two load days; "a" repeats across the days.
+    rows = [("a", 1, dt.datetime(2026, 1, 1, 1)), ("b", None, dt.datetime(2026, 1, 1, 2)),
+            ("a", 1, dt.datetime(2026, 1, 2, 1)), ("c", 3, dt.datetime(2026, 1, 2, 5))]
+    source = spark.createDataFrame(rows, "record_id string, v int, loaded_at timestamp_ntz")
+    rules = rules_df(spark, [(1, 1, "t", "v", 1, None, None, True), (2, 5, "t", "record_id", 0, 0.0, None, True)])
+    day2 = pipeline.loaded_between(source, dt.datetime(2026, 1, 2), dt.datetime(2026, 1, 3))
+    result = pipeline.validate(spark, day2, rules, checks_df(spark), batch_id=1, run_timestamp=TS)
+    counts = {r.rule_id: (r.total_rows, r.failed_rows) for r in result.rule_counts().collect()}
+    assert counts == {1: (2, 0), 2: (2, 0)}
+    whole = pipeline.validate(spark, source, rules, checks_df(spark), batch_id=1, run_timestamp=TS)
+    assert {r.rule_id: r.failed_rows for r in whole.rule_counts().collect()} == {1: 1, 2: 1}
+    empty = pipeline.loaded_between(source, dt.datetime(2026, 2, 1), dt.datetime(2026, 2, 2))
+    with pytest.raises(RuleError):
+        pipeline.validate(spark, empty, rules, checks_df(spark), batch_id=1, run_timestamp=TS)
+
+
+def test_target_table_label_selects_rules_exactly(spark):
+    source = _source(spark, [("a", None), ("b", 1)])
+    rules = rules_df(spark, [(1, 1, "feed_a", "v", 1, None, None, True),
+                             (2, 1, "feed_b", "v", 0, None, None, True),
+                             (3, 1, None, "v", 1, None, None, True),
+                             (4, 1, "Feed_A", "v", 1, None, None, True)])
+    picked = pipeline.rules_for_target(rules, "feed_a")
+    assert [r.rule_id for r in picked.collect()] == [1]
+    result = pipeline.validate(spark, source, picked, checks_df(spark), batch_id=1, run_timestamp=TS)
+    assert [r.rule_id for r in result.rules] == [1] and result.hard_count() == 1
+    with pytest.raises(RuleError):
+        pipeline.validate(spark, source, pipeline.rules_for_target(rules, "none"), checks_df(spark))
