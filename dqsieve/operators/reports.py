@@ -117,8 +117,9 @@ def rule_overlap(failures: DataFrame) -> DataFrame:
     """Per pair of rules sharing failing ids: shared ids and Jaccard index.
 
     Ids are first collapsed to their failure signature (the sorted rule ids
-    they fail, bounded by the number of rules) and counted; pairs are then
-    generated once per distinct signature, not once per record.
+    they fail, bounded by the number of rules) and counted; pairs and per-rule
+    totals are both generated from the distinct signatures, not per record, so
+    the failures are read once.
     """
     signatures = (failures.groupBy("record_id").agg(F.array_sort(F.collect_set("rule_id")).alias("s"))
                   .groupBy("s").agg(F.count(F.lit(1)).alias("ids")))
@@ -128,7 +129,8 @@ def rule_overlap(failures: DataFrame) -> DataFrame:
     both = (signatures.select(F.explode(pairs).alias("p"), "ids")
             .groupBy(F.col("p.rule_a").alias("rule_a"), F.col("p.rule_b").alias("rule_b"))
             .agg(F.sum("ids").cast("bigint").alias("both")))
-    per_rule = failures.groupBy("rule_id").agg(F.count(F.lit(1)).alias("n"))
+    per_rule = (signatures.select(F.explode("s").alias("rule_id"), "ids")
+                .groupBy("rule_id").agg(F.sum("ids").alias("n")))
     a = per_rule.select(F.col("rule_id").alias("rule_a"), F.col("n").alias("n_a"))
     b = per_rule.select(F.col("rule_id").alias("rule_b"), F.col("n").alias("n_b"))
     out = both.join(a, "rule_a").join(b, "rule_b")
