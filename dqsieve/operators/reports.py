@@ -191,17 +191,19 @@ def approx_population(source: DataFrame, key: str = "record_id", rsd: float = 0.
 def approx_column_profile(source: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per column: exact NULL count and a HyperLogLog distinct estimate, one scan.
 
-    A relative standard deviation of 0.02 keeps estimates within 5% with wide
-    margin (2.5 standard deviations); 0.05 does not.
+    Each row yields one (column, 64-bit hash of the value) pair per column,
+    NULL hash for a NULL value; a single grouped HyperLogLog per column then
+    runs with map-side partial aggregation, which is several times cheaper
+    than one wide aggregate per column.  A relative standard deviation of
+    0.02 keeps estimates within 5% with wide margin; 0.05 does not.
     """
-    aggs = []
-    for c in source.columns:
-        aggs.append(F.count_if(F.col(c).isNull()).cast("bigint").alias(f"n_{c}"))
-        aggs.append(F.approx_count_distinct(c, rsd).cast("double").alias(f"d_{c}"))
-    wide = source.agg(*aggs)
-    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n_{c}").alias("nulls"),
-                                 F.col(f"d_{c}").alias("approx_distinct")) for c in source.columns])
-    return wide.select(F.inline(entries))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                               F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias("h"))
+                      for c in source.columns])
+    return (source.select(F.inline(pairs))
+            .groupBy("column_name")
+            .agg(F.count_if(F.col("h").isNull()).cast("bigint").alias("nulls"),
+                 F.approx_count_distinct("h", rsd).cast("double").alias("approx_distinct")))
 
 
 QUANTILE_PROBABILITIES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
