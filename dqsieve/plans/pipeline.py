@@ -168,15 +168,21 @@ def validate(spark: SparkSession, source: DataFrame, rules: DataFrame, check_cat
     if dedupe:
         source = materialize(routing.dedupe_by_key(source, key), "deduped-source")
     view = checks.register_source(source)
-    resolved, skipped = resolve_rules(rules, check_catalog, view, require=require_rules)
-    started = time.perf_counter()
-    failures = materialize(checks.failures(source, resolved, view, key, use_predicates, use_set_forms),
-                           "failures")
-    seconds = time.perf_counter() - started
+    try:
+        resolved, skipped = resolve_rules(rules, check_catalog, view, require=require_rules)
+        started = time.perf_counter()
+        failures = materialize(checks.failures(source, resolved, view, key, use_predicates, use_set_forms),
+                               "failures")
+        seconds = time.perf_counter() - started
+    finally:
+        # The checks have run (or failed); results are read back from the written table.
+        spark.catalog.dropTempView(view)
     # Population, hard-id count and hard-key bytes in one job; an empty source
     # stops here, before anything is written.
     total, hard, hard_bytes, null_hard = _population_and_hard(source, failures, key)
     if total == 0:
+        release(failures)
+        release(source)
         raise RuleError("the source has no rows")
     return Validation(spark, source, key, batch_id, run_timestamp, resolved, skipped,
                       failures, total, seconds, hard, hard_bytes, broadcast_limit, null_hard)
