@@ -110,9 +110,10 @@ class Validation:
         rows = self.source.where(key.isNotNull())
         keyed = rows.join(hard, rows[self.key] == hard[routing.KEY_ALIAS],
                           "left_semi" if quarantined else "left_anti")
-        null_rows = self.source.where(key.isNull())
-        if self.null_id_hard != quarantined:
-            null_rows = null_rows.limit(0)
+        # Rows with a NULL id all go to one output: quarantine when the NULL
+        # record is hard, passed otherwise.
+        null_here = F.lit(self.null_id_hard == quarantined)
+        null_rows = self.source.where(key.isNull() & null_here)
         return keyed.unionByName(null_rows)
 
     def passed_rows(self) -> DataFrame:
