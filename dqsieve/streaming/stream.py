@@ -126,16 +126,27 @@ def write_files(df: DataFrame, path: str, checkpoint: str, partition_by: list[st
     return writer.start()
 
 
-def hourly_rule_counts(rows: DataFrame, rules: StreamRules, time_column: str = "loaded_at") -> DataFrame:
+def hourly_rule_counts(rows: DataFrame, rules: StreamRules, time_column: str = "loaded_at",
+                       watermark_delay: str | None = None) -> DataFrame:
     """Per one-hour window: rows, and for each applied rule the rows failing it.
 
     The result is wide (one ``failed_<rule_id>`` column per rule); a window's
-    state is one row, bounded by the calendar, not by the data.
+    state is one row, bounded by the calendar, not by the data.  With
+    ``watermark_delay`` (for example ``"2 hours"``) the stream tolerates rows
+    that late, and an append-mode sink receives each hour once it is final,
+    after which its state is dropped.  Watermarks need a zoned timestamp, so a
+    zone-less time column is read as session-zone time (UTC under ``tune``,
+    which keeps the same wall-clock hours).
     """
     flagged = flag_rows(rows, rules)
+    event = time_column
+    if watermark_delay:
+        event = "dqsieve_event_time"
+        flagged = (flagged.withColumn(event, F.col(time_column).cast("timestamp"))
+                   .withWatermark(event, watermark_delay))
     counts = [F.count_if(F.array_contains("failed_rules", rid)).alias(f"failed_{rid}")
               for rid in rules.rule_ids]
-    return (flagged.groupBy(F.window(time_column, "1 hour").alias("w"))
+    return (flagged.groupBy(F.window(event, "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("rows"), *counts))
 
 

@@ -108,3 +108,22 @@ def test_hourly_counts_include_zero_rows(spark):
     assert got[(2, 1, 1)] == (1, 0)
     assert got[(3, 2, 1)] == (1, 1)
     assert len(got) == 3 * 6
+
+
+def test_watermarked_hours_are_appended_once_final(spark, tmp_path):
+    applied = _rules(spark)
+    _feed(spark, f"{tmp_path}/feed", [
+        _rows(1, [("a", 1, "A", 1), ("b", None, "A", 1), ("c", 2, "A", 2)]),
+        _rows(3, [("d", 3, "A", 1)]),
+    ])
+    schema = spark.createDataFrame([], SCHEMA).schema
+    rows = stream.read_stream(spark, f"{tmp_path}/feed", "*.parquet", schema=schema,
+                              max_files_per_trigger=1, recursive=True)
+    counts = stream.hourly_rule_counts(rows, applied, watermark_delay="1 hour")
+    q = stream.write_files(counts, f"{tmp_path}/out", f"{tmp_path}/ckpt")
+    q.awaitTermination()
+    got = stream.long_rule_counts(spark.read.parquet(f"{tmp_path}/out"), applied.rule_ids).collect()
+    final = {(r.rule_id, r.window_start.day, r.window_start.hour): (r.rows, r.failed_rows) for r in got}
+    # Day-1 hours are final once day-3 rows move the watermark; day 3 is still open.
+    assert final[(1, 1, 1)] == (2, 1) and final[(1, 1, 2)] == (1, 0)
+    assert not any(day == 3 for _, day, _ in final)
