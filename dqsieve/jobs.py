@@ -129,47 +129,47 @@ def _check_failures(spark: SparkSession, folder: str, check_id: int) -> DataFram
     return Tables(spark, folder).failures(only_check=check_id).select("rule_id", "record_id")
 
 
-def failures_not_null(spark, folder):
+def failures_not_null(spark: SparkSession, folder: str) -> DataFrame:
     return _check_failures(spark, folder, NOT_NULL)
 
 
-def failures_range(spark, folder):
+def failures_range(spark: SparkSession, folder: str) -> DataFrame:
     return _check_failures(spark, folder, RANGE)
 
 
-def failures_pattern(spark, folder):
+def failures_pattern(spark: SparkSession, folder: str) -> DataFrame:
     return _check_failures(spark, folder, PATTERN)
 
 
-def failures_allowed_values(spark, folder):
+def failures_allowed_values(spark: SparkSession, folder: str) -> DataFrame:
     return _check_failures(spark, folder, ALLOWED_VALUES)
 
 
-def failures_unique(spark, folder):
+def failures_unique(spark: SparkSession, folder: str) -> DataFrame:
     return _check_failures(spark, folder, UNIQUE)
 
 
-def failures_referential(spark, folder):
+def failures_referential(spark: SparkSession, folder: str) -> DataFrame:
     return _check_failures(spark, folder, REFERENTIAL)
 
 
-def failures_length(spark, folder):
+def failures_length(spark: SparkSession, folder: str) -> DataFrame:
     return _check_failures(spark, folder, LENGTH)
 
 
-def failures_castable(spark, folder):
+def failures_castable(spark: SparkSession, folder: str) -> DataFrame:
     return _check_failures(spark, folder, CASTABLE)
 
 
-def failures_condition(spark, folder):
+def failures_condition(spark: SparkSession, folder: str) -> DataFrame:
     return _check_failures(spark, folder, CONDITION)
 
 
-def failures_late_arrival(spark, folder):
+def failures_late_arrival(spark: SparkSession, folder: str) -> DataFrame:
     return _check_failures(spark, folder, LATE_ARRIVAL)
 
 
-def failures_duplicate_row(spark, folder):
+def failures_duplicate_row(spark: SparkSession, folder: str) -> DataFrame:
     return _check_failures(spark, folder, DUPLICATE_ROW)
 
 
