@@ -116,6 +116,26 @@ class Validation:
         null_rows = self.source.where(key.isNull() & null_here)
         return keyed.unionByName(null_rows)
 
+    def broadcasts_hard_ids(self) -> bool:
+        """Whether the routing joins broadcast the hard ids (measured size under the limit)."""
+        return self.hard_key_bytes is not None and self.hard_key_bytes <= self.broadcast_limit
+
+    def flagged_rows(self) -> DataFrame:
+        """Source rows with a ``dqsieve_hard`` flag, from one join on the record id.
+
+        Used when the hard ids are too large to broadcast: both outputs are
+        then filtered from these rows instead of joining the source twice.
+        """
+        key = F.col(self.key)
+        hard = (routing.hard_ids(self.failures).where(F.col("record_id").isNotNull())
+                .select(F.col("record_id").alias(routing.KEY_ALIAS), F.lit(True).alias("dqsieve_hard")))
+        rows = self.source.where(key.isNotNull())
+        keyed = rows.join(hard, rows[self.key] == hard[routing.KEY_ALIAS], "left").select(
+            *[rows[c] for c in self.source.columns],
+            F.coalesce(F.col("dqsieve_hard"), F.lit(False)).alias("dqsieve_hard"))
+        nulls = self.source.where(key.isNull()).withColumn("dqsieve_hard", F.lit(bool(self.null_id_hard)))
+        return keyed.unionByName(nulls)
+
     def passed_rows(self) -> DataFrame:
         return self._split(quarantined=False)
 
@@ -201,11 +221,28 @@ class Outputs:
 
 
 def write_outputs(result: Validation, outputs: Outputs, source_name: str | None = None) -> None:
-    """Replace both outputs, then append the audit rows."""
+    """Replace both outputs, then append the audit rows.
+
+    With broadcast hard ids each output is one map-side join of the source.
+    Otherwise the source is joined once, the flagged rows are kept on executor
+    disk, and both outputs are filtered from them, so the source is shuffled
+    once rather than once per output.
+    """
     for target in (outputs.passed_table, outputs.quarantine_table):
         sinks.guard_not_source(target, result.source, source_name)
-    sinks.replace_table(result.passed_rows(), outputs.passed_table, outputs.fmt)
-    sinks.replace_table(result.quarantined_rows(), outputs.quarantine_table, outputs.fmt)
+    if result.broadcasts_hard_ids() or result.null_id_hard is None:
+        sinks.replace_table(result.passed_rows(), outputs.passed_table, outputs.fmt)
+        sinks.replace_table(result.quarantined_rows(), outputs.quarantine_table, outputs.fmt)
+    else:
+        from pyspark import StorageLevel
+
+        flagged = result.flagged_rows().persist(StorageLevel.DISK_ONLY)
+        try:
+            hard = F.col("dqsieve_hard")
+            sinks.replace_table(flagged.where(~hard).drop("dqsieve_hard"), outputs.passed_table, outputs.fmt)
+            sinks.replace_table(flagged.where(hard).drop("dqsieve_hard"), outputs.quarantine_table, outputs.fmt)
+        finally:
+            flagged.unpersist()
     if result.rules:
         log = result.audit_log(str(outputs.quarantine_table), str(outputs.passed_table))
         sinks.append_by_name(log, outputs.log_table, outputs.log_fmt or outputs.fmt, known_rows=True)

@@ -222,3 +222,24 @@ def test_target_table_label_selects_rules_exactly(spark):
     assert [r.rule_id for r in result.rules] == [1] and result.hard_count() == 1
     with pytest.raises(RuleError):
         pipeline.validate(spark, source, pipeline.rules_for_target(rules, "none"), checks_df(spark))
+
+
+def test_outputs_are_the_same_with_and_without_broadcast(spark, scratch):
+    from collections import Counter
+
+    source, rules, checks = golden(spark)
+    wide = _outputs(f"{scratch}/wide")
+    narrow = _outputs(f"{scratch}/narrow")
+    pipeline.run(spark, source, rules, checks, wide, batch_id=1, run_timestamp=TS)
+    pipeline.run(spark, source, rules, checks, narrow, batch_id=1, run_timestamp=TS, broadcast_limit=-1)
+    for table in ("passed_table", "quarantine_table"):
+        a = spark.read.parquet(getattr(wide, table))
+        b = spark.read.parquet(getattr(narrow, table))
+        assert a.columns == b.columns == source.columns
+        assert Counter(map(tuple, a.collect())) == Counter(map(tuple, b.collect()))
+    nulls = _source(spark, [(None, None), (None, 5), ("x", 1), ("y", None)])
+    out = _outputs(f"{scratch}/nulls")
+    one = rules_df(spark, [(1, 1, "t", "v", 1, None, None, True)])
+    pipeline.run(spark, nulls, one, checks_df(spark), out, batch_id=2, run_timestamp=TS, broadcast_limit=-1)
+    assert spark.read.parquet(out.quarantine_table).count() == 3
+    assert [r.record_id for r in spark.read.parquet(out.passed_table).collect()] == ["x"]
