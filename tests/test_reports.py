@@ -201,3 +201,19 @@ def test_rule_drift_against_brute_force(spark):
     assert got[1].fail_pct == 10.0 and got[1].drifted
     assert (got[2].logged_runs, got[2].logged_max_pct, got[2].drifted) == (1, 2.0, False)
     assert (got[3].logged_runs, got[3].logged_max_pct, got[3].drifted) == (0, None, True)
+
+
+def test_template_placeholders(spark):
+    from dqsieve.operators import rules
+
+    catalog = spark.createDataFrame([
+        (1, "a", "SELECT record_id FROM {table_name} WHERE {column_name} IS NULL", None),
+        (1, "a", "SELECT record_id FROM {table_name} WHERE {column_name} IS NULL", None),
+        (3, "p", "SELECT record_id FROM {table_name} WHERE NOT regexp_like({column_name}, '^[0-9]{5}\\\\p{L}{6,16}{pattern}$')", None),
+        (12, "b", "SELECT record_id FROM {table_name} WHERE {column_name} = ''", None),
+        (12, "b", "SELECT record_id FROM {table_name} WHERE trim({column_name}) = '' AND {Extra_1} > 0", None),
+    ], "check_id int, check_name string, query_template string, fail_predicate string")
+    got = {(r.check_id, r.placeholder): r.uses for r in rules.template_placeholders(catalog).collect()}
+    assert got == {(1, "table_name"): 1, (1, "column_name"): 1,
+                   (3, "table_name"): 1, (3, "column_name"): 1, (3, "pattern"): 1,
+                   (12, "table_name"): 2, (12, "column_name"): 2, (12, "Extra_1"): 1}
