@@ -69,3 +69,38 @@ def test_empty_params_bind_nothing(params):
 
 def test_trailing_semicolon_is_removed():
     assert bind("SELECT record_id FROM {table_name};  ", "t", None, None) == "SELECT record_id FROM t"
+
+
+def test_rule_queries_over_a_built_rule_table(spark):
+    from helpers import checks_df, rules_df
+
+    from dqsieve.operators import rules
+    from dqsieve.operators.rules import RuleError
+
+    catalog = checks_df(spark, None).unionByName(spark.createDataFrame(
+        [(12, "blank", "SELECT record_id FROM {table_name} WHERE {column_name} = ''", None),
+         (12, "blank", "SELECT record_id FROM {table_name} WHERE trim({column_name}) = ''", None)],
+        "check_id int, check_name string, query_template string, fail_predicate string"))
+    table = rules_df(spark, [
+        (1, 2, "t", "v", 1, None, '{"min": 0, "max": 9, "min": 1}', True),
+        (2, 99, "t", "v", 1, None, None, True),
+        (3, 12, "t", "v", 0, None, None, False),
+        (4, 3, "t", "v", 0, None, "{bad", False),
+        (5, 1, "t", None, 0, None, None, False),
+        (6, 4, "t", "c", 0, None, '{"allowed": ["A", "B"], "extra": {"k": [1, 2]}}', True),
+    ])
+    problems = {r.rule_id: (r.active, r.problem) for r in rules.invalid_rules(table, catalog).collect()}
+    assert problems == {2: (True, "unknown_check"), 3: (False, "conflicting_check"),
+                        4: (False, "bad_params"), 5: (False, "unbound_placeholder")}
+    params = {(r.rule_id, r.param_key): r.param_value for r in rules.rule_parameters(table).collect()}
+    assert params == {(1, "min"): "1", (1, "max"): "9", (6, "allowed"): "'A', 'B'",
+                      (6, "extra"): '{"k":[1,2]}'}
+    bound = {r.rule_id: r.bound_sql for r in rules.bound_rules(table, catalog, "src").collect()}
+    assert bound == {1: "SELECT record_id FROM src WHERE v < 1 OR v > 9",
+                     6: "SELECT record_id FROM src WHERE c NOT IN ('A', 'B')"}
+    broken = table.unionByName(rules_df(spark, [(7, 2, "t", "v", 1, None, '{"min": 0}', True)]))
+    try:
+        rules.bound_rules(broken, catalog, "src")
+        raise AssertionError("expected a binding error")
+    except RuleError as err:
+        assert "max" in str(err)
