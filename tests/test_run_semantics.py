@@ -243,3 +243,21 @@ def test_outputs_are_the_same_with_and_without_broadcast(spark, scratch):
     pipeline.run(spark, nulls, one, checks_df(spark), out, batch_id=2, run_timestamp=TS, broadcast_limit=-1)
     assert spark.read.parquet(out.quarantine_table).count() == 3
     assert [r.record_id for r in spark.read.parquet(out.passed_table).collect()] == ["x"]
+
+
+def test_predicate_consistency_reports_disagreements(spark):
+    from dqsieve.operators import checks
+    from dqsieve.operators.rules import resolve_rules
+
+    # A made-up catalog row whose predicate is stricter than its template.
+    catalog = checks_df(spark, [(1, "small", "SELECT record_id FROM {table_name} WHERE {column_name} < 5",
+                                 "{column_name} < 3"),
+                                (2, "not_null", "SELECT record_id FROM {table_name} WHERE {column_name} IS NULL",
+                                 "{column_name} IS NULL")])
+    source = _source(spark, [("a", 1), ("b", 4), ("c", None), (None, 4)])
+    view = checks.register_source(source)
+    resolved, _ = resolve_rules(rules_df(spark, [(1, 1, "t", "v", 0, None, None, True),
+                                                 (2, 2, "t", "v", 0, None, None, True)]), catalog, view)
+    got = sorted((r.rule_id, r.record_id or "", r.in_template)
+                 for r in checks.predicate_consistency(source, resolved).collect())
+    assert got == [(1, "", True), (1, "b", True)]
