@@ -217,3 +217,10 @@ def test_template_placeholders(spark):
     assert got == {(1, "table_name"): 1, (1, "column_name"): 1,
                    (3, "table_name"): 1, (3, "column_name"): 1, (3, "pattern"): 1,
                    (12, "table_name"): 2, (12, "column_name"): 2, (12, "Extra_1"): 1}
+
+
+def test_failures_by_criticality(frames):
+    _, failures, _ = frames
+    got = sorted(((r.record_id or "", r.severity) for r in routing.failures_by_criticality(failures).collect()))
+    want = sorted({(i or "", "hard" if c == 1 else "soft") for _, c, i in FAILURES})
+    assert got == want
