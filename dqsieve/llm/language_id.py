@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dqsieve.llm.texts import distinct, find_words, join_words, mix, slices
@@ -203,6 +203,26 @@ def fit_sample(labelled: DataFrame) -> LanguageModels:
     return fit(rows["text"].combine_chunks(), np.array(rows["lang"].to_pylist(), object), rows["part"].to_numpy() == 0)
 
 
+def identifier(spark: SparkSession, models: LanguageModels):
+    """A column function from texts to ``language``, ``score`` and ``accepted``."""
+    names = pa.array([*models.languages, UNKNOWN])
+    shared = spark.sparkContext.broadcast(models)
+
+    @F.arrow_udf("language string, score double, accepted boolean")
+    def language(texts: pa.Array) -> pa.Array:
+        found = [(np.zeros(0, np.int64), np.zeros(0), np.zeros(0, bool))]
+        for part in slices([pa.record_batch([texts], ["text"])]):
+            if shared.value.languages:
+                found.append(shared.value.classify(part.column("text")))
+            else:
+                found.append((np.full(part.num_rows, -1), np.zeros(part.num_rows), np.zeros(part.num_rows, bool)))
+        best, score, accepted = (np.concatenate(x) for x in zip(*found, strict=True))
+        chosen = pc.take(names, pa.array(np.where(best < 0, len(names) - 1, best)))
+        return pa.StructArray.from_arrays([chosen, pa.array(score), pa.array(accepted)], ["language", "score", "accepted"])
+
+    return language
+
+
 def identify(documents: DataFrame, models: LanguageModels, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Columns ``doc_id``, ``language``, ``score`` and ``accepted`` for every row of ``documents``.
 
@@ -212,18 +232,5 @@ def identify(documents: DataFrame, models: LanguageModels, id_column: str = "doc
     language first in the alphabet.  Repeated rows are returned as often as
     they occur.
     """
-    names = pa.array([*models.languages, UNKNOWN])
-    shared = documents.sparkSession.sparkContext.broadcast(models)
-
-    def run(batches):
-        for part in slices(batches):
-            if shared.value.languages:
-                language, score, accepted = shared.value.classify(part.column("text"))
-            else:
-                language, score, accepted = (np.full(part.num_rows, x) for x in (-1, 0.0, False))
-            chosen = pc.take(names, pa.array(np.where(language < 0, len(names) - 1, language)))
-            yield pa.record_batch([part.column("doc_id"), chosen, pa.array(score), pa.array(accepted)],
-                                  ["doc_id", "language", "score", "accepted"])
-
-    rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, language string, score double, accepted boolean")
+    found = identifier(documents.sparkSession, models)(F.col(text_column))
+    return documents.select(F.col(id_column).cast("long").alias("doc_id"), found.alias("found")).select("doc_id", "found.*")

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dqsieve.session import materialize
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -40,6 +42,7 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = 10, id_column: st
         "doc", "version", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), F.col("key")).alias("h2"))
     shared = keys.groupBy("h1", "h2").agg(F.min("doc").alias("keeper"), F.max("doc").alias("last")) \
         .where(F.col("keeper") < F.col("last")).select("h1", "h2", "keeper")
+    shared = materialize(shared, "shared-lines")  # a table of its own lets Spark split the join at a hot line
     lost = keys.join(shared, ["h1", "h2"]).where(F.col("doc") > F.col("keeper")) \
         .groupBy("doc", "version").agg(F.collect_set("pos").alias("lost"))
 

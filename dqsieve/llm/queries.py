@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqsieve.llm import language_id, line_dedup, simhash, toxicity
+from dqsieve.llm import language_id, line_dedup, packing, simhash, toxicity
 
 # A document counts as toxic from this score on.
 TOXIC_FROM = 0.7
@@ -52,3 +52,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scores = toxicity.score(docs, toxicity.fit_sample(docs, labels))
     return scores.select("doc_id", _held_out(3, 1).alias("held_out"), "score",
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of at most 2048 tokens, with a checksum of its ids."""
+    return packing.pack(table(spark, folder, "documents"), length=2048).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset")

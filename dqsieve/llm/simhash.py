@@ -21,7 +21,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dqsieve.llm.components import components
@@ -221,3 +221,19 @@ def near_duplicates(documents: DataFrame, shingle_words: int, max_bits: int, id_
     named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     whole = rooted.join(named, "root").select("fingerprint", "component_id")
     return rows.join(whole, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def keep_one_of_each_group(documents: DataFrame, shingle_words: int, max_bits: int, id_column: str = "doc_id",
+                           text_column: str = "text") -> DataFrame:
+    """``documents`` with one row of each group of near duplicates: one with the group's smallest id.
+
+    Rows with a null id belong to no group and all stay.
+    """
+    doc = F.col(id_column)
+    named = documents.where(doc.isNotNull())
+    keepers = near_duplicates(named, shingle_words, max_bits, id_column, text_column) \
+        .where("doc_id = component_id").select(F.col("doc_id").alias(id_column)).distinct()
+    first = Window.partitionBy(id_column).orderBy(F.xxhash64(text_column))
+    kept = named.join(keepers, id_column, "left_semi").withColumn("nth_row_of_id", F.row_number().over(first)) \
+        .where("nth_row_of_id = 1").select(*documents.columns)
+    return kept.unionByName(documents.where(doc.isNull()))

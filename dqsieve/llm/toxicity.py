@@ -18,10 +18,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqsieve.llm.texts import NOT_ALNUM, Words, distinct, find_words, join_words, slices
+from dqsieve.llm.texts import NOT_ALNUM, Words, distinct, find_words, join_words, mix, slices
 
 WINDOW, STRIDE = 48, 36
 SIZE, HIDDEN = 8, 8
@@ -289,7 +289,19 @@ def fit_sample(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         .select("doc_id", "text", "toxic").toArrow().sort_by("doc_id")
     ids = rows["doc_id"].to_numpy()
     return fit(rows["text"].combine_chunks() if len(ids) else pa.array([], pa.string()),
-               rows["toxic"].to_numpy().astype(np.float64), ids % 5 == 0)
+               rows["toxic"].to_numpy().astype(np.float64), mix(ids.astype(np.uint64)) % np.uint64(5) == 0)
+
+
+def scorer(spark: SparkSession, model: ToxicityModel):
+    """A column function from texts to scores; a null text has score 0."""
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def toxic(texts: pa.Array) -> pa.Array:
+        parts = [shared.value.score(p.column("text")) for p in slices([pa.record_batch([texts], ["text"])])]
+        return pa.array(np.concatenate(parts) if parts else np.zeros(0))
+
+    return toxic
 
 
 def score(documents: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -299,11 +311,5 @@ def score(documents: DataFrame, model: ToxicityModel, id_column: str = "doc_id",
     without a letter or digit, have score 0.  Repeated rows are returned as
     often as they occur.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches):
-        for part in slices(batches):
-            yield pa.record_batch([part.column("doc_id"), pa.array(shared.value.score(part.column("text")))], ["doc_id", "score"])
-
-    rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, score double")
+    return documents.select(F.col(id_column).cast("long").alias("doc_id"),
+                            scorer(documents.sparkSession, model)(F.col(text_column)).alias("score"))
