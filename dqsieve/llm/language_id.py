@@ -26,10 +26,10 @@ from dqsieve.llm.texts import distinct, find_words, join_words, mix, slices
 UNKNOWN = "und"
 ORDER = 5
 # Bounds of the labelled sample that the models are fitted on.
-SAMPLE_PER_LANGUAGE = 1000
+SAMPLE_PER_LANGUAGE = 700
 SAMPLE_CHARS = 50_000
 # Share of labelled texts that rejection may lose.
-FALSE_REJECTION = 0.002
+FALSE_REJECTION = 0.001
 # A text's nats are averaged together with this many characters at the language's mean, which steadies short texts.
 PRIOR_CHARS = 30
 
@@ -133,11 +133,11 @@ def fit(texts: pa.Array, labels: np.ndarray, aside: np.ndarray) -> LanguageModel
     label = np.searchsorted(languages, labels)
     if len(set(label[~aside].tolist())) < len(languages):
         aside = np.zeros(len(labels), bool)
-    words = find_words(texts)
+    words = find_words(texts.filter(pa.array(~aside)))
     one, place = distinct(words, words.hashes())
     chars = Characters(join_words(words, one), ORDER)
-    counted, owner = ~aside[words.owner()], label[words.owner()]
-    use = np.stack([np.bincount(place[counted & (owner == k)], minlength=len(one)) for k in range(len(languages))], 1)
+    owner = label[~aside][words.owner()]
+    use = np.stack([np.bincount(place[owner == k], minlength=len(one)) for k in range(len(languages))], 1)
 
     found, longer = {}, None
     for n in range(ORDER, 0, -1):  # counts, from the longest n-grams: shorter ones count what precedes them
@@ -170,7 +170,8 @@ def fit(texts: pa.Array, labels: np.ndarray, aside: np.ndarray) -> LanguageModel
         contexts.append((heads, np.log(spread)))
     models = LanguageModels(languages, grams, contexts, -np.log(characters + 1))
 
-    nats, size, letters = models.entropies(texts)
+    parts = [models.entropies(p.column("text")) for p in slices([pa.record_batch([texts], ["text"])], limit=1 << 20)]
+    nats, size, letters = (np.concatenate(x) for x in zip(*parts, strict=True))
     own = nats[np.arange(len(label)), label]
     models.mean = np.array([np.median(own[(label == k) & letters]) if ((label == k) & letters).any() else 0.0
                             for k in range(len(languages))])
@@ -190,7 +191,7 @@ def fit_sample(labelled: DataFrame) -> LanguageModels:
 
     They are fitted on a sample: about ``SAMPLE_PER_LANGUAGE`` whole texts of
     each language, chosen by a hash of the id, among texts of at most
-    ``SAMPLE_CHARS`` characters.  A fifth of it is kept aside while counting.
+    ``SAMPLE_CHARS`` characters.  Two fifths are counted; the others calibrate.
     """
     usable = labelled.where(F.col("lang").isNotNull() & (F.char_length("text") <= SAMPLE_CHARS))
     sizes = {r.lang: r.n for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -200,7 +201,7 @@ def fit_sample(labelled: DataFrame) -> LanguageModels:
     draw = F.pmod(F.xxhash64(F.lit("language sample"), "doc_id"), F.lit(1_000_000)) / 1_000_000
     sample = usable.where(draw < share[F.col("lang")]).select("text", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(5)).alias("part"))
     rows = sample.toArrow()
-    return fit(rows["text"].combine_chunks(), np.array(rows["lang"].to_pylist(), object), rows["part"].to_numpy() == 0)
+    return fit(rows["text"].combine_chunks(), np.array(rows["lang"].to_pylist(), object), rows["part"].to_numpy() > 1)
 
 
 def identifier(spark: SparkSession, models: LanguageModels):

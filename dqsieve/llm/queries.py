@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqsieve.llm import language_id, line_dedup, packing, simhash, toxicity
+from dqsieve.llm import katz, language_id, line_dedup, packing, quality, simhash, toxicity
 
 # A document counts as toxic from this score on.
 TOXIC_FROM = 0.7
@@ -59,3 +59,18 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(table(spark, folder, "documents"), length=2048).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of each document, whether it fails the fixed limits, and whether the proven rules keep it."""
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    found = quality.judge(table(spark, folder, "documents"), table(spark, folder, "labels"), stratum="lang", accept=~failed)
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        failed.alias("base_failed"), (~failed & (F.size("rejected_by") == 0)).alias("kept"), "rejected_by")
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a word bigram model, counted over six sevenths of the documents, finds each document."""
+    docs = table(spark, folder, "documents")
+    return katz.score(docs, ~_held_out(7, 2), order=2).select(
+        "doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

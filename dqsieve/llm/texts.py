@@ -164,3 +164,8 @@ def join_words(words: Words, chosen: np.ndarray, separator: bytes = b" ") -> byt
     out = words.data[source] if len(source) else np.zeros(0, np.uint8)
     out[first] = separator[0]
     return out.tobytes() + separator
+
+
+def per_text(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many of the marks (one per byte or word) lie in each text, which begin at ``offsets``."""
+    return np.diff(np.concatenate(([0], np.cumsum(marks, dtype=np.int64)))[offsets])
