@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from dqsieve.llm.texts import find_words, slices, windows
 from dqsieve.session import materialize
 
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
 # Counts up to this one are discounted by Good-Turing, larger ones by LARGE_DISCOUNT.
 TURING = 5
 LARGE_DISCOUNT = 0.1
@@ -225,6 +225,13 @@ def _answers(table: pa.Table) -> dict[int, list[dict]]:
     return out
 
 
+def _keep(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` as a written table; Spark may then drop the shuffle files behind it, which it does when the driver's JVM tidies up."""
+    out = materialize(rows, name)
+    rows.sparkSession.sparkContext._jvm.System.gc()
+    return out
+
+
 def _weigher(model: Model, level: int, shards: int):
     """For one block: what its share of the n-grams adds to the backoff weight of each context that it needs."""
     def weigh(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -258,7 +265,7 @@ def score(documents: DataFrame, train, order: int = 2, id_column: str = "doc_id"
     shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("row"), F.col(text_column).alias("text"),
                             F.coalesce(train, F.lit(False)).alias("train"))
-    blocks = materialize(rows.mapInArrow(
+    blocks = _keep(rows.mapInArrow(
         _write_blocks, "block long, docs binary, sizes binary, train binary, vocabulary binary, tokens binary"), "token-blocks")
 
     def ask(batches):
@@ -273,7 +280,7 @@ def score(documents: DataFrame, train, order: int = 2, id_column: str = "doc_id"
                     count[np.searchsorted(keys, counted)] = times
                     yield from _batches(_by_shard(block.id, level, shards, keys, count))
 
-    counts = materialize(blocks.mapInArrow(ask, _ASK).groupBy("shard", "level").applyInArrow(_add_counts, _ANSWER), "ngram-counts")
+    counts = _keep(blocks.mapInArrow(ask, _ASK).groupBy("shard", "level").applyInArrow(_add_counts, _ANSWER), "ngram-counts")
     facts = {level: np.zeros(TURING + 5, np.int64) for level in range(1, order + 1)}
     for row in counts.where("block = -1").select("level", "first").toLocalIterator():  # one short row for each shard
         facts[row.level] += np.frombuffer(row["first"], np.int64)
@@ -281,7 +288,7 @@ def score(documents: DataFrame, train, order: int = 2, id_column: str = "doc_id"
 
     for level in range(2, order + 1):
         asked = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_weigher(model, level, shards), _ASK)
-        answers = answers.unionByName(materialize(asked.groupBy("shard", "level").applyInArrow(_add_weights, _ANSWER), "backoff-weights"))
+        answers = answers.unionByName(_keep(asked.groupBy("shard", "level").applyInArrow(_add_weights, _ANSWER), "backoff-weights"))
 
     def finish(left: pa.Table, right: pa.Table) -> pa.Table:
         block = Block(left.to_pylist()[0])
