@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dqsieve.llm.texts import find_words, slices
-from dqsieve.llm.tokens import token_ids, tokenizer_path
+from dqsieve.llm.tokens import known, token_ids, tokenizer_path
 
 AXES, BITS = 3, 16
 END_OF_TEXT = 1
@@ -137,7 +137,7 @@ def pack(documents: DataFrame, length: int = 2048, tokenizer: str | None = None,
                 ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"])
 
         for part in slices(batches):
-            ids, at = token_ids(find_words(part.column("text")), path, END_OF_TEXT)
+            ids, at = token_ids(find_words(part.column("text")), known(path), END_OF_TEXT)
             yield rows(sequences.add(part.column("doc_id").to_pylist(), ids, at))
         yield rows(sequences.close())
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqsieve.llm import katz, language_id, line_dedup, packing, quality, simhash, toxicity
+from dqsieve.llm import katz, language_id, line_dedup, packing, piece_scan, quality, simhash, toxicity
 
 # A document counts as toxic from this score on.
 TOXIC_FROM = 0.7
@@ -74,3 +74,10 @@ def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     return katz.score(docs, ~_held_out(7, 2), order=2).select(
         "doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document in vocabulary pieces: how many, a checksum of their ids, and whether decoding gives the text back."""
+    rows = table(spark, folder, "documents").withColumn("ids", piece_scan.encoder()("text"))
+    return rows.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"),
+                       F.col("text").eqNullSafe(piece_scan.decoder()("ids")).alias("restored"))

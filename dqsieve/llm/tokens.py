@@ -58,10 +58,14 @@ def encode_words(words: list[bytes], path: str) -> tuple[np.ndarray, np.ndarray]
 
 
 class WordIds:
-    """Ids of the words that this process has met, found by the words' hashes."""
+    """Ids of the words that this process has met, found by the words' hashes.
 
-    def __init__(self, path: str):
-        self.path = path
+    ``encode`` takes ``Words`` and the indices of some, and returns all their
+    ids in a row and how many each has.
+    """
+
+    def __init__(self, encode):
+        self.encode = encode
         self.forget()
 
     def forget(self) -> None:
@@ -79,7 +83,7 @@ class WordIds:
         new[inside] = self.hashes[at[inside]] != hashes[order][inside]
         if new.any():
             chosen = order[new]
-            ids, sizes = encode_words(join_words(words, one[chosen]).split(b" ")[1:-1], self.path)
+            ids, sizes = self.encode(words, one[chosen])
             self.begins = np.insert(self.begins, at[new], len(self.ids) + np.cumsum(sizes) - sizes)
             self.sizes = np.insert(self.sizes, at[new], sizes)
             self.hashes = np.insert(self.hashes, at[new], hashes[chosen])
@@ -90,7 +94,7 @@ class WordIds:
 
 @lru_cache(maxsize=2)
 def known(path: str) -> WordIds:
-    return WordIds(path)
+    return WordIds(lambda words, chosen: encode_words(join_words(words, chosen).split(b" ")[1:-1], path))
 
 
 def token_counts(words: Words, path: str) -> np.ndarray:
@@ -101,16 +105,17 @@ def token_counts(words: Words, path: str) -> np.ndarray:
     return np.diff(np.concatenate(([0], np.cumsum(sizes[place])))[words.first])
 
 
-def token_ids(words: Words, path: str, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in a row, each text closed by the id ``end``, and where each text begins."""
-    hashes, memory = words.hashes(), known(path)
+def token_ids(words: Words, memory: WordIds, end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, each text closed by the id ``end`` if there is one, and where each text begins."""
+    hashes = words.hashes()
     one, place = distinct(words, hashes)
     begins, sizes = memory.find(words, one, hashes[one])
-    ids = np.append(memory.ids, np.uint32(end))
-    begins, sizes = np.append(begins, len(memory.ids)), np.append(sizes, 1)
-    place = np.insert(place, words.first[1:], len(one))
+    ids, closed = memory.ids, end is not None
+    if closed:
+        ids = np.append(ids, np.uint32(end))
+        begins, sizes = np.append(begins, len(memory.ids)), np.append(sizes, 1)
+        place = np.insert(place, words.first[1:], len(one))
     own = sizes[place]
     stops = np.cumsum(own)
     out = ids[np.repeat(begins[place] - (stops - own), own) + np.arange(int(stops[-1]) if len(stops) else 0)]
-    texts = np.cumsum(words.counts + 1)
-    return out, np.concatenate(([0], stops[texts - 1]))
+    return out, np.concatenate(([0], stops))[words.first + closed * np.arange(len(words.first))]

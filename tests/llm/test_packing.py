@@ -8,7 +8,7 @@ import pytest
 
 from dqsieve.llm.packing import hilbert_key, pack
 from dqsieve.llm.texts import find_words
-from dqsieve.llm.tokens import load, token_counts, token_ids, tokenizer_path
+from dqsieve.llm.tokens import known, load, token_counts, token_ids, tokenizer_path
 
 # Made-up texts: odd white space, case, accents built from two characters, special tokens spelt out.
 TEXTS = ["Hello World, it's 42!", "", None, "a\tb c d", "é ́x É", "x<|endoftext|>y <|startoftext|> <|", "çà ΣΑΣ İ",
@@ -21,7 +21,7 @@ def whole(text):
 
 def test_ids_equal_those_of_whole_texts():
     words = find_words(pa.array(TEXTS))
-    ids, at = token_ids(words, tokenizer_path(), 1)
+    ids, at = token_ids(words, known(tokenizer_path()), 1)
     assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:], strict=True)] == [[*whole(t), 1] for t in TEXTS]
     assert token_counts(words, tokenizer_path()).tolist() == [len(whole(t)) for t in TEXTS]
 
