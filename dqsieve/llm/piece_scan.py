@@ -192,7 +192,7 @@ def max_plus(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 @lru_cache(maxsize=2)
 def load(path: str) -> tuple[Pieces, WordIds]:
     pieces = Pieces(path)
-    return pieces, WordIds(pieces.encode)
+    return pieces, WordIds(pieces.encode, remembered=800_000)
 
 
 def units(texts: pa.Array) -> Words:

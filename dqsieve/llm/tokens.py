@@ -64,8 +64,8 @@ class WordIds:
     ids in a row and how many each has.
     """
 
-    def __init__(self, encode):
-        self.encode = encode
+    def __init__(self, encode, remembered: int = REMEMBERED):
+        self.encode, self.remembered = encode, remembered
         self.forget()
 
     def forget(self) -> None:
@@ -74,7 +74,7 @@ class WordIds:
 
     def find(self, words: Words, one: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where in ``ids`` the words ``one`` (distinct, with these hashes) begin, and how many ids each has."""
-        if len(self.hashes) > REMEMBERED:
+        if len(self.hashes) > self.remembered:
             self.forget()
         order = np.argsort(hashes)
         at = np.searchsorted(self.hashes, hashes[order])
