@@ -99,11 +99,11 @@ class _Number(str):
 def parse_params(params: str | None) -> list[tuple[str, object]] | None:
     """Parse ``check_params`` into ordered (key, value) pairs.
 
-    NULL, empty or blank text means no parameters and gives ``None``.  Text
-    that is not a JSON object raises ``BindError('bad_params', ...)``.  When a
+    NULL or empty text means no parameters and gives ``None``.  Other text
+    that is not a JSON object, blanks included, raises ``BindError('bad_params', ...)``.  When a
     key repeats, the last value wins and the key keeps its first position.
     """
-    if params is None or params.strip() == "":
+    if params is None or params == "":
         return None
 
     def pairs_hook(pairs):

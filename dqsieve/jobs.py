@@ -313,6 +313,7 @@ def incremental_validate_by_load_window(spark: SparkSession, folder: str,
     result = pipeline.validate(spark, window, t.rules, t.checks,
                                batch_id=BATCH_ID, run_timestamp=RUN_TIMESTAMP)
     pipeline.write_outputs(result, _fresh_outputs(spark, "window-run"))
+    # The counts are read from the run's failures table, which stays until the caller is done.
     return result.rule_counts().select(
         "rule_id", "total_rows", "failed_rows", "passed_rows",
         audit.verdict(audit.fail_pct(F.col("failed_rows"), F.col("total_rows")),

@@ -76,9 +76,14 @@ class CheckPlan:
     trusted_sql_rules: list[ResolvedRule]
 
 
-def register_source(source: DataFrame, prefix: str = "dqsieve_source") -> str:
+def new_view_name(prefix: str = "dqsieve_source") -> str:
+    """A view name that no other run uses."""
+    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def register_source(source: DataFrame) -> str:
     """Register the source under a view name unique to this run."""
-    name = f"{prefix}_{uuid.uuid4().hex[:12]}"
+    name = new_view_name()
     source.createOrReplaceTempView(name)
     return name
 
@@ -92,13 +97,13 @@ def _analyses(source: DataFrame, predicates: list[str]) -> bool:
 
 
 def _working_predicates(source: DataFrame, rules: list[ResolvedRule]) -> set[int]:
-    """Rule ids whose bound predicate analyses against the source (one pass if all do)."""
-    candidates = [r for r in rules if r.predicate is not None]
+    """Rule ids whose row condition analyses against the source (one pass if all do)."""
+    candidates = [r for r in rules if r.row_condition is not None]
     if not candidates:
         return set()
-    if _analyses(source, [r.predicate for r in candidates]):
+    if _analyses(source, [r.row_condition for r in candidates]):
         return {r.rule_id for r in candidates}
-    return {r.rule_id for r in candidates if _analyses(source, [r.predicate])}
+    return {r.rule_id for r in candidates if _analyses(source, [r.row_condition])}
 
 
 def plan_checks(source: DataFrame, rules: list[ResolvedRule], view_name: str,
@@ -132,9 +137,9 @@ def _template_ids(spark: SparkSession, sql: str, key: str, rule: ResolvedRule) -
     return result.select(F.lit(rule.rule_id).alias("rule_id"), F.col(key).alias("record_id"))
 
 
-def predicate_failures(source: DataFrame, rules: list[ResolvedRule], key: str = "record_id") -> DataFrame:
-    """(rule_id, record_id) rows of all row-local rules, from one source scan."""
-    flags = [F.when(F.expr(r.predicate), F.lit(r.rule_id)) for r in rules]
+def predicate_failures(source: DataFrame, conditions: dict[int, str], key: str = "record_id") -> DataFrame:
+    """(rule_id, record_id) rows where a rule's condition holds, from one source scan."""
+    flags = [F.when(F.expr(condition), F.lit(rule_id)) for rule_id, condition in conditions.items()]
     return source.select(
         F.explode(F.array_compact(F.array(*flags))).alias("rule_id"),
         F.col(key).alias("record_id"))
@@ -158,7 +163,7 @@ def failures(source: DataFrame, rules: list[ResolvedRule], view_name: str,
     plan = plan_checks(source, rules, view_name, use_predicates, use_set_forms)
     parts = []
     if plan.predicate_rules:
-        parts.append(predicate_failures(source, plan.predicate_rules, key))
+        parts.append(predicate_failures(source, {r.rule_id: r.row_condition for r in plan.predicate_rules}, key))
     for rule, sql in plan.set_rules:
         parts.append(_template_ids(spark, sql, key, rule))
     for rule in plan.trusted_sql_rules:
@@ -202,7 +207,7 @@ def predicate_consistency(source: DataFrame, rules: list[ResolvedRule],
     template_side = reduce(DataFrame.unionByName, [
         _template_ids(spark, r.sql, key, r) for r in with_pred]).select(
         "rule_id", "record_id", F.lit(1).alias("t"), F.lit(0).alias("p"))
-    predicate_side = predicate_failures(source, with_pred, key).select(
+    predicate_side = predicate_failures(source, {r.rule_id: r.predicate for r in with_pred}, key).select(
         "rule_id", "record_id", F.lit(0).alias("t"), F.lit(1).alias("p"))
     tagged = template_side.unionByName(predicate_side).groupBy("rule_id", "record_id").agg(
         F.max("t").alias("t"), F.max("p").alias("p"))

@@ -10,6 +10,8 @@ the driver, where ``spark.sql`` needs their text.
 from __future__ import annotations
 
 import sys
+import logging
+import re
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
@@ -226,6 +228,19 @@ class ResolvedRule:
     template: str
     sql: str
     predicate: str | None
+    # The template's own condition, if it looks at one row at a time.
+    row_condition: str | None = None
+
+
+_ROW_TEMPLATE = re.compile(r"\s*SELECT\s+record_id\s+FROM\s+\{table_name\}\s+WHERE\s+(.+?)[\s;]*", re.IGNORECASE | re.DOTALL)
+
+
+def row_condition(template: str) -> str | None:
+    """The condition of a template that only filters the source, row by row; None for any other template."""
+    match = _ROW_TEMPLATE.fullmatch(template)
+    if match is None or re.search(r"\bselect\b", match[1], re.IGNORECASE):
+        return None
+    return match[1]
 
 
 def resolve_rules(rules: DataFrame, checks: DataFrame, table_name: str,
@@ -247,6 +262,8 @@ def resolve_rules(rules: DataFrame, checks: DataFrame, table_name: str,
     if conflicting:
         raise RuleError(f"conflicting check templates for active rules {conflicting}")
     skipped = [r.rule_id for r in plan_rows if r.templates is None]
+    if skipped:
+        logging.getLogger(__name__).warning("rules %s are skipped: their checks are not in the catalog", skipped)
     resolved = []
     for row in plan_rows:
         if row.templates is None:
@@ -261,12 +278,14 @@ def resolve_rules(rules: DataFrame, checks: DataFrame, table_name: str,
                 predicate = bind(row.fail_predicate, table_name, row.target_column, row.check_params)
             except BindError:
                 predicate = None
+        condition = row_condition(row.query_template)
         resolved.append(ResolvedRule(
             rule_id=row.rule_id, check_id=row.check_id, check_name=row.check_name,
             target_table=row.target_table, target_column=row.target_column,
             criticality=row.criticality, threshold=row.threshold,
             check_params=row.check_params, template=row.query_template,
-            sql=sql, predicate=predicate))
+            sql=sql, predicate=predicate,
+            row_condition=condition and bind(condition, table_name, row.target_column, row.check_params)))
     return resolved, skipped
 
 

@@ -20,7 +20,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from dqsieve.plans import pipeline
-from dqsieve.session import size_shuffle_partitions, tune
+from dqsieve.session import materialize, release, size_shuffle_partitions, tune
 from dqsieve.sources import sinks, tables
 
 
@@ -33,6 +33,8 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--quarantine-table", required=True, help="quarantine output, replaced each run")
     p.add_argument("--passed-table", required=True, help="passed output, replaced each run")
     p.add_argument("--log-table", required=True, help="audit log, appended")
+    p.add_argument("--reference-table", action="append", default=[],
+                   help="a table that check templates name, besides those in the rules' ref_table; may be repeated")
     p.add_argument("--format", default="parquet", help="storage format of the outputs")
     p.add_argument("--dedupe", action="store_true", help="keep one row per record id first")
     p.add_argument("--key", default="record_id", help="record id column")
@@ -72,7 +74,7 @@ def _warehouse_run(spark: SparkSession, args) -> DataFrame:
         return spark.read.jdbc(args.jdbc_url, name(table), properties=props)
 
     rules = read(args.rules)
-    for ref in referenced_tables(rules):
+    for ref in sorted({*referenced_tables(rules), *args.reference_table}):
         read(ref).createOrReplaceTempView(ref)
     if args.split_column:
         lo, hi = tables.jdbc_bounds(spark, args.jdbc_url, name(args.source), args.split_column, props)
@@ -80,12 +82,17 @@ def _warehouse_run(spark: SparkSession, args) -> DataFrame:
                                   lo, hi + 1, args.slices, props)
     else:
         source = read(args.source)
+    # One stored copy: checks and outputs must see the same rows, whatever the warehouse does meanwhile.
+    source = materialize(source, "warehouse-source")
     outputs = pipeline.Outputs(
         passed_table=sinks.JdbcTable(args.jdbc_url, name(args.passed_table), props),
         quarantine_table=sinks.JdbcTable(args.jdbc_url, name(args.quarantine_table), props),
         log_table=sinks.JdbcTable(args.jdbc_url, name(args.log_table), props))
-    return pipeline.run(spark, source, rules, read(args.checks), outputs, key=args.key,
-                        dedupe=args.dedupe, source_name=name(args.source))
+    try:
+        return pipeline.run(spark, source, rules, read(args.checks), outputs, key=args.key,
+                            dedupe=args.dedupe, source_name=name(args.source))
+    finally:
+        release(source)
 
 
 def referenced_tables(rules: DataFrame) -> list[str]:
@@ -129,8 +136,9 @@ def run_cli(argv: list[str], spark: SparkSession | None = None) -> DataFrame:
     def read(name: str) -> DataFrame:
         return tables.read_table(spark, _qualify(args.schema, name))
 
+    rules = read(args.rules)
     if tables.is_path(args.schema):
-        tables.register_tables(spark, args.schema, tables.REFERENCE_TABLES)
+        tables.register_tables(spark, args.schema, sorted({*referenced_tables(rules), *args.reference_table}))
     else:
         spark.catalog.setCurrentDatabase(args.schema)
     source = read(args.source)
@@ -140,7 +148,7 @@ def run_cli(argv: list[str], spark: SparkSession | None = None) -> DataFrame:
         quarantine_table=_output(args.schema, args.quarantine_table),
         log_table=_output(args.schema, args.log_table),
         fmt=args.format)
-    return pipeline.run(spark, source, read(args.rules), read(args.checks), outputs,
+    return pipeline.run(spark, source, rules, read(args.checks), outputs,
                         key=args.key, dedupe=args.dedupe,
                         source_name=_qualify(args.schema, args.source))
 

@@ -14,9 +14,9 @@ Plan shape of a run (N rules, of which P are row-local):
 * the union is made distinct per (rule, id) and written once as Parquet in
   the shared checkpoint folder: one job;
 * population and hard-id count: one aggregate job (map-side pre-aggregated);
-* each output: source semi/anti-joined with the hard ids read back from the
-  materialised failures; the hard ids are broadcast when their measured key
-  bytes are under a limit, otherwise both sides shuffle on the record id.
+* routing: the source joined once with the hard ids, which are broadcast when
+  their measured key bytes are under a limit, written with a flag to the shared
+  folder, and copied from there to both outputs.
 """
 
 from __future__ import annotations
@@ -58,6 +58,7 @@ class Validation:
     hard_key_bytes: int | None = None
     broadcast_limit: int = 0
     null_id_hard: bool | None = None
+    written: list[DataFrame] = field(default_factory=list, repr=False)
 
     def rules_frame(self) -> DataFrame:
         return audit.rules_frame(self.spark, self.rules)
@@ -116,18 +117,10 @@ class Validation:
         null_rows = self.source.where(key.isNull() & null_here)
         return keyed.unionByName(null_rows)
 
-    def broadcasts_hard_ids(self) -> bool:
-        """Whether the routing joins broadcast the hard ids (measured size under the limit)."""
-        return self.hard_key_bytes is not None and self.hard_key_bytes <= self.broadcast_limit
-
     def flagged_rows(self) -> DataFrame:
-        """Source rows with a ``dqsieve_hard`` flag, from one join on the record id.
-
-        Used when the hard ids are too large to broadcast: both outputs are
-        then filtered from these rows instead of joining the source twice.
-        """
+        """Source rows with a ``dqsieve_hard`` flag, from one join on the record id."""
         key = F.col(self.key)
-        hard = (routing.hard_ids(self.failures).where(F.col("record_id").isNotNull())
+        hard = (self._hard_side().where(F.col("record_id").isNotNull())
                 .select(F.col("record_id").alias(routing.KEY_ALIAS), F.lit(True).alias("dqsieve_hard")))
         rows = self.source.where(key.isNotNull())
         keyed = rows.join(hard, rows[self.key] == hard[routing.KEY_ALIAS], "left").select(
@@ -144,8 +137,8 @@ class Validation:
 
     def release(self) -> None:
         """Remove the tables this run materialised (failures, de-duplicated source)."""
-        release(self.failures)
-        release(self.source)
+        for table in self.written:
+            release(table)
 
 
 # Largest total size of hard-id keys (bytes of their text) that routing
@@ -186,27 +179,34 @@ def validate(spark: SparkSession, source: DataFrame, rules: DataFrame, check_cat
         batch_id = new_batch_id()
     if run_timestamp is None:
         run_timestamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    if dedupe:
-        source = materialize(routing.dedupe_by_key(source, key), "deduped-source")
-    view = checks.register_source(source)
+    # Rules first: one that cannot run must not cost a copy of the source.
+    view = checks.new_view_name()
+    resolved, skipped = resolve_rules(rules, check_catalog, view, require=require_rules)
+    written = []
     try:
-        resolved, skipped = resolve_rules(rules, check_catalog, view, require=require_rules)
+        if dedupe:
+            source = materialize(routing.dedupe_by_key(source, key), "deduped-source")
+            written.append(source)
+        source.createOrReplaceTempView(view)
         started = time.perf_counter()
         failures = materialize(checks.failures(source, resolved, view, key, use_predicates, use_set_forms),
                                "failures")
+        written.append(failures)
         seconds = time.perf_counter() - started
+        # Population, hard-id count and hard-key bytes in one job; an empty source
+        # stops here, before anything is written.
+        total, hard, hard_bytes, null_hard = _population_and_hard(source, failures, key)
+        if total == 0:
+            raise RuleError("the source has no rows")
+    except BaseException:
+        for table in written:
+            release(table)
+        raise
     finally:
         # The checks have run (or failed); results are read back from the written table.
         spark.catalog.dropTempView(view)
-    # Population, hard-id count and hard-key bytes in one job; an empty source
-    # stops here, before anything is written.
-    total, hard, hard_bytes, null_hard = _population_and_hard(source, failures, key)
-    if total == 0:
-        release(failures)
-        release(source)
-        raise RuleError("the source has no rows")
     return Validation(spark, source, key, batch_id, run_timestamp, resolved, skipped,
-                      failures, total, seconds, hard, hard_bytes, broadcast_limit, null_hard)
+                      failures, total, seconds, hard, hard_bytes, broadcast_limit, null_hard, written)
 
 
 @dataclass(frozen=True)
@@ -220,29 +220,31 @@ class Outputs:
     log_fmt: str | None = None
 
 
+def check_outputs(outputs: Outputs, source: DataFrame, source_name: str | None = None) -> None:
+    """Refuse outputs that would damage the source, each other, or a log that cannot take the audit rows."""
+    targets = (outputs.passed_table, outputs.quarantine_table, outputs.log_table)
+    for i, target in enumerate(targets):
+        sinks.guard_not_source(target, source, source_name)
+        if any(sinks.same_table(target, other) for other in targets[:i]):
+            raise sinks.SinkError(f"two outputs are written to {target!r}")
+    sinks.check_log_columns(source.sparkSession, audit.AUDIT_COLUMNS, outputs.log_table, outputs.log_fmt or outputs.fmt)
+
+
 def write_outputs(result: Validation, outputs: Outputs, source_name: str | None = None) -> None:
     """Replace both outputs, then append the audit rows.
 
-    With broadcast hard ids each output is one map-side join of the source.
-    Otherwise the source is joined once, the flagged rows are kept on executor
-    disk, and both outputs are filtered from them, so the source is shuffled
-    once rather than once per output.
+    The source is joined with the hard ids once and written, flagged, to the
+    shared scratch folder.  Only then are the outputs replaced, each a plain
+    copy of its part, so an error in the join leaves both as they were.
     """
-    for target in (outputs.passed_table, outputs.quarantine_table):
-        sinks.guard_not_source(target, result.source, source_name)
-    if result.broadcasts_hard_ids() or result.null_id_hard is None:
-        sinks.replace_table(result.passed_rows(), outputs.passed_table, outputs.fmt)
-        sinks.replace_table(result.quarantined_rows(), outputs.quarantine_table, outputs.fmt)
-    else:
-        from pyspark import StorageLevel
-
-        flagged = result.flagged_rows().persist(StorageLevel.DISK_ONLY)
-        try:
-            hard = F.col("dqsieve_hard")
-            sinks.replace_table(flagged.where(~hard).drop("dqsieve_hard"), outputs.passed_table, outputs.fmt)
-            sinks.replace_table(flagged.where(hard).drop("dqsieve_hard"), outputs.quarantine_table, outputs.fmt)
-        finally:
-            flagged.unpersist()
+    check_outputs(outputs, result.source, source_name)
+    flagged = materialize(result.flagged_rows(), "routed-rows")
+    try:
+        hard = F.col("dqsieve_hard")
+        sinks.replace_table(flagged.where(~hard).drop("dqsieve_hard"), outputs.passed_table, outputs.fmt)
+        sinks.replace_table(flagged.where(hard).drop("dqsieve_hard"), outputs.quarantine_table, outputs.fmt)
+    finally:
+        release(flagged)
     if result.rules:
         log = result.audit_log(str(outputs.quarantine_table), str(outputs.passed_table))
         sinks.append_by_name(log, outputs.log_table, outputs.log_fmt or outputs.fmt, known_rows=True)
@@ -253,8 +255,7 @@ def run(spark: SparkSession, source: DataFrame, rules: DataFrame, check_catalog:
         batch_id: int | None = None, run_timestamp: dt.datetime | None = None,
         source_name: str | None = None, **options) -> DataFrame:
     """Validate, route and log one run; returns the one-row summary."""
-    for target in (outputs.passed_table, outputs.quarantine_table):
-        sinks.guard_not_source(target, source, source_name)
+    check_outputs(outputs, source, source_name)
     result = validate(spark, source, rules, check_catalog, key=key, dedupe=dedupe,
                       batch_id=batch_id, run_timestamp=run_timestamp, **options)
     try:

@@ -63,21 +63,18 @@ def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     out = spark.read.parquet(path)
-    _MATERIALIZED[id(out)] = path
+    out._written_folder = path  # kept on the DataFrame, so no other one can free it
     return out
 
 
-_MATERIALIZED: dict[int, str] = {}
-
-
 def materialized_path(df: DataFrame) -> str | None:
     """Folder written by ``materialize`` for ``df``, if it made one."""
-    return _MATERIALIZED.get(id(df))
+    return vars(df).get("_written_folder")
 
 
 def release(df: DataFrame) -> None:
     """Remove the folder ``materialize`` wrote for ``df`` in this run."""
-    path = _MATERIALIZED.pop(id(df), None)
+    path = vars(df).pop("_written_folder", None)
     if path is None:
         return
     spark = df.sparkSession

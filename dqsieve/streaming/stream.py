@@ -2,13 +2,13 @@
 
 A stream can only apply checks that decide on one row at a time:
 
-* row-local checks, through their ``fail_predicate`` (evaluated together in
-  one projection, as in the batch run);
+* row-local checks, through the condition of their template (evaluated
+  together in one projection, as in the batch run);
 * referential checks, as a stream-static left join against the distinct
   values of the referenced column.
 
-Checks that compare rows with each other (uniqueness, duplicate rows) are left
-out.  Each row is routed by its own failures: unlike the batch run, rows with
+The known checks that compare rows with each other (uniqueness, duplicate rows)
+are left out; any other check that a stream cannot apply is an error.  Each row is routed by its own failures: unlike the batch run, rows with
 the same record id are not pulled along.
 
 Sinks are Spark's file sinks with a checkpoint, so a restarted query neither
@@ -26,8 +26,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dqsieve.functions.binding import parse_params
-from dqsieve.operators.checks import REFERENTIAL_TEMPLATE
-from dqsieve.operators.rules import ResolvedRule
+from dqsieve.operators.checks import REFERENTIAL_TEMPLATE, SET_BASED_FORMS
+from dqsieve.operators.rules import ResolvedRule, RuleError
 from dqsieve.sources.tables import SOURCE_SCHEMA
 
 
@@ -66,15 +66,23 @@ class StreamRules:
 
 
 def stream_rules(rules: list[ResolvedRule]) -> StreamRules:
-    """Keep the rules that decide on one row: predicates and referential checks."""
-    predicate_rules, referential = [], []
+    """Keep the rules that decide on one row: row conditions and referential checks.
+
+    Rules on uniqueness and duplicate rows are left out.  Any other rule raises
+    ``RuleError``, so that no check is lost unnoticed.
+    """
+    predicate_rules, referential, unknown = [], [], []
     for rule in rules:
-        if rule.predicate is not None:
+        if rule.row_condition is not None:
             predicate_rules.append(rule)
         elif rule.template == REFERENTIAL_TEMPLATE and rule.target_column is not None:
             params = dict(parse_params(rule.check_params) or [])
             if "ref_table" in params and "ref_column" in params:
                 referential.append((rule, str(params["ref_table"]), str(params["ref_column"])))
+        elif rule.template not in SET_BASED_FORMS:
+            unknown.append(rule.rule_id)
+    if unknown:
+        raise RuleError(f"a stream cannot apply rules {sorted(unknown)}: their templates look beyond one row")
     return StreamRules(predicate_rules, referential)
 
 
@@ -87,7 +95,7 @@ def flag_rows(rows: DataFrame, rules: StreamRules) -> DataFrame:
     """
     spark = rows.sparkSession
     flagged = rows
-    flags = [F.when(F.expr(r.predicate), F.lit(r.rule_id)) for r in rules.predicate_rules]
+    flags = [F.when(F.expr(r.row_condition), F.lit(r.rule_id)) for r in rules.predicate_rules]
     for rule, ref_table, ref_column in rules.referential_rules:
         marker = f"dqsieve_ref_{rule.rule_id}"
         target = f"dqsieve_val_{rule.rule_id}"

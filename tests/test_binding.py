@@ -2,6 +2,7 @@
 
 import pytest
 
+from dqsieve.functions import binding
 from dqsieve.functions.binding import (
     BindError,
     bind,
@@ -61,7 +62,7 @@ def test_params_that_are_not_an_object_are_rejected(params):
     assert res.problem == "bad_params"
 
 
-@pytest.mark.parametrize("params", [None, "", "   ", "{}"])
+@pytest.mark.parametrize("params", [None, "", "{}"])
 def test_empty_params_bind_nothing(params):
     assert bind("SELECT record_id FROM {table_name} WHERE {column_name} IS NULL", "t", "c", params) \
         == "SELECT record_id FROM t WHERE c IS NULL"
@@ -104,3 +105,8 @@ def test_rule_queries_over_a_built_rule_table(spark):
         raise AssertionError("expected a binding error")
     except RuleError as err:
         assert "max" in str(err)
+
+
+def test_blanks_are_not_a_json_object():
+    with pytest.raises(binding.BindError, match="bad_params"):
+        binding.parse_params("   ")

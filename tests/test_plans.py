@@ -14,7 +14,7 @@ def test_row_predicates_share_one_scan_and_prune_columns(spark, sf_mid):
     t = jobs.Tables(spark, sf_mid)
     rules = [r for r in t.resolved() if r.predicate is not None]
     assert len(rules) > 10
-    plan = _plan(checks.predicate_failures(t.source, rules))
+    plan = _plan(checks.predicate_failures(t.source, {r.rule_id: r.row_condition for r in rules}))
     assert plan.count("FileScan parquet") == 1
     assert "tags" not in plan.split("ReadSchema:")[1].split("\n")[0]
 

@@ -7,6 +7,7 @@ import os
 
 import pytest
 from helpers import checks_df, golden, rules_df
+from pyspark.sql import functions as F
 
 from dqsieve.operators.rules import RuleError
 from dqsieve.plans import pipeline
@@ -261,3 +262,69 @@ def test_predicate_consistency_reports_disagreements(spark):
     got = sorted((r.rule_id, r.record_id or "", r.in_template)
                  for r in checks.predicate_consistency(source, resolved).collect())
     assert got == [(1, "", True), (1, "b", True)]
+
+
+def _kept(spark, outputs):
+    return [sorted(map(str, spark.read.parquet(p).collect())) for p in (outputs.passed_table, outputs.quarantine_table)]
+
+
+def test_a_log_that_lacks_a_column_leaves_the_outputs(spark, scratch):
+    source, rules, checks = golden(spark)
+    out = _outputs(f"{scratch}/narrow-log")
+    pipeline.run(spark, source, rules, checks, out, batch_id=1, run_timestamp=TS)
+    before = _kept(spark, out)
+    log = f"{scratch}/other-log"
+    spark.read.parquet(out.log_table).drop("status").write.parquet(log)
+    with pytest.raises(sinks.SinkError, match="status"):
+        pipeline.run(spark, source.limit(1), rules, checks, pipeline.Outputs(out.passed_table, out.quarantine_table, log))
+    assert _kept(spark, out) == before
+
+
+def test_outputs_must_differ_from_each_other_and_the_source(spark, scratch):
+    source, rules, checks = golden(spark)
+    with pytest.raises(sinks.SinkError, match="two outputs"):
+        pipeline.run(spark, source, rules, checks, pipeline.Outputs(f"{scratch}/a", f"{scratch}/a/", f"{scratch}/log"))
+    for name in ("APP.src", '"app"."SRC"', "src"):
+        with pytest.raises(sinks.SinkError, match="source"):
+            pipeline.run(spark, source, rules, checks, pipeline.Outputs(name, "app.q", "app.log"), source_name="APP.SRC")
+
+
+def test_the_template_decides_not_the_stored_condition(spark):
+    """The catalog's condition is stricter here than its template; the run follows the template."""
+    source = _source(spark, [("low", 2), ("mid", 4), ("high", 9)])
+    catalog = spark.createDataFrame([(1, "c", "SELECT record_id FROM {table_name} WHERE {column_name} < 5;", "{column_name} < 3")],
+                                    "check_id int, check_name string, query_template string, fail_predicate string")
+    rules = rules_df(spark, [(1, 1, "t", "v", 1, None, None, True)])
+    for checks in (catalog, catalog.drop("fail_predicate").withColumn("fail_predicate", F.lit(None).cast("string"))):
+        result = pipeline.validate(spark, source, rules, checks)
+        assert {r.record_id for r in result.hard_ids().collect()} == {"low", "mid"}
+        assert result.rules[0].row_condition == "v < 5"
+
+
+def test_streams_refuse_rules_that_they_cannot_apply(spark):
+    from dqsieve.operators.rules import RuleError, resolve_rules
+    from dqsieve.streaming.stream import stream_rules
+
+    catalog = spark.createDataFrame([(1, "c", "SELECT max(record_id) AS record_id FROM {table_name} GROUP BY v", None)],
+                                    "check_id int, check_name string, query_template string, fail_predicate string")
+    resolved, _ = resolve_rules(rules_df(spark, [(7, 1, "t", "v", 1, None, None, True)]), catalog, "t")
+    with pytest.raises(RuleError, match="7"):
+        stream_rules(resolved)
+
+
+def test_audit_time_is_stored_as_given(spark):
+    source, rules, checks = golden(spark)
+    log = pipeline.validate(spark, source, rules, checks, run_timestamp=TS).audit_log("q", "p")
+    assert {str(r[0]) for r in log.selectExpr("cast(run_timestamp as string)").collect()} == {str(TS)}
+
+
+def test_dedupe_keeps_the_latest_row_and_a_bad_rule_costs_no_copy(spark, monkeypatch):
+    source = spark.createDataFrame([("a", None, "2026-01-01"), ("a", 1, "2026-01-02"), ("b", None, "2026-01-01")],
+                                   "record_id string, v int, loaded_at string").withColumn("loaded_at", F.col("loaded_at").cast("timestamp"))
+    rules = rules_df(spark, [(1, 1, "t", "v", 1, None, None, True)])
+    result = pipeline.validate(spark, source, rules, checks_df(spark), dedupe=True)
+    assert (result.total_rows, [r.record_id for r in result.hard_ids().collect()]) == (2, ["b"])
+    assert result.passed_rows().count() == 1
+    monkeypatch.setattr(pipeline, "materialize", lambda *a: pytest.fail("a copy was written"))
+    with pytest.raises(Exception, match="cannot be bound"):
+        pipeline.validate(spark, source, rules_df(spark, [(1, 1, "t", "v", 1, None, "[]", True)]), checks_df(spark), dedupe=True)
