@@ -18,8 +18,10 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 # A control character that stands between words while many are encoded in one call.
 MARK = "\x01"
 CHUNK = 64
+# Words encoded in one go, which bounds the memory that this takes.
+AT_ONCE = 16_384
 # Words that a process remembers; beyond that it forgets them all and goes on.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -83,7 +85,8 @@ class WordIds:
         new[inside] = self.hashes[at[inside]] != hashes[order][inside]
         if new.any():
             chosen = order[new]
-            ids, sizes = self.encode(words, one[chosen])
+            parts = [self.encode(words, one[chosen[i:i + AT_ONCE]]) for i in range(0, len(chosen), AT_ONCE)]
+            ids, sizes = (np.concatenate(x) for x in zip(*parts, strict=True))
             self.begins = np.insert(self.begins, at[new], len(self.ids) + np.cumsum(sizes) - sizes)
             self.sizes = np.insert(self.sizes, at[new], sizes)
             self.hashes = np.insert(self.hashes, at[new], hashes[chosen])
