@@ -320,7 +320,7 @@ def test_audit_time_is_stored_as_given(spark):
 
 def test_dedupe_keeps_the_latest_row_and_a_bad_rule_costs_no_copy(spark, monkeypatch):
     source = spark.createDataFrame([("a", None, "2026-01-01"), ("a", 1, "2026-01-02"), ("b", None, "2026-01-01")],
-                                   "record_id string, v int, loaded_at string").withColumn("loaded_at", F.col("loaded_at").cast("timestamp"))
+                                   "record_id string, v int, loaded_at string").selectExpr("record_id", "v", "cast(loaded_at as timestamp) loaded_at", "1.0D amount", "'NEW' status")
     rules = rules_df(spark, [(1, 1, "t", "v", 1, None, None, True)])
     result = pipeline.validate(spark, source, rules, checks_df(spark), dedupe=True)
     assert (result.total_rows, [r.record_id for r in result.hard_ids().collect()]) == (2, ["b"])
