@@ -205,7 +205,11 @@ def fit_sample(labelled: DataFrame) -> LanguageModels:
 
 
 def identifier(spark: SparkSession, models: LanguageModels):
-    """A column function from texts to ``language``, ``score`` and ``accepted``."""
+    """A column function from texts to ``language``, ``score`` and ``accepted``.
+
+    It is marked as not deterministic, though it is: otherwise Spark runs it
+    once for a filter on ``accepted`` and again for the columns kept.
+    """
     names = pa.array([*models.languages, UNKNOWN])
     shared = spark.sparkContext.broadcast(models)
 
@@ -221,7 +225,7 @@ def identifier(spark: SparkSession, models: LanguageModels):
         chosen = pc.take(names, pa.array(np.where(best < 0, len(names) - 1, best)))
         return pa.StructArray.from_arrays([chosen, pa.array(score), pa.array(accepted)], ["language", "score", "accepted"])
 
-    return language
+    return language.asNondeterministic()
 
 
 def identify(documents: DataFrame, models: LanguageModels, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
