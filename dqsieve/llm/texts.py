@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -95,8 +96,18 @@ class Words:
         return np.diff(self.first)
 
     def hashes(self, fold_case: bool = False) -> np.ndarray:
-        """A 64-bit hash of each word; ``fold_case`` hashes A-Z as a-z."""
-        return hash_spans(self.data, self.starts, self.ends, fold_case)
+        """A 64-bit hash of each word; ``fold_case`` hashes A-Z as a-z.
+
+        Words are hashed a few megabytes at a time: a span's hash does not
+        depend on its place, and the running sums take many bytes for each byte.
+        """
+        cuts = np.searchsorted(self.starts, np.arange(0, len(self.data) + SLICE_BYTES, SLICE_BYTES)).tolist()
+        parts = [np.zeros(0, _U)]
+        for a, b in pairwise(cuts):
+            if a < b:
+                begin, end = self.starts[a], self.ends[b - 1]
+                parts.append(hash_spans(self.data[begin:end], self.starts[a:b] - begin, self.ends[a:b] - begin, fold_case))
+        return np.concatenate(parts)
 
     def owner(self) -> np.ndarray:
         """The text that each word belongs to."""

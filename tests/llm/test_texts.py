@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from dqsieve.llm import texts
 from dqsieve.llm.texts import find_words, slices, windows
 
 # Made-up texts with odd white space, empty and null texts, and words that touch across texts.
@@ -51,3 +52,12 @@ def test_slices_hold_every_row_once():
     for limit in (1, 5, 1000):
         parts = list(slices([batch, batch.slice(0, 0)], limit=limit, rows=4))
         assert [x for p in parts for x in p.column("n").to_pylist()] == list(range(len(TEXTS)))
+
+
+def test_hashes_do_not_depend_on_the_slice_they_are_taken_in(monkeypatch):
+    # Made-up words, one of them longer than a slice.
+    words = texts.find_words(pa.array(["ab Cd é  " * 9, None, "", "x" * 50 + " ab", " "]))
+    whole = texts.hash_spans(words.data, words.starts, words.ends, True)
+    for size in (1, 7, 64):
+        monkeypatch.setattr(texts, "SLICE_BYTES", size)
+        assert words.hashes(fold_case=True).tolist() == whole.tolist()
