@@ -30,7 +30,7 @@ SOURCE = "dq_source"
 
 # Check ids of the starter catalog.
 NOT_NULL, RANGE, PATTERN, ALLOWED_VALUES, UNIQUE, REFERENTIAL = 1, 2, 3, 4, 5, 6
-LENGTH, CASTABLE, CONDITION, LATE_ARRIVAL, DUPLICATE_ROW = 7, 8, 9, 10, 11
+LENGTH, CASTABLE, CONDITION, LATE_ARRIVAL, DUPLICATE_ROW, BLANK_TEXT = 7, 8, 9, 10, 11, 12
 
 
 class Tables:
@@ -177,6 +177,43 @@ def rule_failures(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).failures().select("rule_id", "criticality", "record_id")
 
 
+# ---- the next release of rules and checks ------------------------------------
+
+def _next_release(spark: SparkSession, folder: str) -> Tables:
+    """The folder's tables with ``dq_rule_changes`` and ``dq_check_changes`` applied."""
+    t = Tables(spark, folder)
+    t.rules = rule_ops.with_changes(
+        rule_ops.normalize_rules(t.rules),
+        rule_ops.normalize_rules(tables.read_named(spark, folder, "dq_rule_changes")), "rule_id")
+    t.checks = rule_ops.with_changes(
+        rule_ops.normalize_checks(t.checks),
+        rule_ops.normalize_checks(tables.read_named(spark, folder, "dq_check_changes")), "check_id")
+    return t
+
+
+def failures_blank_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose target text is empty or only spaces, by the next release's blank-text rules."""
+    failures = _next_release(spark, folder).failures(only_check=BLANK_TEXT)
+    return failures.select(F.col("rule_id").cast("bigint"), "record_id")
+
+
+def rule_failures_by_check_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Failing records per check name under the next release."""
+    t = _next_release(spark, folder)
+    resolved = t.resolved()
+    executed = spark.createDataFrame([(r.rule_id, r.check_id) for r in resolved], "rule_id int, check_id int")
+    named = t.checks.select("check_id", "check_name").distinct().join(executed, "check_id")
+    return reports.failures_by_check_name(checks.failures(t.source, resolved, SOURCE), named)
+
+
+def preview_rule_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that the next release would route differently, and the hard rules behind it; writes nothing."""
+    now, after = Tables(spark, folder), _next_release(spark, folder)
+    if now.source.isEmpty():
+        raise rule_ops.RuleError("the source has no rows")
+    return reports.changed_routes(now.failures(), after.failures())
+
+
 # ---- scores and audit --------------------------------------------------------
 
 def population(spark: SparkSession, folder: str) -> DataFrame:

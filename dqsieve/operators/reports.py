@@ -156,6 +156,42 @@ def duplicate_ids(source: DataFrame, key: str = "record_id", loaded: str = "load
         F.col(key).alias("record_id"), "rows", "versions", "first_loaded", "last_loaded")
 
 
+def failures_by_check_name(failures: DataFrame, named_rules: DataFrame) -> DataFrame:
+    """Per check name: its check ids, executed rules, failing ids and hard-failing ids, 0 when nothing fails.
+
+    ``named_rules`` has one row for each executed rule and name of its check
+    (``check_name``, ``check_id``, ``rule_id``).  A name may belong to several
+    check ids, and a check id with several names counts under each.
+    """
+    named = named_rules.groupBy("check_name").agg(
+        F.count_distinct("check_id").alias("check_ids"), F.count_distinct("rule_id").alias("rules"))
+    per_id = (failures.join(named_rules.select("check_name", "rule_id").distinct(), "rule_id")
+              .groupBy("check_name", "record_id").agg(F.bool_or(F.col("criticality") == 1).alias("hard")))
+    failed = per_id.groupBy("check_name").agg(
+        F.count(F.lit(1)).alias("failed_ids"), F.count_if("hard").alias("hard_failed_ids"))
+    return named.join(failed, "check_name", "left").na.fill(0, ["failed_ids", "hard_failed_ids"])
+
+
+def changed_routes(failures_now: DataFrame, failures_next: DataFrame) -> DataFrame:
+    """Records that only one of two rule sets quarantines, with the hard rules that do so.
+
+    The hard failures of both runs are grouped together once per record; a
+    record quarantined by both or by neither keeps its route and is left out.
+    """
+    def hard(failures: DataFrame, is_next: bool) -> DataFrame:
+        return failures.where(F.col("criticality") == 1).select("record_id", "rule_id", F.lit(is_next).alias("is_next"))
+
+    per_id = hard(failures_now, False).unionByName(hard(failures_next, True)).groupBy("record_id").agg(
+        F.bool_and("is_next").alias("only_next"), F.bool_or("is_next").alias("in_next"),
+        F.array_sort(F.collect_set(F.col("rule_id").cast("bigint"))).alias("rule_ids"))
+
+    def route(quarantined) -> F.Column:
+        return F.when(quarantined, F.lit("quarantined")).otherwise(F.lit("passed"))
+
+    return per_id.where(F.col("only_next") | ~F.col("in_next")).select(
+        "record_id", route(~F.col("in_next")).alias("route_now"), route(F.col("only_next")).alias("route_next"), "rule_ids")
+
+
 def _column_stats(source: DataFrame, name: str) -> DataFrame:
     col = F.col(name)
     is_text = isinstance(source.schema[name].dataType, T.StringType)

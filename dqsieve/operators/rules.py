@@ -80,6 +80,11 @@ def normalize_checks(checks: DataFrame) -> DataFrame:
     return out.select(*[F.col(n).cast(t).alias(n) for n, t in CHECK_COLUMNS])
 
 
+def with_changes(current: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """A control table after a release: each changed row replaces all rows with its key, or is added."""
+    return current.join(changes.select(key), key, "left_anti").unionByName(changes)
+
+
 def is_active() -> F.Column:
     """Only a TRUE flag is active; FALSE and NULL are not."""
     return F.col("active").eqNullSafe(F.lit(True))
