@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from dqsieve.operators import audit, checks, logs, reports, routing
 from dqsieve.operators import rules as rule_ops
 from dqsieve.plans import pipeline
-from dqsieve.session import scratch_path
+from dqsieve.session import materialize, release, scratch_path
 from dqsieve.sources import tables
 
 BATCH_ID = 20260701
@@ -313,6 +313,38 @@ def dedupe_validate_and_route(spark: SparkSession, folder: str) -> DataFrame:
                         dedupe=True, batch_id=BATCH_ID, run_timestamp=RUN_TIMESTAMP)
 
 
+def reroute_corrected_records(spark: SparkSession, folder: str,
+                              outputs: pipeline.Outputs | None = None) -> DataFrame:
+    """Route each record's first load, then its latest, which takes the first one's place in both outputs.
+
+    Returns the records loaded at more than one time with the route of each
+    load, also where it stays the same.  A NULL id is one record.
+    """
+    t = Tables(spark, folder)
+    outputs = outputs or _fresh_outputs(spark, "reroute-run")
+    loads = t.source.groupBy(F.col("record_id").alias(routing.KEY_ALIAS)).agg(
+        F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("latest_load"))
+    # Written once: every check of both routings reads these rows.
+    dated = materialize(t.source.join(loads, F.col("record_id").eqNullSafe(F.col(routing.KEY_ALIAS))), "dated-rows")
+    hard = []
+    try:
+        for batch, load in enumerate(("first_load", "latest_load")):
+            rows = dated.where(F.col("loaded_at") == F.col(load)).select(*t.source.columns)
+            result = pipeline.validate(spark, rows, t.rules, t.checks,
+                                       batch_id=BATCH_ID + batch, run_timestamp=RUN_TIMESTAMP)
+            pipeline.write_outputs(result, outputs)
+            hard.append(result.hard_ids())
+    finally:
+        release(dated)
+    # The hard ids are read from the failures tables of both runs, which stay until the caller is done.
+    routes = loads.where(F.col("first_load") != F.col("latest_load")).select(F.col(routing.KEY_ALIAS).alias("record_id"))
+    for name, ids in zip(("first_route", "latest_route"), hard, strict=True):
+        ids = ids.select(F.col("record_id").alias("hard_id"), F.lit("quarantined").alias("found"))
+        routes = routes.join(ids, F.col("record_id").eqNullSafe(F.col("hard_id")), "left").withColumn(
+            name, F.coalesce("found", F.lit("passed"))).drop("hard_id", "found")
+    return routes
+
+
 def validate_target_table(spark: SparkSession, folder: str, label: str = SOURCE) -> DataFrame:
     """Run only the rules labelled ``label`` and route the source by them."""
     t = Tables(spark, folder)
