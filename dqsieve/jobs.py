@@ -548,9 +548,9 @@ def stream_first_arrival(spark: SparkSession, folder: str) -> DataFrame:
     columns = ["record_id", "account_id", "amount", "status", "loaded_at"]
     rows = stream.read_stream(spark, folder).select(*columns)
     base = scratch_path(spark, "stream-first")
-    query = stream.write_files(stream.first_arrivals(rows), f"{base}/first", f"{base}/checkpoint")
+    query = stream.write_first_arrivals(rows, f"{base}/first", f"{base}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{base}/first")
+    return spark.read.parquet(f"{base}/first").select(*columns)
 
 
 def target_column_skew(spark: SparkSession, folder: str) -> DataFrame:

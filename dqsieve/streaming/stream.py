@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dqsieve.functions.binding import parse_params
 from dqsieve.operators.checks import REFERENTIAL_TEMPLATE, SET_BASED_FORMS
 from dqsieve.operators.rules import ResolvedRule, RuleError
+from dqsieve.sources.sinks import table_columns
 from dqsieve.sources.tables import SOURCE_SCHEMA
 
 
@@ -86,22 +87,28 @@ def stream_rules(rules: list[ResolvedRule]) -> StreamRules:
     return StreamRules(predicate_rules, referential)
 
 
-def flag_rows(rows: DataFrame, rules: StreamRules) -> DataFrame:
+def flag_rows(rows: DataFrame, rules: StreamRules, salts: int = 1) -> DataFrame:
     """Add ``failed_rules`` (ids of applied rules the row fails) and ``hard``.
 
     Works on batch and streaming DataFrames alike.  Each referential rule is a
     left join with the referenced column's distinct values, which are static
-    and bounded by the reference table.
+    and bounded by the reference table.  With ``salts`` above 1 the rows of one
+    value are dealt to that many join keys, and each value is repeated for all of
+    them: adaptive execution, which splits hot values elsewhere, is off in
+    stateful streams.
     """
     spark = rows.sparkSession
-    flagged = rows
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(salts)) if salts > 1 else F.lit(0)
+    flagged = rows.withColumn("dqsieve_val_salt", salt)
     flags = [F.when(F.expr(r.row_condition), F.lit(r.rule_id)) for r in rules.predicate_rules]
     for rule, ref_table, ref_column in rules.referential_rules:
         marker = f"dqsieve_ref_{rule.rule_id}"
         target = f"dqsieve_val_{rule.rule_id}"
         values = spark.table(ref_table).select(F.col(ref_column).alias(marker)).distinct()
+        values = values.withColumn(f"{marker}_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         flagged = flagged.withColumn(target, F.expr(rule.target_column))
-        flagged = flagged.join(values, flagged[target] == values[marker], "left")
+        flagged = flagged.join(
+            values, (flagged[target] == values[marker]) & (F.col("dqsieve_val_salt") == F.col(f"{marker}_salt")), "left")
         flags.append(F.when(F.col(target).isNotNull() & F.col(marker).isNull(), F.lit(rule.rule_id)))
     hard_ids = [rid for rid, crit in rules.criticality.items() if crit == 1]
     failed = F.array_compact(F.array(*flags)) if flags else F.array().cast("array<int>")
@@ -135,7 +142,7 @@ def write_files(df: DataFrame, path: str, checkpoint: str, partition_by: list[st
 
 
 def hourly_rule_counts(rows: DataFrame, rules: StreamRules, time_column: str = "loaded_at",
-                       watermark_delay: str | None = None) -> DataFrame:
+                       watermark_delay: str | None = None, salts: int = 32) -> DataFrame:
     """Per one-hour window: rows, and for each applied rule the rows failing it.
 
     The result is wide (one ``failed_<rule_id>`` column per rule); a window's
@@ -144,9 +151,10 @@ def hourly_rule_counts(rows: DataFrame, rules: StreamRules, time_column: str = "
     that late, and an append-mode sink receives each hour once it is final,
     after which its state is dropped.  Watermarks need a zoned timestamp, so a
     zone-less time column is read as session-zone time (UTC under ``tune``,
-    which keeps the same wall-clock hours).
+    which keeps the same wall-clock hours).  ``salts`` spreads the rows of a hot
+    referenced value, as in ``flag_rows``.
     """
-    flagged = flag_rows(rows, rules)
+    flagged = flag_rows(rows, rules, salts)
     event = time_column
     if watermark_delay:
         event = "dqsieve_event_time"
@@ -186,37 +194,27 @@ def write_complete(df: DataFrame, path: str, checkpoint: str, transform=None,
     return writer.start()
 
 
-def first_arrivals(rows: DataFrame, key: str = "record_id", order: str = "loaded_at") -> DataFrame:
-    """Pass on only the first arriving row of each key (NULL keys form one group).
+def write_first_arrivals(rows: DataFrame, path: str, checkpoint: str, key: str = "record_id",
+                         order: str = "loaded_at", available_now: bool = True) -> StreamingQuery:
+    """Keep only the first arriving row of each key at ``path`` (NULL keys form one group).
 
-    State per key is one flag kept without time limit.  Within a micro-batch
-    the row with the smallest ``order`` value is the first arrival; later rows
-    of a key already seen are dropped.  Select the columns you need before
-    calling: every column is converted to Arrow for the per-key step.
+    Within a micro-batch the row with the smallest ``order`` value is the first
+    arrival; keys that earlier micro-batches wrote are dropped.  Each
+    micro-batch has its own folder, named by the added column
+    ``arrival_batch``, which a batch repeated after a restart replaces.  The
+    written keys are the only memory, so ids are remembered without time limit.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    schema = rows.schema
-
-    def keep_first(_key, batches, state):
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best = None
-        best_value = None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            i = int(pdf[order].values.argmin())
-            value = pdf[order].iloc[i]
-            if best is None or value < best_value:
-                best, best_value = pdf.iloc[i:i + 1], value
-        if best is None:
-            return
-        state.update((True,))
-        yield best
-
-    return rows.groupBy(key).applyInPandasWithState(
-        keep_first, outputStructType=schema, stateStructType="seen boolean",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        by_arrival = Window.partitionBy(key).orderBy(order)
+        first = (batch.withColumn("dqsieve_rank", F.row_number().over(by_arrival))
+                 .where(F.col("dqsieve_rank") == 1).drop("dqsieve_rank"))
+        if table_columns(batch.sparkSession, path) is not None:
+            seen = (batch.sparkSession.read.parquet(path).where(F.col("arrival_batch") < batch_id)
+                    .select(F.col(key).alias("dqsieve_seen")))
+            first = first.join(seen, F.col(key).eqNullSafe(F.col("dqsieve_seen")), "left_anti")
+        first.write.mode("overwrite").parquet(f"{path}/arrival_batch={batch_id}")
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

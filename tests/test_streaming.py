@@ -91,10 +91,13 @@ def test_first_arrival_keeps_earliest_row_per_id(spark, tmp_path):
     schema = spark.createDataFrame([], SCHEMA).schema
     rows = stream.read_stream(spark, f"{tmp_path}/feed", "*.parquet", schema=schema,
                               max_files_per_trigger=1, recursive=True)
-    q = stream.write_files(stream.first_arrivals(rows), f"{tmp_path}/out", f"{tmp_path}/ckpt")
+    q = stream.write_first_arrivals(rows, f"{tmp_path}/out", f"{tmp_path}/ckpt")
     q.awaitTermination()
     got = sorted((r.record_id or "", r.v) for r in spark.read.parquet(f"{tmp_path}/out").collect())
     assert got == [("", 7), ("a", 2), ("b", 3)]
+    # A stream that starts over repeats its micro-batches; each replaces what it wrote.
+    stream.write_first_arrivals(rows, f"{tmp_path}/out", f"{tmp_path}/ckpt-again").awaitTermination()
+    assert got == sorted((r.record_id or "", r.v) for r in spark.read.parquet(f"{tmp_path}/out").collect())
 
 
 def test_hourly_counts_include_zero_rows(spark):
@@ -108,6 +111,8 @@ def test_hourly_counts_include_zero_rows(spark):
     assert got[(2, 1, 1)] == (1, 0)
     assert got[(3, 2, 1)] == (1, 1)
     assert len(got) == 3 * 6
+    one_key = stream.long_rule_counts(stream.hourly_rule_counts(batch, applied, salts=1), applied.rule_ids)
+    assert sorted(one_key.collect()) == sorted(longf.collect())
 
 
 def test_watermarked_hours_are_appended_once_final(spark, tmp_path):
