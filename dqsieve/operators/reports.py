@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from dqsieve.operators import routing
 from dqsieve.operators.routing import KEY_ALIAS
+from dqsieve.session import materialize
 
 
 def summary(source: DataFrame, failures: DataFrame, batch_id: int, key: str = "record_id") -> DataFrame:
@@ -143,19 +144,35 @@ def rule_overlap(failures: DataFrame) -> DataFrame:
 def duplicate_ids(source: DataFrame, key: str = "record_id", loaded: str = "loaded_at") -> DataFrame:
     """Ids stored more than once: rows, distinct versions, first and last load.
 
-    Exact copies are first collapsed by grouping on every column (NULL equal
-    to NULL, lists element by element), then counted per id.
+    Repeated ids are found from the key alone and stored, so that their measured
+    size decides how they join.  Only their rows are then compared: exact copies
+    collapse by grouping on every column (NULL equal to NULL, lists element by
+    element) and are counted per id.
     """
-    versions = source.groupBy(*source.columns).agg(F.count(F.lit(1)).alias("copies"))
+    repeated = materialize(source.groupBy(F.col(key).alias(KEY_ALIAS)).agg(F.count(F.lit(1)).alias("n"))
+                           .where(F.col("n") > 1).select(KEY_ALIAS), "repeated-ids")
+    rows = source.join(repeated, F.col(key).eqNullSafe(F.col(KEY_ALIAS)), "left_semi")
+    versions = rows.groupBy(*source.columns).agg(F.count(F.lit(1)).alias("copies"))
     per_id = versions.groupBy(key).agg(
         F.sum("copies").cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("versions"),
         F.min(loaded).alias("first_loaded"),
         F.max(loaded).alias("last_loaded"))
-    return per_id.where(F.col("rows") >= 2).select(
+    return per_id.select(
         F.col(key).alias("record_id"), "rows", "versions", "first_loaded", "last_loaded")
 
 
+def record_routes(source: DataFrame, failures: DataFrame, key: str = "record_id") -> DataFrame:
+    """Every record id with the rules it fails, ascending (empty if none), and its route."""
+    failed = failures.groupBy(F.col("record_id").alias(KEY_ALIAS)).agg(
+        F.array_sort(F.collect_set("rule_id")).alias("failed_rules"),
+        F.bool_or(F.col("criticality") == 1).alias("hard"))
+    ids = source.select(F.col(key).alias("record_id")).distinct()
+    return ids.join(failed, F.col("record_id").eqNullSafe(F.col(KEY_ALIAS)), "left").select(
+        "record_id", F.coalesce("failed_rules", F.array().cast("array<int>")).alias("failed_rules"),
+        F.when(F.col("hard"), "quarantined").otherwise("passed").alias("route"))
+
+
 def failures_by_check_name(failures: DataFrame, named_rules: DataFrame) -> DataFrame:
     """Per check name: its check ids, executed rules, failing ids and hard-failing ids, 0 when nothing fails.
 

@@ -20,8 +20,9 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from dqsieve.plans import pipeline
-from dqsieve.session import materialize, release, size_shuffle_partitions, tune
-from dqsieve.sources import sinks, tables
+from dqsieve.session import release, tune
+from dqsieve.sources import tables
+from dqsieve.sources.warehouse import Warehouse
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -65,32 +66,15 @@ def _jdbc_properties(args) -> dict[str, str]:
 
 def _warehouse_run(spark: SparkSession, args) -> DataFrame:
     """Rules, checks, source, referenced tables and outputs all in the warehouse."""
-    props = _jdbc_properties(args)
-
-    def name(table: str) -> str:
-        return f"{args.schema}.{table}"
-
-    def read(table: str) -> DataFrame:
-        return spark.read.jdbc(args.jdbc_url, name(table), properties=props)
-
-    rules = read(args.rules)
-    for ref in sorted({*referenced_tables(rules), *args.reference_table}):
-        read(ref).createOrReplaceTempView(ref)
-    if args.split_column:
-        lo, hi = tables.jdbc_bounds(spark, args.jdbc_url, name(args.source), args.split_column, props)
-        source = tables.read_jdbc(spark, args.jdbc_url, name(args.source), args.split_column,
-                                  lo, hi + 1, args.slices, props)
-    else:
-        source = read(args.source)
-    # One stored copy: checks and outputs must see the same rows, whatever the warehouse does meanwhile.
-    source = materialize(source, "warehouse-source")
-    outputs = pipeline.Outputs(
-        passed_table=sinks.JdbcTable(args.jdbc_url, name(args.passed_table), props),
-        quarantine_table=sinks.JdbcTable(args.jdbc_url, name(args.quarantine_table), props),
-        log_table=sinks.JdbcTable(args.jdbc_url, name(args.log_table), props))
+    warehouse = Warehouse(spark, args.jdbc_url, args.schema, _jdbc_properties(args))
+    rules = warehouse.read(args.rules)
+    warehouse.register({*referenced_tables(rules), *args.reference_table})
+    source = warehouse.stored_copy(args.source, args.split_column, args.slices)
+    outputs = pipeline.Outputs(warehouse.output(args.passed_table), warehouse.output(args.quarantine_table),
+                               warehouse.output(args.log_table))
     try:
-        return pipeline.run(spark, source, rules, read(args.checks), outputs, key=args.key,
-                            dedupe=args.dedupe, source_name=name(args.source))
+        return pipeline.run(spark, source, rules, warehouse.read(args.checks), outputs, key=args.key,
+                            dedupe=args.dedupe, source_name=warehouse.name(args.source))
     finally:
         release(source)
 
@@ -142,7 +126,6 @@ def run_cli(argv: list[str], spark: SparkSession | None = None) -> DataFrame:
     else:
         spark.catalog.setCurrentDatabase(args.schema)
     source = read(args.source)
-    size_shuffle_partitions(spark, source)
     outputs = pipeline.Outputs(
         passed_table=_output(args.schema, args.passed_table),
         quarantine_table=_output(args.schema, args.quarantine_table),

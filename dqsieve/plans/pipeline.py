@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from dqsieve.operators import audit, checks, routing
 from dqsieve.operators.rules import ResolvedRule, RuleError, resolve_rules
-from dqsieve.session import materialize, release
+from dqsieve.session import materialize, release, sized_shuffles
 from dqsieve.sources import sinks
 
 
@@ -189,8 +189,11 @@ def validate(spark: SparkSession, source: DataFrame, rules: DataFrame, check_cat
             written.append(source)
         source.createOrReplaceTempView(view)
         started = time.perf_counter()
-        failures = materialize(checks.failures(source, resolved, view, key, use_predicates, use_set_forms),
-                               "failures")
+        # Checks shuffle ids and the columns they compare, not whole rows.
+        targets = {r.target_column for r in resolved} & set(source.columns)
+        with sized_shuffles(source.select(key, *sorted(targets - {key}))):
+            failures = materialize(checks.failures(source, resolved, view, key, use_predicates, use_set_forms),
+                                   "failures")
         written.append(failures)
         seconds = time.perf_counter() - started
         # Population, hard-id count and hard-key bytes in one job; an empty source
@@ -238,7 +241,8 @@ def write_outputs(result: Validation, outputs: Outputs, source_name: str | None
     copy of its part, so an error in the join leaves both as they were.
     """
     check_outputs(outputs, result.source, source_name)
-    flagged = materialize(result.flagged_rows(), "routed-rows")
+    with sized_shuffles(result.source):  # hard ids too large to broadcast shuffle whole rows
+        flagged = materialize(result.flagged_rows(), "routed-rows")
     try:
         hard = F.col("dqsieve_hard")
         sinks.replace_table(flagged.where(~hard).drop("dqsieve_hard"), outputs.passed_table, outputs.fmt)

@@ -9,6 +9,7 @@ executor costs a re-read of that folder rather than a re-run of every check.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,25 +85,22 @@ def release(df: DataFrame) -> None:
     fs.delete(hadoop_path, True)
 
 
-def size_shuffle_partitions(spark: SparkSession, df: DataFrame, target_bytes: int = 128 * 1024 * 1024,
-                            max_partitions: int = 1_000_000) -> int:
-    """Raise ``spark.sql.shuffle.partitions`` so a shuffle of ``df`` fits partitions of ~target_bytes.
+@contextmanager
+def sized_shuffles(df: DataFrame, target_bytes: int = 128 * 1024 * 1024):
+    """Within the block, shuffles of ``df`` get partitions of about ``target_bytes``.
 
-    The size is Catalyst's estimate for the plan (file sizes for file
-    sources; no job runs).  Adaptive execution coalesces partitions that turn
-    out small, but it cannot split large ones, so the count is only raised,
-    never lowered.  Sources without a size estimate leave the setting as it is.
-    Returns the partition count in effect.
+    Pass only the columns that are shuffled.  The size is Catalyst's estimate
+    for the plan (file sizes for file sources; no job runs).  Adaptive execution
+    coalesces partitions that turn out small, but cannot split all large ones, so
+    ``spark.sql.shuffle.partitions`` is only raised; it is restored afterwards.
     """
-    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    conf = df.sparkSession.conf
+    before = conf.get("spark.sql.shuffle.partitions")
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    # Sources that cannot tell their size report a huge one.
+    wanted = -(-size // target_bytes) if size < 2 ** 62 else 0
+    conf.set("spark.sql.shuffle.partitions", str(max(int(before), wanted)))
     try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return current
-    if size <= 0 or size >= 2 ** 62:
-        return current
-    wanted = min(max_partitions, -(-size // target_bytes))
-    if wanted > current:
-        spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
-        return wanted
-    return current
+        yield
+    finally:
+        conf.set("spark.sql.shuffle.partitions", before)

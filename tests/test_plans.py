@@ -75,18 +75,27 @@ def test_hard_ids_broadcast_only_under_the_measured_limit(spark):
 
 
 def test_shuffle_partitions_are_sized_from_the_source(spark, sf_mid):
-    from dqsieve.session import size_shuffle_partitions
+    from dqsieve.session import sized_shuffles
     from dqsieve.sources import tables
 
     source = tables.read_named(spark, sf_mid, "dq_source")
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    try:
-        spark.conf.set("spark.sql.shuffle.partitions", "1")
-        n = size_shuffle_partitions(spark, source, target_bytes=64 * 1024)
-        assert n > 1 and spark.conf.get("spark.sql.shuffle.partitions") == str(n)
-        assert size_shuffle_partitions(spark, source, target_bytes=1 << 40) == n
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+    setting = "spark.sql.shuffle.partitions"
+    before = int(spark.conf.get(setting))
+    with sized_shuffles(source, target_bytes=1024):
+        whole_rows = int(spark.conf.get(setting))
+    with sized_shuffles(source.select("record_id"), target_bytes=1024):
+        ids = int(spark.conf.get(setting))
+    assert whole_rows > ids > before == int(spark.conf.get(setting))
+    with sized_shuffles(source, target_bytes=1 << 40):
+        assert int(spark.conf.get(setting)) == before
+
+
+def test_only_repeated_ids_have_their_rows_compared(spark, sf_mid):
+    from dqsieve import jobs
+
+    plan = jobs.duplicate_ids(spark, sf_mid)._jdf.queryExecution().executedPlan().toString()
+    # The stored ids are small enough to broadcast: rows of other ids are dropped before any shuffle.
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 def test_bucketed_source_is_not_shuffled_by_routing(spark, tmp_path):
