@@ -14,6 +14,7 @@ labels to prove anything has no rules.
 from __future__ import annotations
 
 import math
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dqsieve.llm.texts import find_words, hash_spans, mix, per_text, slices, windows
+from dqsieve.session import materialize
 
 SYMBOLS = b"#*$%&|<>"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_upper"]
@@ -38,8 +40,8 @@ FALSE_REJECTION = 0.05
 ERROR = 0.05
 # A cutoff must reject bad documents this many times as often as good ones.
 WORTH = 10
-# Bound of the labelled sample that the cutoffs are chosen on.
-SAMPLE = 20_000
+# Cutoffs to choose from in each factor e of a rule's values: they lie 0.2 % apart, so their number does not grow with the labels.
+STEPS = 500
 
 _U = np.uint64
 
@@ -101,37 +103,59 @@ def measures_of(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(c) for c in columns], MEASURES)
 
 
+@cache
+def most_rejected(total: int, rate: float, error: float) -> int:
+    """The largest number of ``total`` that ``proves_below`` accepts, -1 if there is none."""
+    chance = 0.0
+    for k in range(total + 1):
+        chance += math.exp(math.lgamma(total + 1) - math.lgamma(k + 1) - math.lgamma(total - k + 1)
+                           + k * math.log(rate) + (total - k) * math.log1p(-rate))
+        if chance > error:
+            return k - 1
+    return total
+
+
 def proves_below(rejected: int, total: int, rate: float, error: float) -> bool:
-    """Whether ``rejected`` of ``total`` would occur with at most probability ``error`` if the true rate were ``rate``."""
-    logs = [math.lgamma(total + 1) - math.lgamma(k + 1) - math.lgamma(total - k + 1) + k * math.log(rate) + (total - k) * math.log1p(-rate)
-            for k in range(rejected + 1)]
-    return math.fsum(map(math.exp, logs)) <= error
-
-
-def choose_cutoff(good: np.ndarray, bad: np.ndarray, rate: float, error: float) -> float:
-    """The cutoff above which a rule rejects; infinite if no useful one is proven."""
-    good, best, cutoff = np.sort(good), 0.0, math.inf
-    for rejected in range(len(good)):
-        if not proves_below(rejected, len(good), rate, error):
-            break
-        at = good[len(good) - 1 - rejected]  # the strictest cutoff that rejects no more than so many
-        if np.count_nonzero(good > at) < rejected:
-            continue
-        gain = np.mean(bad > at) - WORTH * rejected / len(good) if len(bad) else 0.0
-        if gain > best:
-            best, cutoff = gain, float(at)
-    return cutoff
+    """Whether at most ``rejected`` of ``total`` would occur with at most probability ``error`` if the true rate were ``rate``."""
+    return rejected <= most_rejected(total, rate, error)
+
+
+def choose_cutoff(good: np.ndarray, bad: np.ndarray, rate: float, error: float, n_good=1, n_bad=1) -> float:
+    """The cutoff above which a rule rejects; infinite if no useful one is proven.
+
+    ``good`` and ``bad`` are values of documents; ``n_good`` and ``n_bad`` tell how many documents have each.
+    """
+    values, place = np.unique(np.concatenate([good, bad]), return_inverse=True)
+    if not len(values):
+        return math.inf
+    n_good = np.bincount(place[:len(good)], np.broadcast_to(n_good, len(good)), len(values))
+    n_bad = np.bincount(place[len(good):], np.broadcast_to(n_bad, len(bad)), len(values))
+    lost, found = n_good.sum() - np.cumsum(n_good), n_bad.sum() - np.cumsum(n_bad)
+    gain = found / max(n_bad.sum(), 1) - WORTH * lost / max(n_good.sum(), 1)
+    gain[lost > most_rejected(int(n_good.sum()), rate, error)] = 0.0
+    best = len(values) - 1 - int(np.argmax(gain[::-1]))
+    return float(values[best]) if gain[best] > 0 else math.inf
 
 
 def fit_cutoffs(labelled: DataFrame, stratum: str) -> dict[str, dict[str, float]]:
-    """Cutoffs by stratum and rule, from rows with the columns in ``MEASURES``, ``stratum`` and ``quality`` (1: good)."""
-    rules = [F.coalesce(F.expr(rule), F.lit(0.0)).alias(name) for name, rule in RULES.items()]
-    rows = labelled.where(F.col(stratum).isNotNull() & F.col("quality").isin(0, 1) & (F.col("n_words") > 0)) \
-        .select(F.col(stratum).alias("stratum"), "quality", *rules).toPandas()
-    groups = dict(list(rows.groupby("stratum")))
-    rate, error = FALSE_REJECTION / len(RULES), ERROR / (len(RULES) * max(1, len(groups)))
-    return {name: {rule: choose_cutoff(g.loc[g.quality == 1, rule].to_numpy(), g.loc[g.quality == 0, rule].to_numpy(), rate, error)
-                   for rule in RULES} for name, g in groups.items()}
+    """Cutoffs by stratum and rule, from rows with the columns in ``MEASURES``, ``stratum`` and ``quality`` (1: good).
+
+    Every row counts.  Spark counts them between neighbouring cutoffs; a
+    cutoff is the largest value below the next, so the counts above it are exact.
+    """
+    rules = F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), F.coalesce(F.expr(rule), F.lit(0.0)).alias("value"))
+                                for name, rule in RULES.items()]))
+    counts = labelled.where(F.col(stratum).isNotNull() & F.col("quality").isin(0, 1) & (F.col("n_words") > 0)) \
+        .select(F.col(stratum).alias("stratum"), "quality", rules.alias("of")).select("stratum", "quality", "of.*") \
+        .groupBy("stratum", "rule", F.floor(F.ln("value") * STEPS).alias("step")) \
+        .agg(F.max("value").alias("value"), F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad")) \
+        .drop("step").toArrow().to_pandas()
+    rate, error = FALSE_REJECTION / len(RULES), ERROR / (len(RULES) * max(1, counts.stratum.nunique()))
+    cutoffs: dict[str, dict[str, float]] = {}
+    for (name, rule), g in counts.groupby(["stratum", "rule"]):
+        value = g.value.to_numpy()
+        cutoffs.setdefault(name, {})[rule] = choose_cutoff(value, value, rate, error, g.good.to_numpy(), g.bad.to_numpy())
+    return cutoffs
 
 
 def judge(documents: DataFrame, labels: DataFrame, stratum: str = "lang", accept=None, id_column: str = "doc_id",
@@ -139,26 +163,22 @@ def judge(documents: DataFrame, labels: DataFrame, stratum: str = "lang", accept
     """Columns ``doc_id``, those in ``MEASURES``, ``stratum`` and ``rejected_by``, the names of the rules against each document.
 
     ``labels`` has ``doc_id`` and ``quality`` (1: good, 0: bad).  The cutoffs
-    are chosen on at most about ``SAMPLE`` labelled documents, by a hash of
-    the id; ``accept``, a condition on the measures, leaves out those that
-    other rules reject anyway.  Every document is judged.  One whose stratum
+    are chosen on all labelled documents; ``accept``, a condition on the
+    measures, leaves out those that other rules reject anyway.  The measures
+    are written once, for the cutoffs and the verdicts.  Every document is judged.  One whose stratum
     is null, or has no proven cutoff, is rejected by no rule; nor is a text
     without words.  Rows with equal ids are judged each on its own.
     """
     rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"),
                             F.col(stratum).cast("string").alias("stratum"))
     marks = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    share = min(1.0, SAMPLE / max(1, marks.count()))
-    draw = F.pmod(F.xxhash64(F.lit("quality sample"), "doc_id"), F.lit(1_000_000)) / 1_000_000
-    sample = marks.where(draw < share).select(F.col("doc_id").alias("id"), "quality")
-    counted = rows.join(F.broadcast(sample), F.col("doc_id") == F.col("id")) \
-        .select("stratum", "quality", measures_of("text").alias("m")).select("stratum", "quality", "m.*")
+    measured = materialize(rows.select("doc_id", "stratum", measures_of("text").alias("m")).select("doc_id", "stratum", "m.*"), "text-measures")
+    counted = measured.join(marks.withColumnRenamed("doc_id", "id"), F.col("doc_id") == F.col("id"))
     cutoffs = fit_cutoffs(counted if accept is None else counted.where(accept), "stratum")
     table = [(name, rule, cut) for name, own in cutoffs.items() for rule, cut in own.items() if cut < math.inf]
     session = documents.sparkSession
     wide = session.createDataFrame(table, "of string, rule string, cutoff double").groupBy("of").agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
-    measured = rows.select("doc_id", "stratum", measures_of("text").alias("m")).select("doc_id", "stratum", "m.*")
     against = F.array(*[F.when(F.expr(rule) > F.col("cutoffs")[name], F.lit(name)) for name, rule in RULES.items()])
     return measured.join(F.broadcast(wide), F.col("stratum") == F.col("of"), "left") \
         .select("doc_id", *MEASURES, "stratum", F.array_compact(against).alias("rejected_by"))

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from dqsieve.llm import quality
 
@@ -61,3 +62,14 @@ def test_judge(spark):
     assert not any(found[i] for i in (5000, 5001, 5002, None))
     assert quality.judge(docs.limit(0), labels).count() == 0
     assert {tuple(r.rejected_by) for r in quality.judge(docs, labels.limit(0)).collect()} == {()}
+
+
+def test_small_stratum_among_many_labels(spark):
+    """A stratum with enough labels of its own has rules, however many labels the others have."""
+    rows = spark.range(60_000).selectExpr(  # made-up texts; the bad ones are full of symbols
+        "id doc_id", "if(id % 50 = 0, 'small', 'large') lang", "int(id % 400 > 0 and id % 7 > 0) quality")
+    docs = rows.selectExpr("doc_id", "lang", "if(quality = 1, 'ba lomi turen sa', 'ba ## lomi ## sa') text")
+    found = quality.judge(docs, rows.select("doc_id", "quality")).join(rows, "doc_id").groupBy("lang", "quality").agg(
+        F.avg((F.size("rejected_by") > 0).cast("int")).alias("rejected")).collect()
+    assert {(r.lang, r.quality): r.rejected for r in found} == {
+        ("small", 0): 1, ("small", 1): 0, ("large", 0): 1, ("large", 1): 0}
