@@ -126,13 +126,15 @@ class LanguageModels:
 
 
 def fit(texts: pa.Array, labels: np.ndarray, aside: np.ndarray) -> LanguageModels:
-    """Count n-grams of labelled texts; texts marked ``aside`` set the limit of rejection and the scores' sharpness."""
+    """Count n-grams of labelled texts; texts marked ``aside`` set the limit of rejection and the scores' sharpness.
+
+    A language whose texts are all marked has them counted instead.
+    """
     languages = sorted(set(labels.tolist()))
     if not languages:
         return LanguageModels([], [], [], np.zeros(0), np.zeros(0))
     label = np.searchsorted(languages, labels)
-    if len(set(label[~aside].tolist())) < len(languages):
-        aside = np.zeros(len(labels), bool)
+    aside = aside & np.isin(label, label[~aside])
     words = find_words(texts.filter(pa.array(~aside)))
     one, place = distinct(words, words.hashes())
     chars = Characters(join_words(words, one), ORDER)

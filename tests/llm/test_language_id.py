@@ -18,7 +18,7 @@ def invented(rng, language, n):
 @pytest.fixture(scope="module")
 def rows():
     rng = np.random.default_rng(4)
-    return [(i, invented(rng, lang, int(rng.integers(8, 120))), lang) for i, lang in enumerate(rng.choice(list(SYLLABLES), 900))]
+    return [(i, invented(rng, lang, int(rng.integers(8, 120))), lang) for i, lang in enumerate(rng.choice(list(SYLLABLES), 3000))]
 
 
 def test_probabilities_sum_to_one(rows):
@@ -47,6 +47,14 @@ def test_held_out_accuracy_and_rejection(spark, rows):
     assert not identify(strange, models).first().accepted
 
 
+def test_rare_labels_leave_rejection_on(spark, rows):
+    """Labels with a single text each are learnt, and the other languages' texts still set the limit."""
+    rare = [(10_000 + i, f"ba lo mi {i}", f"rare{i}") for i in range(8)]
+    models = fit_sample(spark.createDataFrame(rows + rare, "doc_id long, text string, lang string"))
+    assert len(models.languages) == len(SYLLABLES) + len(rare)
+    assert models.limit < np.inf
+
+
 def test_odd_rows(spark, rows):
     docs = spark.createDataFrame(rows + [(None, "ba", None), (5000, None, "xa")], "doc_id long, text string, lang string")
     models = fit_sample(docs)
