@@ -8,7 +8,7 @@ so one binary search serves every language.  A text is scored through its
 distinct words.
 
 A text is rejected if even its best language needs more nats per character
-than nearly all labelled texts that were kept aside while counting.
+than that of nearly all labelled texts that were not counted.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ SAMPLE_PER_LANGUAGE = 700
 SAMPLE_CHARS = 50_000
 # Share of labelled texts that rejection may lose.
 FALSE_REJECTION = 0.001
+# The limit of rejection is found among this many steps a nat.
+STEPS = 1000
 # A text's nats are averaged together with this many characters at the language's mean, which steadies short texts.
 PRIOR_CHARS = 30
 
@@ -115,18 +117,20 @@ class LanguageModels:
 
     def classify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each text: the language's index (-1: none), a score from 0 to 1, and whether it is accepted."""
+        best, score, excess = self.compare(texts)
+        return best, score, excess <= self.limit
+
+    def compare(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text: the language's index (-1: none), a score from 0 to 1, and the nats per character above the mean (NaN: no letter)."""
         nats, size, letters = self.entropies(texts)
         best = np.argmin(nats, 1)
         odds = np.exp(-self.sharpness * (nats - nats.min(1, keepdims=True)))
-        excess = self.excess(nats[np.arange(len(best)), best], size, best)
-        return np.where(letters, best, -1), np.where(letters, 1 / odds.sum(1), 0.0), letters & (excess <= self.limit)
-
-    def excess(self, nats: np.ndarray, size: np.ndarray, language: np.ndarray) -> np.ndarray:
-        return (nats - self.mean[language]) * size / (size + PRIOR_CHARS)
+        excess = (nats[np.arange(len(best)), best] - self.mean[best]) * size / (size + PRIOR_CHARS)
+        return np.where(letters, best, -1), np.where(letters, 1 / odds.sum(1), 0.0), np.where(letters, excess, np.nan)
 
 
 def fit(texts: pa.Array, labels: np.ndarray, aside: np.ndarray) -> LanguageModels:
-    """Count n-grams of labelled texts; texts marked ``aside`` set the limit of rejection and the scores' sharpness.
+    """Count n-grams of labelled texts; texts marked ``aside`` set the scores' sharpness.
 
     A language whose texts are all marked has them counted instead.
     """
@@ -179,21 +183,38 @@ def fit(texts: pa.Array, labels: np.ndarray, aside: np.ndarray) -> LanguageModel
                             for k in range(len(languages))])
     held = np.flatnonzero(aside & letters)
     if len(held):
-        excess = np.sort(models.excess(own[held], size[held], label[held]))
-        rank = int(np.ceil((len(held) + 1) * (1 - FALSE_REJECTION)))
-        models.limit = float(excess[rank - 1]) if rank <= len(held) else np.inf
         gap = nats[held] - nats[held].min(1, keepdims=True)
         loss = lambda s: np.mean(s * gap[np.arange(len(held)), label[held]] + np.log(np.exp(-s * gap).sum(1)))
         models.sharpness = min((1.0, 2.0, 5.0, 10.0, 20.0, 50.0), key=loss)
     return models
 
 
+def rejection_limit(held: DataFrame, models: LanguageModels) -> float:
+    """The limit that loses at most ``FALSE_REJECTION`` of texts like those in ``held``; infinite if these are too few to tell."""
+    shared = held.sparkSession.sparkContext.broadcast(models)
+
+    @F.arrow_udf("double")
+    def excess(texts: pa.Array) -> pa.Array:
+        parts = [shared.value.compare(p.column("text"))[2] for p in slices([pa.record_batch([texts], ["text"])])]
+        return pa.array(np.concatenate([np.zeros(0), *parts]), from_pandas=True)
+
+    counts = held.select(excess.asNondeterministic()("text").alias("excess")).groupBy(F.ceil(F.col("excess") * STEPS)) \
+        .agg(F.max("excess").alias("excess"), F.count("excess").alias("n")).collect()
+    shared.destroy()
+    steps = sorted((r.excess, r.n) for r in counts if r.n)
+    upto = np.cumsum([n for _, n in steps])
+    rank = int(np.ceil((upto[-1] + 1) * (1 - FALSE_REJECTION))) if steps else 1
+    return float(steps[np.searchsorted(upto, rank)][0]) if steps and rank <= upto[-1] else np.inf
+
+
 def fit_sample(labelled: DataFrame) -> LanguageModels:
     """Models for every value of ``lang`` in ``labelled`` (``doc_id``, ``text``, ``lang``).
 
     They are fitted on a sample: about ``SAMPLE_PER_LANGUAGE`` whole texts of
     each language, chosen by a hash of the id, among texts of at most
-    ``SAMPLE_CHARS`` characters.  Two fifths are counted; the others calibrate.
+    ``SAMPLE_CHARS`` characters.  Two fifths are counted; the others calibrate
+    the scores.  All labelled texts that are not counted set the limit of
+    rejection; fewer than about ``1 / FALSE_REJECTION`` cannot prove one.
     """
     usable = labelled.where(F.col("lang").isNotNull() & (F.char_length("text") <= SAMPLE_CHARS))
     sizes = {r.lang: r.n for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -201,9 +222,15 @@ def fit_sample(labelled: DataFrame) -> LanguageModels:
         return fit(pa.array([], pa.string()), np.zeros(0, object), np.zeros(0, bool))
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, SAMPLE_PER_LANGUAGE / n))])
     draw = F.pmod(F.xxhash64(F.lit("language sample"), "doc_id"), F.lit(1_000_000)) / 1_000_000
-    sample = usable.where(draw < share[F.col("lang")]).select("text", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(5)).alias("part"))
-    rows = sample.toArrow()
-    return fit(rows["text"].combine_chunks(), np.array(rows["lang"].to_pylist(), object), rows["part"].to_numpy() > 1)
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(5))
+    rows = usable.where(draw < share[F.col("lang")]).select("text", "lang", part.alias("part")).toArrow()
+    lang, aside = np.array(rows["lang"].to_pylist(), object), rows["part"].to_numpy() > 1
+    models = fit(rows["text"].combine_chunks(), lang, aside)
+    counted = (F.char_length("text") <= SAMPLE_CHARS) & (draw < share[F.col("lang")]) & (part <= 1)
+    # Languages that had no text but those aside are left out: theirs were counted.
+    held = labelled.where(F.col("lang").isin(sorted(set(lang[~aside]))) & ~F.coalesce(counted, F.lit(False)))
+    models.limit = rejection_limit(held, models)
+    return models
 
 
 def identifier(spark: SparkSession, models: LanguageModels):

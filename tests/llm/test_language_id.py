@@ -36,17 +36,27 @@ def test_probabilities_sum_to_one(rows):
 
 def test_held_out_accuracy_and_rejection(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    models = fit_sample(docs.where("doc_id < 700"))
-    found = identify(docs.where("doc_id >= 700"), models).toPandas()
+    models = fit_sample(docs.where("doc_id < 2700"))
+    found = identify(docs.where("doc_id >= 2700"), models).toPandas()
     truth = {i: lang for i, _, lang in rows}
     assert np.mean([truth[i] == x for i, x in zip(found.doc_id, found.language, strict=True)]) > 0.98
     assert found.accepted.mean() > 0.98
     assert found.score.between(0, 1).all()
-    models.limit = min(models.limit, 1.0)
     strange = spark.createDataFrame([(1, "zqxj wvkk pfff zzqq " * 9)], "doc_id long, text string")
     assert not identify(strange, models).first().accepted
 
 
+def test_one_language_rejects_others(spark):
+    """The limit comes from all texts that were not counted, so one language suffices and one odd text does not decide."""
+    rng = np.random.default_rng(5)
+    strange = "zqxj wvkk pfff zzqq " * 9  # made-up gibberish, once labelled as the language
+    rows = [(i, invented(rng, "xa", 20), "xa") for i in range(4000)] + [(4000, strange, "xa")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identify(docs, fit_sample(docs)).toPandas().set_index("doc_id").accepted
+    assert not found[4000]
+    assert found.mean() > 0.998
+
+
 def test_rare_labels_leave_rejection_on(spark, rows):
     """Labels with a single text each are learnt, and the other languages' texts still set the limit."""
     rare = [(10_000 + i, f"ba lo mi {i}", f"rare{i}") for i in range(8)]
