@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqsieve.llm import katz, language_id, line_dedup, packing, piece_scan, quality, simhash, toxicity
+from dqsieve.llm import bin_packing, katz, language_id, line_dedup, packing, piece_scan, quality, simhash, toxicity
 
 # A document counts as toxic from this score on.
 TOXIC_FROM = 0.7
@@ -61,6 +61,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
         "doc_tokens", "sequence_id", "offset")
 
 
+def whole_documents_packed(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies in few training sequences of at most 2048 tokens; only longer documents are cut."""
+    return bin_packing.pack_whole(table(spark, folder, "documents"), length=2048).select(
+        "doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        "sequence_id", "offset")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of each document, whether it fails the fixed limits, and whether the proven rules keep it."""
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
