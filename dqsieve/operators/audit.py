@@ -28,7 +28,7 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("threshold", T.DoubleType()),
     T.StructField("status", T.StringType()),
     T.StructField("criticality", T.IntegerType()),
-    T.StructField("run_timestamp", T.TimestampType()),
+    T.StructField("run_timestamp", T.TimestampNTZType()),
     T.StructField("execution_time", T.DoubleType()),
     T.StructField("quarantine_table", T.StringType()),
     T.StructField("passed_table", T.StringType()),
@@ -78,10 +78,6 @@ def rule_verdicts(counts: DataFrame) -> DataFrame:
         verdict(pct, F.col("threshold")).alias("status"))
 
 
-AUDIT_COLUMNS = ["batch_id", "check_id", "target_table", "target_column", "total_rows", "passed_rows", "failed_rows",
-                 "threshold", "status", "criticality", "run_timestamp", "execution_time", "quarantine_table", "passed_table"]
-
-
 def audit_log(counts: DataFrame, batch_id: int, run_timestamp: dt.datetime,
               quarantine_table: str | None, passed_table: str | None,
               execution_time: float | dict[int, float] = 0.0) -> DataFrame:
@@ -105,7 +101,7 @@ def audit_log(counts: DataFrame, batch_id: int, run_timestamp: dt.datetime,
         F.coalesce(F.col("threshold"), F.lit(0.0)).alias("threshold"),
         verdict(pct, F.col("threshold")).alias("status"),
         F.col("criticality").cast("int"),
-        F.lit(run_timestamp.isoformat(sep=" ")).cast("timestamp").alias("run_timestamp"),
+        F.lit(run_timestamp.isoformat(sep=" ")).cast("timestamp_ntz").alias("run_timestamp"),
         F.coalesce(seconds.cast("double"), F.lit(0.0)).alias("execution_time"),
         F.lit(quarantine_table).cast("string").alias("quarantine_table"),
         F.lit(passed_table).cast("string").alias("passed_table"))

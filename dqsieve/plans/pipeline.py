@@ -2,8 +2,8 @@
 
 ``validate`` evaluates every executed rule once, into a materialised failures
 relation, and derives the counts and the hard-id set from it.  ``run`` adds
-the writes, in this order: passed table, quarantine table, then the audit
-rows, so a log row always means both outputs of its batch were written.  Any
+the writes: passed table, quarantine table and audit rows change in one step,
+so a run that is stopped leaves all as before it, or all as it made them.  Any
 rule error (bad parameters, unbound placeholder, conflicting catalog, query
 error), no active rule or an empty source raises before anything is written.
 
@@ -15,8 +15,8 @@ Plan shape of a run (N rules, of which P are row-local):
   the shared checkpoint folder: one job;
 * population and hard-id count: one aggregate job (map-side pre-aggregated);
 * routing: the source joined once with the hard ids, which are broadcast when
-  their measured key bytes are under a limit, written with a flag to the shared
-  folder, and copied from there to both outputs.
+  their measured key bytes are under a limit, and each row written once, beside
+  the table that it belongs to.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ import datetime as dt
 import secrets
 import time
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ from dqsieve.operators import audit, checks, routing
 from dqsieve.operators.rules import ResolvedRule, RuleError, resolve_rules
 from dqsieve.session import materialize, release, sized_shuffles
 from dqsieve.sources import sinks
+from dqsieve.sources.publish import HARD, Publication, folder_of
+from dqsieve.sources.tables import is_path
 
 
 def new_batch_id() -> int:
@@ -121,12 +124,12 @@ class Validation:
         """Source rows with a ``dqsieve_hard`` flag, from one join on the record id."""
         key = F.col(self.key)
         hard = (self._hard_side().where(F.col("record_id").isNotNull())
-                .select(F.col("record_id").alias(routing.KEY_ALIAS), F.lit(True).alias("dqsieve_hard")))
+                .select(F.col("record_id").alias(routing.KEY_ALIAS), F.lit(True).alias(HARD)))
         rows = self.source.where(key.isNotNull())
         keyed = rows.join(hard, rows[self.key] == hard[routing.KEY_ALIAS], "left").select(
             *[rows[c] for c in self.source.columns],
-            F.coalesce(F.col("dqsieve_hard"), F.lit(False)).alias("dqsieve_hard"))
-        nulls = self.source.where(key.isNull()).withColumn("dqsieve_hard", F.lit(bool(self.null_id_hard)))
+            F.coalesce(F.col(HARD), F.lit(False)).alias(HARD))
+        nulls = self.source.where(key.isNull()).withColumn(HARD, F.lit(bool(self.null_id_hard)))
         return keyed.unionByName(nulls)
 
     def passed_rows(self) -> DataFrame:
@@ -233,25 +236,66 @@ def check_outputs(outputs: Outputs, source: DataFrame, source_name: str | None =
     sinks.check_log_columns(source.sparkSession, audit.AUDIT_COLUMNS, outputs.log_table, outputs.log_fmt or outputs.fmt)
 
 
+def publication(spark: SparkSession, outputs: Outputs, source: DataFrame | None = None) -> Publication | None:
+    """The means to change all outputs together; None for a warehouse, a table format of its own, or several file systems.
+
+    With the ``source``, output tables missing in the catalog are made.
+    """
+    log_fmt = outputs.log_fmt or outputs.fmt
+    passed, quarantine = (folder_of(spark, t, outputs.fmt, source and source.schema)
+                          for t in (outputs.passed_table, outputs.quarantine_table))
+    log = folder_of(spark, outputs.log_table, log_fmt, source and audit.AUDIT_SCHEMA)
+    if not (passed and quarantine and log) or len({urlsplit(path)[:2] for path in (passed, quarantine, log)}) > 1:
+        return None
+    return Publication(spark, passed, quarantine, log, outputs.fmt, log_fmt)
+
+
+def recover(spark: SparkSession, outputs: Outputs) -> bool:
+    """Put the outputs in order after a run that was stopped: all as before it, or all as it made them.
+
+    Tells whether the stopped run's outputs were put in place.  ``run`` does this first.
+    """
+    together = publication(spark, outputs)
+    found = together is not None and together.recover()
+    _refresh(spark, outputs)
+    return found
+
+
+def _refresh(spark: SparkSession, outputs: Outputs) -> None:
+    """Let the catalog forget which files its output tables had."""
+    for target in (outputs.passed_table, outputs.quarantine_table, outputs.log_table):
+        if isinstance(target, str) and not is_path(target) and spark.catalog.tableExists(target):
+            spark.catalog.refreshTable(target)
+
+
 def write_outputs(result: Validation, outputs: Outputs, source_name: str | None = None) -> None:
-    """Replace both outputs, then append the audit rows.
+    """Replace both outputs and append the audit rows, all three in one step.
 
-    The source is joined with the hard ids once and written, flagged, to the
-    shared scratch folder.  Only then are the outputs replaced, each a plain
-    copy of its part, so an error in the join leaves both as they were.
+    Each source row is written once, beside the table that it belongs to.
+    Where outputs cannot change together (see ``publication``) they are written
+    one after the other, the log last.
     """
     check_outputs(outputs, result.source, source_name)
+    log = result.audit_log(str(outputs.quarantine_table), str(outputs.passed_table)) if result.rules else None
+    together = publication(result.spark, outputs, result.source)
+    if together is None:
+        with sized_shuffles(result.source):  # an error in the join leaves both outputs as they were
+            flagged = materialize(result.flagged_rows(), "routed-rows")
+        try:
+            sinks.replace_table(flagged.where(~F.col(HARD)).drop(HARD), outputs.passed_table, outputs.fmt)
+            sinks.replace_table(flagged.where(HARD).drop(HARD), outputs.quarantine_table, outputs.fmt)
+        finally:
+            release(flagged)
+        if log is not None:
+            sinks.append_by_name(log, outputs.log_table, outputs.log_fmt or outputs.fmt, known_rows=True)
+        return
+    together.recover()
     with sized_shuffles(result.source):  # hard ids too large to broadcast shuffle whole rows
-        flagged = materialize(result.flagged_rows(), "routed-rows")
-    try:
-        hard = F.col("dqsieve_hard")
-        sinks.replace_table(flagged.where(~hard).drop("dqsieve_hard"), outputs.passed_table, outputs.fmt)
-        sinks.replace_table(flagged.where(hard).drop("dqsieve_hard"), outputs.quarantine_table, outputs.fmt)
-    finally:
-        release(flagged)
-    if result.rules:
-        log = result.audit_log(str(outputs.quarantine_table), str(outputs.passed_table))
-        sinks.append_by_name(log, outputs.log_table, outputs.log_fmt or outputs.fmt, known_rows=True)
+        together.replace(result.flagged_rows())
+    if log is not None:
+        together.append(sinks.like_log(log, outputs.log_table, outputs.log_fmt or outputs.fmt))
+    together.publish()
+    _refresh(result.spark, outputs)
 
 
 def run(spark: SparkSession, source: DataFrame, rules: DataFrame, check_catalog: DataFrame,
@@ -260,6 +304,7 @@ def run(spark: SparkSession, source: DataFrame, rules: DataFrame, check_catalog:
         source_name: str | None = None, **options) -> DataFrame:
     """Validate, route and log one run; returns the one-row summary."""
     check_outputs(outputs, source, source_name)
+    recover(spark, outputs)
     result = validate(spark, source, rules, check_catalog, key=key, dedupe=dedupe,
                       batch_id=batch_id, run_timestamp=run_timestamp, **options)
     try:
