@@ -5,8 +5,8 @@ the source and the three outputs.  The schema is either a catalog database
 (tables are ``schema.name``) or a folder of tables (``folder/name.parquet``);
 an output given as a path is used as it is.  With ``--jdbc-url`` every table
 is a warehouse table ``schema.name`` read and written over JDBC; the source
-can be read in parallel slices of a numeric ``--split-column``, and tables
-that rules reference (``ref_table``) are read too.  The run draws a fresh random
+can be read in parallel slices of a numeric ``--split-column``.  Tables that
+check templates name are looked up in the schema too.  The run draws a fresh random
 63-bit batch id and one start time, validates and routes, prints the summary
 and exits 0; on any error, usage errors included, it exits 1, and since checks
 run before any write, the outputs are left as they were.
@@ -20,6 +20,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from dqsieve.plans import pipeline
+from dqsieve.plans.references import register_named_tables
 from dqsieve.session import release, tune
 from dqsieve.sources import tables
 from dqsieve.sources.warehouse import Warehouse
@@ -34,8 +35,6 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--quarantine-table", required=True, help="quarantine output, replaced each run")
     p.add_argument("--passed-table", required=True, help="passed output, replaced each run")
     p.add_argument("--log-table", required=True, help="audit log, appended")
-    p.add_argument("--reference-table", action="append", default=[],
-                   help="a table that check templates name, besides those in the rules' ref_table; may be repeated")
     p.add_argument("--format", default="parquet", help="storage format of the outputs")
     p.add_argument("--dedupe", action="store_true", help="keep one row per record id first")
     p.add_argument("--key", default="record_id", help="record id column")
@@ -67,34 +66,18 @@ def _jdbc_properties(args) -> dict[str, str]:
 def _warehouse_run(spark: SparkSession, args) -> DataFrame:
     """Rules, checks, source, referenced tables and outputs all in the warehouse."""
     warehouse = Warehouse(spark, args.jdbc_url, args.schema, _jdbc_properties(args))
-    rules = warehouse.read(args.rules)
-    warehouse.register({*referenced_tables(rules), *args.reference_table})
+    rules, checks = warehouse.read(args.rules), warehouse.read(args.checks)
+    register_named_tables(rules, checks, warehouse.read(args.source).schema, warehouse.read)
     source = warehouse.stored_copy(args.source, args.split_column, args.slices)
     outputs = pipeline.Outputs(warehouse.output(args.passed_table), warehouse.output(args.quarantine_table),
                                warehouse.output(args.log_table))
     try:
-        return pipeline.run(spark, source, rules, warehouse.read(args.checks), outputs, key=args.key,
+        return pipeline.run(spark, source, rules, checks, outputs, key=args.key,
                             dedupe=args.dedupe, source_name=warehouse.name(args.source))
     finally:
         release(source)
 
 
-def referenced_tables(rules: DataFrame) -> list[str]:
-    """Tables named by the ``ref_table`` parameter of active rules."""
-    from dqsieve.functions.binding import BindError, parse_params
-    from dqsieve.operators.rules import active_rules
-
-    names = set()
-    for row in active_rules(rules, require=False).select("check_params").collect():
-        try:
-            params = dict(parse_params(row.check_params) or [])
-        except BindError:
-            continue
-        if isinstance(params.get("ref_table"), str):
-            names.add(params["ref_table"])
-    return sorted(names)
-
-
 def _qualify(schema: str, name: str) -> str:
     if tables.is_path(name):
         return name
@@ -120,18 +103,17 @@ def run_cli(argv: list[str], spark: SparkSession | None = None) -> DataFrame:
     def read(name: str) -> DataFrame:
         return tables.read_table(spark, _qualify(args.schema, name))
 
-    rules = read(args.rules)
+    rules, checks, source = read(args.rules), read(args.checks), read(args.source)
     if tables.is_path(args.schema):
-        tables.register_tables(spark, args.schema, sorted({*referenced_tables(rules), *args.reference_table}))
+        register_named_tables(rules, checks, source.schema, lambda name: tables.read_named(spark, args.schema, name))
     else:
         spark.catalog.setCurrentDatabase(args.schema)
-    source = read(args.source)
     outputs = pipeline.Outputs(
         passed_table=_output(args.schema, args.passed_table),
         quarantine_table=_output(args.schema, args.quarantine_table),
         log_table=_output(args.schema, args.log_table),
         fmt=args.format)
-    return pipeline.run(spark, source, rules, read(args.checks), outputs,
+    return pipeline.run(spark, source, rules, checks, outputs,
                         key=args.key, dedupe=args.dedupe,
                         source_name=_qualify(args.schema, args.source))
 

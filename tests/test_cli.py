@@ -53,3 +53,24 @@ def test_rule_error_exits_one_and_writes_nothing(spark, tmp_path):
     _folder(spark, base, [(1, 2, "t", "name", 1, None, '{"min": 0}', True)])
     assert cli.main(_args(base)) == 1
     assert not any(os.path.exists(f"{base}/{o}") for o in ("out_q", "out_p", "out_log"))
+
+
+def test_tables_named_only_in_a_template_are_found(spark, tmp_path):
+    base = str(tmp_path)
+    _folder(spark, base, [(1, 60, "t", "name", 1, None, None, True), (2, 61, "t", "name", 0, None, None, True)])
+    spark.createDataFrame([("x",), ("y",)], "code string").write.parquet(f"{base}/codes.parquet")
+    spark.createDataFrame([(1, "y")], "n int, code string").write.parquet(f"{base}/more_codes.parquet")
+    # A view that an earlier run left, with other rows, does not count.
+    spark.createDataFrame([("q",)], "code string").createOrReplaceTempView("codes")
+    template = "SELECT record_id FROM {table_name} WHERE {column_name} NOT IN (SELECT code FROM codes)"
+    joined = ("WITH c AS (SELECT m.code FROM more_codes m JOIN codes USING (code)) "
+              "SELECT record_id FROM {table_name} WHERE {column_name} IN (SELECT code FROM c);")
+    checks_df(spark, [(60, "known", template, None), (61, "joined", joined, None)]).write.mode("overwrite").parquet(
+        f"{base}/checks.parquet")
+    assert cli.main(_args(base)) == 0
+    assert [r.record_id for r in spark.read.parquet(f"{base}/out_q").collect()] == ["c"]
+    log = {r.check_id: r.failed_rows for r in spark.read.parquet(f"{base}/out_log").collect()}
+    assert log == {60: 1, 61: 1}
+    checks_df(spark, [(60, "known", template.replace("codes", "nowhere"), None), (61, "joined", joined, None)]).write.mode(
+        "overwrite").parquet(f"{base}/checks.parquet")
+    assert cli.main(_args(base)) == 1
