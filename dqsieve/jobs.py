@@ -415,7 +415,7 @@ def rule_timings(spark: SparkSession, folder: str) -> DataFrame:
     resolved = t.resolved()
     plan = checks.plan_checks(t.source, resolved, SOURCE)
     path = {r.rule_id: "row_predicate" for r in plan.predicate_rules}
-    path.update({r.rule_id: "set_based" for r, _ in plan.set_rules})
+    path.update({r.rule_id: "set_based" for r, _ in plan.keyed_rules})
     path.update({r.rule_id: "template" for r in plan.sql_rules + plan.trusted_sql_rules})
     rows = []
     for rule in resolved:

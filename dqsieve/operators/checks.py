@@ -7,13 +7,14 @@ and everything downstream (counts, verdicts, routing, reports) derives from it:
   looks at one row only.  All such rules are evaluated in a single scan of the
   source: each row yields the array of rule ids it fails, which is exploded.
   N row-local rules cost one scan instead of N.
-* **Set-based forms of window checks.**  The uniqueness and duplicate-row
-  templates count rows with ``COUNT(*) OVER (PARTITION BY ...)``.  A window
-  sends every row of a value to one task, so a hot value (one account holding
-  a third of the rows) becomes one huge task.  When the catalog template is
-  exactly one of those texts, the run uses an equivalent aggregate plus
-  semi-join: the count is pre-aggregated map-side, and adaptive execution
-  splits the hot key of the join.
+* **Cross-row checks together.**  The uniqueness and duplicate-row templates
+  count rows with ``COUNT(*) OVER (PARTITION BY ...)``.  A window sends every
+  row of a value to one task, so a hot value (one account holding a third of
+  the rows) becomes one huge task.  When the catalog template is exactly one of
+  those texts, its rule only gives a key for each row.  The keys of all such
+  rules are counted in one aggregate, pre-aggregated map-side, and the rows with
+  repeated keys found by one semi-join, whose hot keys adaptive execution
+  splits: two scans and one set of shuffles, however many rules there are.
 * **Templates as written.**  Every other check runs its bound SQL through
   ``spark.sql``.  Its ids are limited to ids present in the source, so a
   template that reads another table cannot invent records.
@@ -27,6 +28,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dqsieve.functions.binding import BindError, bind
 from dqsieve.operators.rules import ResolvedRule
@@ -44,21 +46,12 @@ REFERENTIAL_TEMPLATE = (
     "SELECT s.record_id FROM {table_name} s WHERE s.{column_name} IS NOT NULL AND NOT EXISTS "
     "(SELECT 1 FROM {ref_table} r WHERE r.{ref_column} = s.{column_name})")
 
-# Aggregate-and-semi-join forms of the two window templates.  Rows are keyed by
-# a struct of the partition expressions; struct equality treats NULL fields as
-# equal, like window partitioning does.
-UNIQUE_AS_SEMI_JOIN = (
-    "SELECT s.record_id FROM (SELECT record_id, struct({column_name}) AS k FROM {table_name} "
-    "WHERE {column_name} IS NOT NULL) s LEFT SEMI JOIN (SELECT k FROM (SELECT struct({column_name}) AS k "
-    "FROM {table_name} WHERE {column_name} IS NOT NULL) GROUP BY k HAVING COUNT(*) > 1) d ON s.k = d.k")
-DUPLICATE_ROW_AS_SEMI_JOIN = (
-    "SELECT s.record_id FROM (SELECT record_id, struct({columns}) AS k FROM {table_name}) s "
-    "LEFT SEMI JOIN (SELECT k FROM (SELECT struct({columns}) AS k FROM {table_name}) "
-    "GROUP BY k HAVING COUNT(*) > 1) d ON s.k = d.k")
-
-SET_BASED_FORMS = {
-    UNIQUE_TEMPLATE: UNIQUE_AS_SEMI_JOIN,
-    DUPLICATE_ROW_TEMPLATE: DUPLICATE_ROW_AS_SEMI_JOIN,
+# What makes two rows count as equal under the two window templates.  Struct
+# equality treats NULL fields as equal, like window partitioning does; a NULL
+# key takes no part.
+ROW_KEYS = {
+    UNIQUE_TEMPLATE: "CASE WHEN {column_name} IS NOT NULL THEN struct({column_name}) END",
+    DUPLICATE_ROW_TEMPLATE: "struct({columns})",
 }
 # Templates known to return only ids read from {table_name} itself.
 SOURCE_ONLY_TEMPLATES = {UNIQUE_TEMPLATE, DUPLICATE_ROW_TEMPLATE, REFERENTIAL_TEMPLATE}
@@ -71,7 +64,7 @@ class CheckPlan:
     """How each rule of a run is evaluated."""
 
     predicate_rules: list[ResolvedRule]
-    set_rules: list[tuple[ResolvedRule, str]]
+    keyed_rules: list[tuple[ResolvedRule, str]]
     sql_rules: list[ResolvedRule]
     trusted_sql_rules: list[ResolvedRule]
 
@@ -109,24 +102,22 @@ def _working_predicates(source: DataFrame, rules: list[ResolvedRule]) -> set[int
 def plan_checks(source: DataFrame, rules: list[ResolvedRule], view_name: str,
                 use_predicates: bool = True, use_set_forms: bool = True) -> CheckPlan:
     """Choose the evaluation path of every rule (see the module notes)."""
-    predicate_rules, set_rules, sql_rules, trusted = [], [], [], []
+    predicate_rules, keyed_rules, sql_rules, trusted = [], [], [], []
     working = _working_predicates(source, rules) if use_predicates else set()
     for rule in rules:
         if rule.rule_id in working:
             predicate_rules.append(rule)
             continue
-        if use_set_forms and rule.template in SET_BASED_FORMS:
-            try:
-                sql = bind(SET_BASED_FORMS[rule.template], view_name, rule.target_column, rule.check_params)
-                set_rules.append((rule, sql))
+        if use_set_forms and rule.template in ROW_KEYS:
+            row_key = bind(ROW_KEYS[rule.template], view_name, rule.target_column, rule.check_params)
+            if _analyses(source, [row_key]):  # else the template itself will tell what is wrong
+                keyed_rules.append((rule, row_key))
                 continue
-            except BindError:
-                pass
         if rule.template in SOURCE_ONLY_TEMPLATES:
             trusted.append(rule)
         else:
             sql_rules.append(rule)
-    return CheckPlan(predicate_rules, set_rules, sql_rules, trusted)
+    return CheckPlan(predicate_rules, keyed_rules, sql_rules, trusted)
 
 
 def _template_ids(spark: SparkSession, sql: str, key: str, rule: ResolvedRule) -> DataFrame:
@@ -145,6 +136,27 @@ def predicate_failures(source: DataFrame, conditions: dict[int, str], key: str =
         F.col(key).alias("record_id"))
 
 
+def repeated_key_failures(source: DataFrame, row_keys: dict[int, str], key: str = "record_id") -> DataFrame:
+    """(rule_id, record_id) rows whose key under a rule occurs in more than one row.
+
+    ``row_keys`` has each rule's key as an SQL expression that gives a struct,
+    or NULL where the row takes no part.  Keys are compared by their values and
+    types; rules whose keys have equal types share a field.
+    """
+    rules = list(row_keys)
+    types = [f.dataType for f in source.select(*[F.expr(k).alias(f"k{i}") for i, k in enumerate(row_keys.values())]).schema]
+    shapes = [T.StructType([T.StructField(f"c{i}", f.dataType) for i, f in enumerate(t.fields)]) for t in types]
+    distinct = [s for i, s in enumerate(shapes) if s not in shapes[:i]]
+    tagged = []
+    for rule_id, row_key, shape in zip(rules, row_keys.values(), shapes, strict=True):
+        own = F.expr(row_key).cast(shape)
+        fields = [(own if other == shape else F.lit(None).cast(other)).alias(f"s{i}") for i, other in enumerate(distinct)]
+        tagged.append(F.when(own.isNotNull(), F.struct(F.lit(rule_id).alias("rule_id"), *fields)))
+    keyed = source.select(F.explode(F.array_compact(F.array(*tagged))).alias("row_key"), F.col(key).alias("record_id"))
+    repeated = keyed.groupBy("row_key").agg(F.count("*").alias("n")).where("n > 1").select(F.col("row_key").alias("repeated"))
+    return keyed.join(repeated, F.col("row_key") == F.col("repeated"), "left_semi").select("row_key.rule_id", "record_id")
+
+
 def restrict_to_source(ids: DataFrame, source: DataFrame, key: str = "record_id") -> DataFrame:
     """Keep rows whose record_id occurs in the source, NULL matching NULL."""
     source_ids = source.select(F.col(key).alias("dqsieve_key"))
@@ -164,8 +176,8 @@ def failures(source: DataFrame, rules: list[ResolvedRule], view_name: str,
     parts = []
     if plan.predicate_rules:
         parts.append(predicate_failures(source, {r.rule_id: r.row_condition for r in plan.predicate_rules}, key))
-    for rule, sql in plan.set_rules:
-        parts.append(_template_ids(spark, sql, key, rule))
+    if plan.keyed_rules:
+        parts.append(repeated_key_failures(source, {r.rule_id: k for r, k in plan.keyed_rules}, key))
     for rule in plan.trusted_sql_rules:
         parts.append(_template_ids(spark, rule.sql, key, rule))
     if plan.sql_rules:

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dqsieve.functions.binding import parse_params
-from dqsieve.operators.checks import REFERENTIAL_TEMPLATE, SET_BASED_FORMS
+from dqsieve.operators.checks import REFERENTIAL_TEMPLATE, ROW_KEYS
 from dqsieve.operators.rules import ResolvedRule, RuleError
 from dqsieve.sources.sinks import table_columns
 from dqsieve.sources.tables import SOURCE_SCHEMA
@@ -80,7 +80,7 @@ def stream_rules(rules: list[ResolvedRule]) -> StreamRules:
             params = dict(parse_params(rule.check_params) or [])
             if "ref_table" in params and "ref_column" in params:
                 referential.append((rule, str(params["ref_table"]), str(params["ref_column"])))
-        elif rule.template not in SET_BASED_FORMS:
+        elif rule.template not in ROW_KEYS:
             unknown.append(rule.rule_id)
     if unknown:
         raise RuleError(f"a stream cannot apply rules {sorted(unknown)}: their templates look beyond one row")

@@ -76,7 +76,7 @@ def test_routing_partitions_the_source(spark, run, sf_mid):
 
 def test_set_based_forms_match_window_templates(spark, run):
     t, resolved, _ = run
-    windowed = [r for r in resolved if r.template in checks.SET_BASED_FORMS]
+    windowed = [r for r in resolved if r.template in checks.ROW_KEYS]
     assert windowed
     fast = checks.failures(t.source, windowed, jobs.SOURCE).collect()
     slow = checks.failures(t.source, windowed, jobs.SOURCE, use_set_forms=False).collect()

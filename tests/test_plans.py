@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from helpers import checks_df, rules_df
+
 from dqsieve import jobs
 from dqsieve.operators import checks, routing
+from dqsieve.operators.rules import resolve_rules
 
 
 def _plan(df) -> str:
@@ -124,3 +127,27 @@ def test_bucketed_source_is_not_shuffled_by_routing(spark, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.sql("DROP TABLE IF EXISTS bucketed_staging")
+
+
+def test_cross_row_rules_share_their_shuffles(spark):
+    """However many rules there are; results equal the templates', with NULLs, signed zeros, NaN and nested values."""
+    nan = float("nan")
+    rows = [("a", 1, 0.0, ["x", "y"], None), ("b", 1, -0.0, ["x, y"], None), ("c", None, nan, ["x", "y"], "k"),
+            ("d", None, nan, None, "k "), (None, 2, 1.5, None, "k"), ("e", 3, None, [], None), ("e", 3, None, [], None)]
+    source = spark.createDataFrame(rows, "record_id string, n int, x double, tags array<string>, t string")
+    catalog = checks_df(spark, [(1, "unique", checks.UNIQUE_TEMPLATE, None), (2, "duplicate", checks.DUPLICATE_ROW_TEMPLATE, None)])
+    wanted = [(1, "n", None), (1, "x", None), (1, "tags", None), (1, "t", None), (1, "n + 1", None), (2, None, "n, x"),
+              (2, None, "x, tags"), (2, None, "t"), (2, None, "record_id, n, x, tags, t")]
+    rules = [(i, check, "t", column, 1, None, columns and f'{{"columns": "{columns}"}}', True)
+             for i, (check, column, columns) in enumerate(wanted)]
+    source.createOrReplaceTempView("cross_row_source")
+
+    def found(rules, **options):
+        resolved, _ = resolve_rules(rules_df(spark, rules), catalog, "cross_row_source")
+        return checks.failures(source, resolved, "cross_row_source", **options)
+
+    together, windows = found(rules), found(rules, use_set_forms=False)
+    assert sorted(map(str, together.collect())) == sorted(map(str, windows.collect()))
+    assert {r.rule_id for r in together.collect()} == set(range(len(rules)))
+    shuffles = [_plan(found(some)).count("Exchange hashpartitioning") for some in (rules, rules[:2], rules[5:7])]
+    assert len(set(shuffles)) == 1, shuffles
