@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from dqsieve.operators import audit, checks, logs, reports, routing
 from dqsieve.operators import rules as rule_ops
 from dqsieve.plans import pipeline
+from dqsieve.plans.standing import CHANGE, StandingFailures
 from dqsieve.session import materialize, release, scratch_path
 from dqsieve.sources import tables
 
@@ -389,6 +390,25 @@ def incremental_validate_by_load_window(spark: SparkSession, folder: str,
                       F.col("threshold")).alias("status"))
 
 
+def quarantine_changes_of_latest_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that enter or leave the quarantine when the newest day's loads arrive and the oldest day's leave.
+
+    All earlier loads are judged once; then only what the two days touch is judged
+    again, and both outputs are written for the rows that remain.
+    """
+    t = Tables(spark, folder)
+    newest, _ = latest_load_day(t.source)
+    oldest = t.source.agg(F.min("loaded_at")).first()[0].date()
+    standing = StandingFailures(spark, scratch_path(spark, "standing"), t.rules, t.checks, t.source.schema)
+    day = F.to_date("loaded_at")
+    standing.apply(0, t.source.where(day < F.lit(newest.date())).withColumn(CHANGE, F.lit(1)))
+    change = F.when(day == F.lit(oldest), -1).otherwise(1)
+    standing.apply(1, t.source.where(day.isin(oldest, newest.date())).withColumn(CHANGE, change))
+    result = standing.validation(t.source.where(day > F.lit(oldest)), BATCH_ID, RUN_TIMESTAMP)
+    pipeline.write_outputs(result, _fresh_outputs(spark, "latest-day-run"))
+    return reports.changed_routes(standing.failures(1), result.failures)
+
+
 def run_entry_point(spark: SparkSession, folder: str) -> DataFrame:
     """The command-line run over ``folder``, into fresh output tables."""
     from dqsieve.plans import cli

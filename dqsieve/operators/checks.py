@@ -136,25 +136,30 @@ def predicate_failures(source: DataFrame, conditions: dict[int, str], key: str =
         F.col(key).alias("record_id"))
 
 
-def repeated_key_failures(source: DataFrame, row_keys: dict[int, str], key: str = "record_id") -> DataFrame:
-    """(rule_id, record_id) rows whose key under a rule occurs in more than one row.
+def keyed_rows(source: DataFrame, row_keys: dict[int, str], *columns: str) -> DataFrame:
+    """One row for each source row and rule, with the rule's ``row_key`` and the ``columns``.
 
     ``row_keys`` has each rule's key as an SQL expression that gives a struct,
-    or NULL where the row takes no part.  Keys are compared by their values and
-    types; rules whose keys have equal types share a field.
+    or NULL where the row takes no part.  A ``row_key`` holds the rule's id and
+    the key's values; rules whose keys have equal types share a field.
     """
-    rules = list(row_keys)
     types = [f.dataType for f in source.select(*[F.expr(k).alias(f"k{i}") for i, k in enumerate(row_keys.values())]).schema]
     shapes = [T.StructType([T.StructField(f"c{i}", f.dataType) for i, f in enumerate(t.fields)]) for t in types]
     distinct = [s for i, s in enumerate(shapes) if s not in shapes[:i]]
     tagged = []
-    for rule_id, row_key, shape in zip(rules, row_keys.values(), shapes, strict=True):
+    for (rule_id, row_key), shape in zip(row_keys.items(), shapes, strict=True):
         own = F.expr(row_key).cast(shape)
         fields = [(own if other == shape else F.lit(None).cast(other)).alias(f"s{i}") for i, other in enumerate(distinct)]
         tagged.append(F.when(own.isNotNull(), F.struct(F.lit(rule_id).alias("rule_id"), *fields)))
-    keyed = source.select(F.explode(F.array_compact(F.array(*tagged))).alias("row_key"), F.col(key).alias("record_id"))
+    return source.select(F.explode(F.array_compact(F.array(*tagged))).alias("row_key"), *columns)
+
+
+def repeated_key_failures(source: DataFrame, row_keys: dict[int, str], key: str = "record_id") -> DataFrame:
+    """(rule_id, record_id) rows whose key under a rule occurs in more than one row; ``row_keys`` as for ``keyed_rows``."""
+    keyed = keyed_rows(source, row_keys, key)
     repeated = keyed.groupBy("row_key").agg(F.count("*").alias("n")).where("n > 1").select(F.col("row_key").alias("repeated"))
-    return keyed.join(repeated, F.col("row_key") == F.col("repeated"), "left_semi").select("row_key.rule_id", "record_id")
+    return keyed.join(repeated, F.col("row_key") == F.col("repeated"), "left_semi").select(
+        "row_key.rule_id", F.col(key).alias("record_id"))
 
 
 def restrict_to_source(ids: DataFrame, source: DataFrame, key: str = "record_id") -> DataFrame:

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +28,6 @@ from pyspark.sql.streaming import StreamingQuery
 from dqsieve.functions.binding import parse_params
 from dqsieve.operators.checks import REFERENTIAL_TEMPLATE, ROW_KEYS
 from dqsieve.operators.rules import ResolvedRule, RuleError
-from dqsieve.sources.sinks import table_columns
 from dqsieve.sources.tables import SOURCE_SCHEMA
 
 
@@ -194,27 +193,39 @@ def write_complete(df: DataFrame, path: str, checkpoint: str, transform=None,
     return writer.start()
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def write_first_arrivals(rows: DataFrame, path: str, checkpoint: str, key: str = "record_id",
                          order: str = "loaded_at", available_now: bool = True) -> StreamingQuery:
     """Keep only the first arriving row of each key at ``path`` (NULL keys form one group).
 
     Within a micro-batch the row with the smallest ``order`` value is the first
-    arrival; keys that earlier micro-batches wrote are dropped.  Each
-    micro-batch has its own folder, named by the added column
-    ``arrival_batch``, which a batch repeated after a restart replaces.  The
-    written keys are the only memory, so ids are remembered without time limit.
+    arrival; keys of earlier micro-batches are dropped.  Spark's state store, on
+    disk (RocksDB), remembers each key with its first row and when it was first
+    and last seen, without time limit.  A micro-batch looks up its own keys only,
+    so what it reads does not grow with the history.
+
+    Each micro-batch has its own folder, named by the added column
+    ``arrival_batch``, which a batch repeated after a restart replaces.
     """
+    # The same time for all rows of a micro-batch, also if it is repeated.
+    timed = rows.select(F.struct(*rows.columns).alias("row"), F.col(key).alias("row_key"), F.current_timestamp().alias("at"))
+    first = timed.groupBy("row_key").agg(
+        F.min_by("row", F.struct("at", F.col("row")[order])).alias("row"), F.min("at").alias("first_seen"), F.max("at").alias("last_seen"))
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        by_arrival = Window.partitionBy(key).orderBy(order)
-        first = (batch.withColumn("dqsieve_rank", F.row_number().over(by_arrival))
-                 .where(F.col("dqsieve_rank") == 1).drop("dqsieve_rank"))
-        if table_columns(batch.sparkSession, path) is not None:
-            seen = (batch.sparkSession.read.parquet(path).where(F.col("arrival_batch") < batch_id)
-                    .select(F.col(key).alias("dqsieve_seen")))
-            first = first.join(seen, F.col(key).eqNullSafe(F.col("dqsieve_seen")), "left_anti")
-        first.write.mode("overwrite").parquet(f"{path}/arrival_batch={batch_id}")
-
-    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
+        new = batch.where(F.col("first_seen") == F.col("last_seen")).select("row.*")
+        new.write.mode("overwrite").parquet(f"{path}/arrival_batch={batch_id}")
+
+    writer = first.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    conf = rows.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)  # a query keeps the settings that it starts with
+    try:
+        return writer.start()
+    finally:
+        conf.set(STATE_STORE, before)

@@ -132,3 +132,19 @@ def test_watermarked_hours_are_appended_once_final(spark, tmp_path):
     # Day-1 hours are final once day-3 rows move the watermark; day 3 is still open.
     assert final[(1, 1, 1)] == (2, 1) and final[(1, 1, 2)] == (1, 0)
     assert not any(day == 3 for _, day, _ in final)
+
+
+def test_first_arrivals_across_restarts(spark, tmp_path):
+    """Each file is a micro-batch; the query stops and starts between them and never reads what it wrote."""
+    schema = "record_id string, v int, loaded_at timestamp_ntz"
+    days = [[("a", 1, 5), ("a", 2, 3), (None, 3, 4)], [("a", 4, 1), ("b", 5, 9), ("b", 6, 8)], [(None, 7, 1), ("b", 8, 1)], [("c", 9, 1)]]
+    for day, rows in enumerate(days):
+        spark.createDataFrame([(i, v, f"2026-01-{at:02d}") for i, v, at in rows], "record_id string, v int, loaded_at string").withColumn(
+            "loaded_at", F.col("loaded_at").cast("timestamp_ntz")).coalesce(1).write.parquet(f"{tmp_path}/in/day={day}")
+        stream_rows = spark.readStream.schema(schema).parquet(f"{tmp_path}/in").select("record_id", "v", "loaded_at")
+        query = stream.write_first_arrivals(stream_rows, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        query.awaitTermination()
+        plan = query._jsq.explainInternal(False)
+        assert "StateStoreSave" in plan and f"{tmp_path}/out" not in plan
+    found = spark.read.parquet(f"{tmp_path}/out").orderBy("v").collect()
+    assert [(r.record_id, r.v, r.arrival_batch) for r in found] == [("a", 2, 0), (None, 3, 0), ("b", 6, 1), ("c", 9, 3)]
