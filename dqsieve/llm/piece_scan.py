@@ -1,19 +1,23 @@
-"""SentencePiece segmentation by a max-plus scan, and exact decoding.
+"""SentencePiece ids of whole texts, with giant ones split by a max-plus scan, and exact decoding.
 
-A text becomes the sequence of vocabulary pieces whose scores sum highest.  No
-piece has a space after another character, so a text falls into units (spaces
-and what follows them) that are solved once each.
+The vocabulary was built by merging pairs, and such a segmentation is the only
+one in which any two neighbouring pieces, put together and segmented again,
+come out as the same two.  So neighbours score 0 if they do, and minus infinity
+otherwise, and the ids of a text follow from its best path.
 
-A unit longer than ``SPAN`` characters, which may be a whole document without
-spaces, is cut into chunks.  A piece may hang over a cut by some characters;
-that overhang is the state at the boundary.  Each chunk yields a matrix with
-the best score from every state at its start to every state at its end.  The
-matrices are multiplied in the (max, +) sense, which is associative, by a
-parallel prefix scan.  That fixes the states at all cuts, and the chunks are
-then traced back independently.
+No piece has a space after another character, so a text falls into units
+(spaces and what follows them).  The library segments each distinct unit once.
+
+A text of more than ``GIANT`` characters is cut into chunks wherever the cuts
+fall, inside a unit or in a document without any space.  The piece at a cut is
+the state there.  Each chunk yields a matrix that tells which states at its end
+follow from which at its start.  The matrices are multiplied in the (max, +)
+sense, which is associative, by a parallel prefix scan.  That fixes the pieces
+at all cuts, and what lies between them is then segmented independently.
 
 A character without a piece is spelt in bytes, so decoding gives back every
-text.
+text.  That includes the mark that stands for a space in vocabularies, which
+the library would turn into a space.
 """
 
 from __future__ import annotations
@@ -26,35 +30,27 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dqsieve.llm.texts import Words, mix, slices, text_bytes
+from dqsieve.llm.texts import Words, slices, text_bytes
 from dqsieve.llm.tokens import WordIds, token_ids
 
 PIECE_MODEL = "piece_bpe_32k.model"
-SPAN = 64
-# Characters without a piece cost more than any piece.
-BYTE_SCORE = -1e6
-
-_U = np.uint64
-_LOW = -1e18
-
+SPACE_MARK = "▁"
+GIANT, SPAN = 16_384, 4096
+# Pairs of neighbours that a process remembers; beyond that it forgets them all and goes on.
+REMEMBERED_PAIRS = 500_000
 
-def _grams(codes: np.ndarray, longest: int):
-    """For each size up to ``longest``, a hash of that many characters from each position on."""
-    total = np.zeros(len(codes), _U)
-    for size in range(1, longest + 1):
-        n = max(0, len(codes) - size + 1)
-        total = total[:n] + (codes[size - 1:size - 1 + n] + _U(1)) * _U(pow(0xA24BAED4963EE407, size, 1 << 64))
-        yield size, mix(total + _U(size))
+_LOW = -np.inf
+State = tuple[int, int]  # a piece's first position and the one after it
 
 
 class Pieces:
-    """A vocabulary: pieces by length and hash, with scores, and the bytes of every id."""
+    """A vocabulary: segmentation of stretches of text, and the bytes of every id."""
 
     def __init__(self, path: str):
         import sentencepiece
 
-        model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.bytes, by_size, self.byte_ids = [], {}, np.zeros(256, np.int64)
+        self.model = model = sentencepiece.SentencePieceProcessor(model_file=path)
+        self.bytes, self.byte_ids, self.known = [], {}, set()
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
@@ -63,113 +59,98 @@ class Pieces:
             elif model.is_control(i) or model.is_unknown(i):
                 self.bytes.append(b"")
             else:
-                text = piece.replace("▁", " ")
-                self.bytes.append(text.encode())
-                by_size.setdefault(len(text), []).append((text, i, model.get_score(i)))
-        self.longest, self.tables = max(by_size), {}
-        for size, pieces in by_size.items():
-            codes = np.array([[ord(c) for c in t] for t, _, _ in pieces], _U).ravel()
-            *_, (_, found) = _grams(codes, size)
-            keys = found[::size]
-            order = np.argsort(keys)
-            self.tables[size] = keys[order], np.array([i for _, i, _ in pieces])[order], np.array([s for _, _, s in pieces])[order]
-        sizes = np.array([len(b) for b in self.bytes])
-        self.ends, self.all_bytes, self.sizes = np.cumsum(sizes), np.frombuffer(b"".join(self.bytes), np.uint8), sizes
-
-    def edges(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Piece and score by length and first position; -1 where there is none, or for one character its bytes."""
-        piece, score = np.full((self.longest + 1, len(codes)), -1), np.full((self.longest + 1, len(codes)), _LOW)
-        for size, found in _grams(codes, self.longest):
-            if size not in self.tables:
+                self.known.add(piece.replace(SPACE_MARK, " "))
+                self.bytes.append(piece.replace(SPACE_MARK, " ").encode())
+        self.longest, self.pairs = max(map(len, self.known)), {}
+        self.sizes = np.array([len(b) for b in self.bytes])
+        self.ends, self.all_bytes = np.cumsum(self.sizes), np.frombuffer(b"".join(self.bytes), np.uint8)
+
+    def ids(self, text: str) -> list[int]:
+        """Ids of a stretch of text, without the space that the library puts before every text."""
+        if SPACE_MARK in text:
+            parts = [self.ids(part) for part in text.split(SPACE_MARK)]
+            mark = [self.byte_ids[b] for b in SPACE_MARK.encode()]
+            return parts[0] + [i for part in parts[1:] for i in mark + part]
+        if not text.startswith(" "):
+            return self.model.encode("\n" + text)[2:]  # no piece holds a line break, so the rest stands alone
+        return self.model.encode(text[1:]) if len(text) > 1 else [self.model.piece_to_id(SPACE_MARK)]
+
+    def may_follow(self, one: str, other: str) -> bool:
+        """Whether two pieces, put together and segmented again, come out as the same two."""
+        found = self.pairs.get((one, other))
+        if found is None:
+            if len(self.pairs) >= REMEMBERED_PAIRS:
+                self.pairs.clear()
+            found = self.pairs[one, other] = self.ids(one + other) == self.ids(one) + self.ids(other)
+        return found
+
+    def reach(self, text: str, start: list[State], stop: int) -> dict[State, int]:
+        """Pieces that end at ``stop`` or hang over it, with a bit for each state in ``start`` from which they follow."""
+        waiting: dict[int, list[tuple[str, int]]] = {}
+        for n, (a, b) in enumerate(start):
+            waiting.setdefault(b, []).append((text[a:b], 1 << n))
+        found = {(a, b): 1 << n for n, (a, b) in enumerate(start) if b >= stop}
+        for at in range(min(waiting), stop):
+            before = waiting.pop(at, None)
+            if not before:
                 continue
-            keys, ids, scores = self.tables[size]
-            at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
-            hit = np.flatnonzero(keys[at] == found)
-            piece[size, hit], score[size, hit] = ids[at[hit]], scores[at[hit]]
-        score[1, piece[1] < 0] = BYTE_SCORE
-        return piece, score
-
-    def paths(self, score: np.ndarray, start: np.ndarray, end: np.ndarray, limit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Best scores from ``start`` to each following position, with pieces that begin before ``end`` and stop by ``limit``.
-
-        Also returns the length of the last piece on the way to each position.
-        """
-        width = int((end - start).max(initial=0))
-        best, last = np.full((len(start), width + self.longest + 1), _LOW), np.zeros((len(start), width + self.longest + 1), np.int8)
-        best[:, 0] = 0
-        order = np.argsort(start - end, kind="stable")
-        lengths = np.sort(end - start)
-        for p in range(width):
-            rows = order[:len(order) - np.searchsorted(lengths, p, side="right")]
-            at = start[rows] + p
-            for size in range(1, self.longest + 1):
-                fits = at + size <= limit[rows]
-                if size > 1 and not fits.any():
-                    break
-                row = rows[fits]
-                total = best[row, p] + score[size, at[fits]]
-                better = total > best[row, p + size]
-                best[row[better], p + size], last[row[better], p + size] = total[better], size
-        return best, last
-
-    def segment(self, codes: np.ndarray, begin: np.ndarray, end: np.ndarray, span: int = SPAN) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First position and length of every piece of the units ``codes[begin:end]``, in order, and the edges' pieces."""
-        piece, score = self.edges(codes)
-        short = end - begin <= span
-        _, last = self.paths(score, begin[short], end[short], end[short])
-        traced = [self._trace(begin[short], end[short], last)]
-        for b, e in zip(begin[~short].tolist(), end[~short].tolist(), strict=True):
-            traced.append(self._scan(score, b, e, span))
-        at, size = (np.concatenate(x) for x in zip(*traced, strict=True))
-        order = np.argsort(at)
-        return at[order], size[order], piece
-
-    def _trace(self, start: np.ndarray, goal: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        rows, left, found = np.arange(len(start)), goal - start, []
-        while True:
-            rows = rows[left[rows] > 0]
-            if not len(rows):
-                break
-            size = last[rows, left[rows]].astype(np.int64)
-            left[rows] -= size
-            found.append((start[rows] + left[rows], size))
-        return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 2
-
-    def _scan(self, score: np.ndarray, begin: int, end: int, span: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pieces of one long unit: chunk matrices, their prefix products, boundary states, and the chunks' own pieces."""
-        n, first = self.longest, np.arange(begin, end, span)
-        cut = np.minimum(first + span, end)
-        start = (first[:, None] + np.arange(n)).ravel()  # a chunk is entered 0 to n - 1 characters after its cut
-        stop = np.repeat(cut, n)
-        start = np.minimum(start, end)
-        best, last = self.paths(score, np.minimum(start, stop), stop, np.full(len(start), end))
-        over = np.maximum(start - stop, 0)  # a piece from before may cover the whole last chunk
-        at = (stop - np.minimum(start, stop))[:, None] + np.arange(n)
-        matrix = np.where((over > 0)[:, None], np.where(np.arange(n) == over[:, None], 0.0, _LOW), np.take_along_axis(best, at, 1)).reshape(-1, n, n)
+            for size in range(1, min(self.longest, len(text) - at) + 1):
+                piece = text[at:at + size]
+                if size > 1 and piece not in self.known:
+                    continue
+                bits = 0
+                for earlier, from_where in before:
+                    if from_where & ~bits and (not earlier or self.may_follow(earlier, piece)):
+                        bits |= from_where
+                if bits and at + size >= stop:
+                    found[at, at + size] = bits
+                elif bits:
+                    waiting.setdefault(at + size, []).append((piece, bits))
+        return found
+
+    def states(self, text: str, cut: int) -> list[State]:
+        """Every piece that may lie at a cut: it begins before the cut, and ends there or later."""
+        return [(a, b) for a in range(max(0, cut - self.longest), cut) for b in range(cut, min(a + self.longest, len(text)) + 1)
+                if b == a + 1 or text[a:b] in self.known]
+
+    def joints(self, text: str, span: int = SPAN) -> list[int]:
+        """Positions, one near every ``span`` characters, where the text can be cut without changing its pieces."""
+        found, cuts, n = [], list(range(span, len(text), span)), 0
+        while n < len(cuts):
+            begin, end = _unit_at(text, cuts[n])
+            inside = [c for c in cuts[n:n + max(1, -(-(end - cuts[n]) // span))] if c < end]
+            found += self._scan(text, begin, end, inside) if begin < cuts[n] else [cuts[n]]
+            n += max(1, len(inside)) if begin < cuts[n] else 1
+        return sorted(set(found))
+
+    def _scan(self, text: str, begin: int, end: int, cuts: list[int]) -> list[int]:
+        """Where the pieces at the cuts end, in one unit of text."""
+        text = text[:end]
+        states = [[(begin, begin)], *(self.states(text, c) for c in cuts)]
+        width = max(map(len, states))
+        matrix = np.full((len(states), width, width), _LOW)
+        for n, (here, stop) in enumerate(zip(states, [*cuts, end], strict=True)):
+            there = {s: k for k, s in enumerate(states[n + 1])} if n < len(cuts) else None
+            for state, bits in self.reach(text, here, stop).items():
+                k = 0 if there is None else there[state]  # all pieces that end the unit are one state
+                for row in range(len(here)):
+                    if bits >> row & 1:
+                        matrix[n, row, k] = 0
         prefix, step = matrix.copy(), 1
         while step < len(prefix):
             prefix[step:] = max_plus(prefix[:-step], prefix[step:])
             step *= 2
-        state = np.zeros(len(matrix) + 1, np.int64)  # at the cuts, from the last one, where nothing hangs over, to the first
-        for c in range(len(matrix) - 1, 0, -1):
-            state[c] = np.argmax(prefix[c - 1, 0] + matrix[c, :, state[c + 1]])
-        row = np.arange(len(matrix)) * n + state[:-1]
-        return self._trace(start[row], np.maximum(cut + state[1:], start[row]), last[row])
+        state, ends = 0, []
+        for n in range(len(cuts), 0, -1):
+            state = int(np.argmax(prefix[n - 1, 0] + matrix[n, :, state]))
+            ends.append(states[n][state][1])
+        return ends
 
     def encode(self, words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the chosen units in a row, and how many each has."""
-        units = [words.data[s:e].tobytes().decode("utf-8", "replace") for s, e in zip(words.starts[chosen], words.ends[chosen], strict=True)]
-        codes = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32).astype(_U)
-        end = np.cumsum(np.fromiter(map(len, units), np.int64, len(units)))
-        at, size, piece = self.segment(codes, np.concatenate(([0], end[:-1])), end)
-        ids = piece[size, at]
-        spelt = np.flatnonzero(ids < 0)
-        letters = [chr(c).encode() for c in codes[at[spelt]].tolist()]
-        width = np.ones(len(ids), np.int64)
-        width[spelt] = list(map(len, letters))
-        out = np.repeat(ids, width)
-        out[out < 0] = self.byte_ids[np.frombuffer(b"".join(letters), np.uint8)]
-        return out.astype(np.uint32), np.diff(np.concatenate(([0], np.cumsum(width)))[np.searchsorted(at, np.concatenate(([0], end)))])
+        found = [self.ids(words.data[s:e].tobytes().decode()) for s, e in zip(words.starts[chosen], words.ends[chosen], strict=True)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum())), sizes
 
     def decode(self, ids: np.ndarray, at: np.ndarray) -> list[bytes]:
         """The texts whose ids lie between the offsets ``at``."""
@@ -181,6 +162,21 @@ class Pieces:
         return [whole[a + 1:b] for a, b in zip(edge[:-1], edge[1:], strict=True)]  # without the space put before every text
 
 
+def _unit_at(text: str, cut: int) -> tuple[int, int]:
+    """The unit that holds the character before a cut, or the cut itself twice if a unit begins there."""
+    if text[cut] == " " and text[cut - 1] != " ":
+        return cut, cut
+    last = text.rfind(" ", 0, cut)
+    begin = last
+    while begin > 0 and text[begin - 1] == " ":
+        begin -= 1
+    end = cut
+    while end < len(text) and text[end] == " ":  # the cut lies among the unit's own spaces
+        end += 1
+    end = text.find(" ", end)
+    return max(begin, 0), len(text) if end < 0 else end
+
+
 def max_plus(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Products of two rows of matrices, with max for sum and + for product."""
     out = np.full_like(a, _LOW)
@@ -195,30 +191,45 @@ def load(path: str) -> tuple[Pieces, WordIds]:
     return pieces, WordIds(pieces.encode, remembered=800_000)
 
 
-def units(texts: pa.Array) -> Words:
-    """Each text, after one more space, cut before every run of spaces."""
+def units(texts: pa.Array, pieces: Pieces, giant: int = GIANT, span: int = SPAN) -> Words:
+    """Each text, after one more space, cut before every run of spaces, and giant ones at the scan's joints; empty texts have none."""
     data, offsets = text_bytes(texts)
+    sizes = np.diff(offsets)
     data = np.insert(data, offsets[:-1], 0x20)
     offsets = offsets + np.arange(len(offsets))
     begins = data == 0x20
     begins[1:] &= data[:-1] != 0x20
-    begins[offsets[:-1]] = True
+    begins[offsets[:-1]] = sizes > 0
+    for n in np.flatnonzero(sizes > giant).tolist():
+        text = data[offsets[n]:offsets[n + 1]].tobytes().decode()
+        at, before = int(offsets[n]), 0
+        for joint in pieces.joints(text, span) if len(text) > giant else ():
+            at += len(text[before:joint].encode())
+            before = joint
+            if joint < len(text):
+                begins[at] = True
+    begins[offsets[:-1][sizes == 0]] = False
     starts = np.flatnonzero(begins)
-    return Words(data, offsets, starts, np.append(starts[1:], len(data)), np.searchsorted(starts, offsets))
+    first = np.searchsorted(starts, offsets)
+    ends = np.append(starts[1:], len(data))
+    if len(starts):
+        owner = np.searchsorted(offsets, starts, side="right") - 1
+        ends = np.minimum(ends, offsets[owner + 1])
+    return Words(data, offsets, starts, ends[:len(starts)], first)
 
 
 def encoder(path: str | None = None):
-    """A column function from texts to piece ids, as little-endian 32-bit numbers; a null text stays null.
+    """A column function from texts to piece ids, as little-endian 32-bit numbers; a null text stays null, an empty one has no ids.
 
-    Whole texts are encoded; an empty one is a single space.
+    Whole texts are encoded, as ``sentencepiece`` does.
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
 
     @F.arrow_udf(T.BinaryType())
     def encode(texts: pa.Array) -> pa.Array:
-        out = []
+        out, (pieces, memory) = [], load(path)
         for part in slices([pa.record_batch([texts], ["text"])]):
-            ids, at = token_ids(units(part.column("text")), load(path)[1])
+            ids, at = token_ids(units(part.column("text"), pieces), memory)
             whole, edge = ids.astype("<u4").tobytes(), (4 * at).tolist()
             out += [whole[a:b] for a, b in zip(edge[:-1], edge[1:], strict=True)]
         return pa.array(out, pa.binary(), mask=texts.is_null().to_numpy(zero_copy_only=False))

@@ -1,57 +1,64 @@
-"""Pieces: best segmentation against a plain search, with any chunk length, and exact round trips."""
+"""Piece ids equal the library's, whole or cut anywhere by the scan, and decoding restores each text."""
 
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from dqsieve.llm.piece_scan import BYTE_SCORE, PIECE_MODEL, decoder, encoder, load, units
+from dqsieve.llm.piece_scan import PIECE_MODEL, decoder, encoder, load, units
 from dqsieve.llm.tokens import token_ids
 
-# Made-up texts: runs of spaces, characters without a piece, a literal piece mark, and long texts without spaces.
-TEXTS = ["", None, " ", "Hello world", "  two  spaces ", "tab\tline\n", "é① ▁ 漢字 😀", "straightforward" * 20, "=" * 500,
-         "no" * 90 + " then words " + "zx" * 77, "International representation"]
+# Made-up texts: runs of spaces, characters without a piece, null characters, and long texts without spaces.
+TEXTS = ["", None, " ", "Hello world", "  two  spaces ", "tab\tline\n", "é① 漢字 😀", "straightforward" * 20, "=" * 500, "a\x00b ",
+         "no" * 90 + " then words " + "zx" * 77, "International representation", " " * 70 + "x", "漢字かな交じり文" * 30]
+MARKED = ["a▁b ▁ ▁▁c", "▁"]  # a literal space mark, which the library does not restore
 
 
 @pytest.fixture(scope="module")
-def pieces():
+def loaded():
     return load(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
 
 
-def plain_score(pieces, text):
-    """Best sum of scores by the textbook loop."""
-    score = {}
-    for size, (_, ids, scores) in pieces.tables.items():
-        score |= {pieces.bytes[i].decode(): s for i, s in zip(ids.tolist(), scores.tolist(), strict=True)}
-    best = [0.0] + [-1e18] * len(text)
-    for p in range(len(text)):
-        for size in range(1, min(pieces.longest, len(text) - p) + 1):
-            s = score.get(text[p:p + size], BYTE_SCORE if size == 1 else None)
-            if s is not None:
-                best[p + size] = max(best[p + size], best[p] + s)
-    return best[-1]
+def ids_of(texts, loaded, **options):
+    ids, at = token_ids(units(pa.array(texts, pa.string()), loaded[0], **options), loaded[1])
+    return ids, at, [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:], strict=True)]
 
 
-def test_best_segmentation_with_any_chunk_length(pieces):
-    vocabulary = pieces[0]
-    for text in filter(None, TEXTS):
-        codes = np.array([ord(c) for c in " " + text], np.uint64)
-        for span in (1, 5, 16, 40, 1000):
-            at, size, piece = vocabulary.segment(codes, np.array([0]), np.array([len(codes)]), span)
-            assert at[0] == 0 and np.array_equal(at[1:], (at + size)[:-1]) and at[-1] + size[-1] == len(codes)
-            _, score = vocabulary.edges(codes)
-            assert score[size, at].sum() == pytest.approx(plain_score(vocabulary, " " + text))
+@pytest.mark.parametrize("span", [1, 3, 16, 50])
+def test_ids_equal_the_library_with_any_chunk_length(loaded, span):
+    pieces = loaded[0]
+    assert ids_of(TEXTS, loaded, giant=0, span=span)[2] == [pieces.model.encode(t or "") for t in TEXTS]
 
 
-def test_units_together_make_the_text(pieces):
-    found = units(pa.array(TEXTS))
-    ids, at = token_ids(found, pieces[1])
-    assert [t.decode() for t in pieces[0].decode(ids, at)] == [t or "" for t in TEXTS]
+def test_giant_texts(loaded):
+    draw = random.Random(6)
+    words = ["".join(draw.choices("etaoinshrdluéß漢=\n", k=draw.randint(1, 12))) for _ in range(5000)]
+    texts = [" ".join(draw.choices(words, k=400_000)), "".join(draw.choices(words, k=15_000)), "=" * 100_000]
+    assert len(texts[0]) > 2_000_000
+    ids, at, found = ids_of(texts, loaded)
+    assert found == [loaded[0].model.encode(t) for t in texts]
+    assert [t.decode() for t in loaded[0].decode(ids, at)] == texts
+
+
+def test_decoding_restores_every_text(loaded):
+    texts = TEXTS + MARKED
+    for options in ({}, {"giant": 0, "span": 2}):
+        ids, at, _ = ids_of(texts, loaded, **options)
+        assert [t.decode() for t in loaded[0].decode(ids, at)] == [t or "" for t in texts]
+    assert not len(ids_of(["", None], loaded)[0])
 
 
 def test_round_trip(spark):
-    rows = spark.createDataFrame([(i, t, "k") for i, t in enumerate(TEXTS + ["same", "same"])], "doc_id long, text string, ids string")
+    texts = TEXTS + MARKED + ["same", "same"]
+    rows = spark.createDataFrame([(i, t, "k") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
     found = rows.withColumn("ids", encoder()("text")).withColumn("back", decoder()("ids")).collect()
-    assert len(found) == len(TEXTS) + 2 and all(r.back == r.text for r in found)
+    assert len(found) == len(texts) and all(r.back == r.text for r in found)
     assert rows.limit(0).withColumn("ids", encoder()("text")).count() == 0
+
+
+def test_ids_of_supplied_documents(spark, sf_small, loaded):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").select("text")
+    for row in docs.withColumn("ids", encoder()("text")).collect():
+        assert np.frombuffer(row.ids, "<u4").tolist() == loaded[0].model.encode(row.text)
