@@ -2,10 +2,9 @@
 
 Each language has a character n-gram model of its words, smoothed by
 interpolated Kneser-Ney.  A text gets the language whose model needs the
-fewest nats per character.  The n-grams of all languages lie in one sorted
-array of hashes per order with one column of log probabilities per language,
-so one binary search serves every language.  A text is scored through its
-distinct words.
+fewest nats per character.  Each language is fitted in a task of its own and
+keeps its n-grams in sorted arrays of hashes, one for each order: a few
+megabytes for each language.  A text is scored through its distinct words.
 
 A text is rejected if even its best language needs more nats per character
 than that of nearly all labelled texts that were not counted.
@@ -13,6 +12,7 @@ than that of nearly all labelled texts that were not counted.
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +26,9 @@ from dqsieve.llm.texts import distinct, find_words, join_words, mix, slices
 UNKNOWN = "und"
 ORDER = 5
 # Bounds of the labelled sample that the models are fitted on.
-SAMPLE_PER_LANGUAGE = 700
+SAMPLE_PER_LANGUAGE, COUNTED_PER_LANGUAGE = 1000, 800
+# Of a language with few texts, this share is counted; the others are needed to find the limit of rejection.
+COUNTED_SHARE = 0.4
 SAMPLE_CHARS = 50_000
 # Share of labelled texts that rejection may lose.
 FALSE_REJECTION = 0.001
@@ -66,41 +68,59 @@ class Characters:
         self.order = np.minimum(self.depth + 1, order)
         self.order[:1] = 0  # the first space closes no word
 
+        self._link(order)
 
-def _places(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(table, wanted), max(len(table) - 1, 0))
-    return at, table[at] == wanted if len(table) else np.zeros(len(wanted), bool)
+    def _link(self, order: int) -> None:
+        """Find the distinct n-grams, and for each the places of its last characters and of its first ones among the shorter."""
+        self.distinct, self.suffix, self.context, begin = [], [None], [None], 0
+        self.place = np.zeros(len(self.codes), np.int64)  # of the longest n-gram at a character, among all lengths from 0
+        for n, keys in enumerate(self.keys):
+            coded = pa.array(keys).dictionary_encode()
+            found, own = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+            example = np.empty(len(found), np.int64)
+            example[own] = np.arange(len(own))
+            if n:
+                self.suffix.append(shorter[example])
+                self.context.append(shorter[example - 1])
+            here = self.order == n
+            self.place[here] = begin + own[here]
+            begin, shorter = begin + len(found), own
+            self.distinct.append(found)
+
+
+def _lookup(table: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
+    """The values of the wanted keys in a sorted table."""
+    at = np.minimum(np.searchsorted(table, wanted), len(table) - 1) if len(table) else np.zeros(len(wanted), np.int64)
+    return np.where(table[at] == wanted, values[at], default) if len(table) else np.full(len(wanted), default)
+
+
+@dataclass
+class LanguageModel:
+    """One language: by order from 1, sorted keys with log probabilities, and contexts with the log weight of the shorter one."""
+
+    grams: list[tuple[np.ndarray, np.ndarray]]
+    contexts: list[tuple[np.ndarray, np.ndarray]]
+    floor: float  # log probability of a character never seen
+
+    def word_scores(self, chars: Characters, n_words: int) -> np.ndarray:
+        """Log probability of each word."""
+        scores = [np.full(len(chars.distinct[0]), self.floor)]
+        for n, (grams, contexts) in enumerate(zip(self.grams, self.contexts, strict=True), 1):
+            own = _lookup(*grams, chars.distinct[n], np.nan)
+            backoff = _lookup(*contexts, chars.distinct[n - 1], 0.0)[chars.context[n]] + scores[-1][chars.suffix[n]]
+            scores.append(np.where(np.isnan(own), backoff, own))
+        used = chars.order > 0
+        return np.bincount(chars.word[used], np.concatenate(scores)[chars.place[used]], n_words)
 
 
 @dataclass
 class LanguageModels:
     languages: list[str]
-    grams: list[tuple[np.ndarray, np.ndarray]]      # by order from 1: sorted keys, log probability per language
-    contexts: list[tuple[np.ndarray, np.ndarray]]   # by order from 1: sorted keys, log weight of the shorter context
-    floor: np.ndarray                               # log probability of a character never seen, per language
+    models: list[LanguageModel]
     mean: np.ndarray | None = None                  # usual nats per character, per language
     limit: float = np.inf                           # most nats per character above the mean that are accepted
     sharpness: float = 10.0
 
-    def word_scores(self, chars: Characters, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-        """Log probability of each word per language, and the number of characters that it sums over."""
-        out = np.zeros((len(chars.codes), len(self.languages)))
-        left = np.flatnonzero(chars.order)
-        size = np.bincount(chars.word[left], minlength=n_words)
-        for n in range(len(self.grams), 0, -1):
-            here = chars.order[left] >= n
-            tried = left[here]
-            at, found = _places(self.grams[n - 1][0], chars.keys[n][tried])
-            out[tried[found]] += self.grams[n - 1][1][at[found]]
-            missed = tried[~found]
-            at, known = _places(self.contexts[n - 1][0], chars.keys[n - 1][missed - 1])
-            out[missed[known]] += self.contexts[n - 1][1][at[known]]
-            left = np.concatenate([left[~here], missed])
-        out[left] += self.floor
-        word = chars.word[chars.order > 0]
-        own = out[chars.order > 0]
-        return np.stack([np.bincount(word, own[:, k], n_words) for k in range(own.shape[1])], 1), size
-
     def entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Nats per character per language, number of characters, and whether there is a letter, for each text."""
         words, n = find_words(texts), len(texts)
@@ -108,7 +128,8 @@ class LanguageModels:
             return np.zeros((n, len(self.languages))), np.zeros(n), np.zeros(n, bool)
         one, place = distinct(words, words.hashes())
         chars = Characters(join_words(words, one), ORDER)
-        scores, size = self.word_scores(chars, len(one))
+        scores = np.stack([m.word_scores(chars, len(one)) for m in self.models], 1)
+        size = np.bincount(chars.word[chars.order > 0], minlength=len(one))
         letters = np.bincount(chars.word[_is_letter(chars.codes)], minlength=len(one)) > 0
         owner = words.owner()
         total = np.bincount(owner, size[place], n)
@@ -129,64 +150,51 @@ class LanguageModels:
         return np.where(letters, best, -1), np.where(letters, 1 / odds.sum(1), 0.0), np.where(letters, excess, np.nan)
 
 
-def fit(texts: pa.Array, labels: np.ndarray, aside: np.ndarray) -> LanguageModels:
-    """Count n-grams of labelled texts; texts marked ``aside`` set the scores' sharpness.
-
-    A language whose texts are all marked has them counted instead.
-    """
-    languages = sorted(set(labels.tolist()))
-    if not languages:
-        return LanguageModels([], [], [], np.zeros(0), np.zeros(0))
-    label = np.searchsorted(languages, labels)
-    aside = aside & np.isin(label, label[~aside])
-    words = find_words(texts.filter(pa.array(~aside)))
+def fit(texts: pa.Array) -> LanguageModel:
+    """The model of one language, from the n-grams of its texts."""
+    words = find_words(texts)
     one, place = distinct(words, words.hashes())
     chars = Characters(join_words(words, one), ORDER)
-    owner = label[~aside][words.owner()]
-    use = np.stack([np.bincount(place[owner == k], minlength=len(one)) for k in range(len(languages))], 1)
+    use = np.bincount(place, minlength=len(one))
 
     found, longer = {}, None
     for n in range(ORDER, 0, -1):  # counts, from the longest n-grams: shorter ones count what precedes them
         at = np.flatnonzero(chars.order >= n)
-        keys, first, place_ = np.unique(chars.keys[n][at], return_index=True, return_inverse=True)
-        weight = use[chars.word[at]]
-        count = np.stack([np.bincount(place_, weight[:, k], len(keys)) for k in range(len(languages))], 1)
-        example, seen = at[first], count > 0
+        keys, first, own = np.unique(chars.keys[n][at], return_index=True, return_inverse=True)
+        count, example = np.bincount(own, use[chars.word[at]], len(keys)), at[first]
         if longer is not None:
-            suffix = np.searchsorted(keys, chars.keys[n][longer[0]])
-            inner = chars.depth[example] >= n
-            kinds = np.stack([np.bincount(suffix, longer[1][:, k], len(keys)) for k in range(len(languages))], 1)
-            count = np.where(inner[:, None], kinds, count)
-        found[n], longer = (keys, example, count), (example, seen)
+            kinds = np.bincount(np.searchsorted(keys, chars.keys[n][longer]), minlength=len(keys))
+            count = np.where(chars.depth[example] >= n, kinds, count)
+        found[n], longer = (keys, example, count), example
 
-    characters = np.maximum((found[1][2] > 0).sum(0), 1)
+    characters = max(len(found[1][0]), 1)
     grams, contexts, lower, lower_keys = [], [], None, None
     for n in range(1, ORDER + 1):
         keys, example, count = found[n]
         heads, head = np.unique(chars.keys[n - 1][example - 1], return_inverse=True)
-        per = lambda x: np.stack([np.bincount(head, x[:, k], len(heads)) for k in range(x.shape[1])], 1)
-        once, twice = (count == 1).sum(0), (count == 2).sum(0)
-        discount = np.where(once > 0, once / np.maximum(once + 2 * twice, 1), 0.5).clip(0.1, 0.95)
-        total, kinds = per(count), per((count > 0).astype(float))
+        once, twice = int((count == 1).sum()), int((count == 2).sum())
+        discount = min(max(once / (once + 2 * twice), 0.1), 0.95) if once else 0.5
+        total, kinds = np.bincount(head, count, len(heads)), np.bincount(head, minlength=len(heads))
         shorter = 1 / (characters + 1) if n == 1 else lower[np.searchsorted(lower_keys, chars.keys[n - 1][example])]
-        spread = np.where(total > 0, discount * kinds / np.maximum(total, 1), 1.0)
-        own = np.maximum(count - discount * (count > 0), 0) / np.maximum(total[head], 1)
-        lower, lower_keys = own + spread[head] * shorter, keys
+        spread = discount * kinds / total
+        lower, lower_keys = (count - discount) / total[head] + spread[head] * shorter, keys
         grams.append((keys, np.log(lower)))
         contexts.append((heads, np.log(spread)))
-    models = LanguageModels(languages, grams, contexts, -np.log(characters + 1))
+    return LanguageModel(grams, contexts, -np.log(characters + 1))
+
 
-    parts = [models.entropies(p.column("text")) for p in slices([pa.record_batch([texts], ["text"])], limit=1 << 20)]
-    nats, size, letters = (np.concatenate(x) for x in zip(*parts, strict=True))
+def calibrate(models: LanguageModels, nats: np.ndarray, label: np.ndarray, aside: np.ndarray) -> None:
+    """Set each language's mean from all texts, and the scores' sharpness from those marked ``aside``.
+
+    ``nats`` has a row for each text and a column for each language.
+    """
     own = nats[np.arange(len(label)), label]
-    models.mean = np.array([np.median(own[(label == k) & letters]) if ((label == k) & letters).any() else 0.0
-                            for k in range(len(languages))])
-    held = np.flatnonzero(aside & letters)
+    models.mean = np.array([np.median(own[label == k]) if (label == k).any() else 0.0 for k in range(len(models.languages))])
+    held = np.flatnonzero(aside)
     if len(held):
         gap = nats[held] - nats[held].min(1, keepdims=True)
         loss = lambda s: np.mean(s * gap[np.arange(len(held)), label[held]] + np.log(np.exp(-s * gap).sum(1)))
         models.sharpness = min((1.0, 2.0, 5.0, 10.0, 20.0, 50.0), key=loss)
-    return models
 
 
 def rejection_limit(held: DataFrame, models: LanguageModels) -> float:
@@ -212,23 +220,49 @@ def fit_sample(labelled: DataFrame) -> LanguageModels:
 
     They are fitted on a sample: about ``SAMPLE_PER_LANGUAGE`` whole texts of
     each language, chosen by a hash of the id, among texts of at most
-    ``SAMPLE_CHARS`` characters.  Two fifths are counted; the others calibrate
-    the scores.  All labelled texts that are not counted set the limit of
-    rejection; fewer than about ``1 / FALSE_REJECTION`` cannot prove one.
+    ``SAMPLE_CHARS`` characters.  ``COUNTED_PER_LANGUAGE`` of them are counted,
+    but at most ``COUNTED_SHARE`` of a language's texts; the others calibrate the
+    scores.  All labelled texts that are not counted set the limit of rejection;
+    fewer than about ``1 / FALSE_REJECTION`` cannot prove one.
     """
     usable = labelled.where(F.col("lang").isNotNull() & (F.char_length("text") <= SAMPLE_CHARS))
     sizes = {r.lang: r.n for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
-        return fit(pa.array([], pa.string()), np.zeros(0, object), np.zeros(0, bool))
-    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, SAMPLE_PER_LANGUAGE / n))])
-    draw = F.pmod(F.xxhash64(F.lit("language sample"), "doc_id"), F.lit(1_000_000)) / 1_000_000
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(5))
-    rows = usable.where(draw < share[F.col("lang")]).select("text", "lang", part.alias("part")).toArrow()
-    lang, aside = np.array(rows["lang"].to_pylist(), object), rows["part"].to_numpy() > 1
-    models = fit(rows["text"].combine_chunks(), lang, aside)
-    counted = (F.char_length("text") <= SAMPLE_CHARS) & (draw < share[F.col("lang")]) & (part <= 1)
+        return LanguageModels([], [], np.zeros(0))
+    def below(wanted: int, most: float):
+        share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(most, wanted / n))])
+        return F.pmod(F.xxhash64(F.lit("language sample"), "doc_id"), F.lit(1_000_000)) / 1_000_000 < share[F.col("lang")]
+
+    chosen = below(COUNTED_PER_LANGUAGE, COUNTED_SHARE)
+    rows = usable.where(below(SAMPLE_PER_LANGUAGE, 1.0)).select("text", "lang", (~chosen).alias("aside"))
+
+    def fit_one(sample: pa.Table) -> pa.Table:
+        counted = sample.filter(pc.invert(sample["aside"]))
+        texts = (counted if len(counted) else sample)["text"].combine_chunks()
+        return pa.table({"lang": sample["lang"][:1], "all": [not len(counted)], "model": [pickle.dumps(fit(texts))]})
+
+    fitted = sorted(rows.groupBy("lang").applyInArrow(fit_one, "lang string, all boolean, model binary").collect())
+    models = LanguageModels([r.lang for r in fitted], [pickle.loads(r.model) for r in fitted], np.zeros(len(fitted)))
+    shared = labelled.sparkSession.sparkContext.broadcast(models)
+
+    @F.arrow_udf("array<double>")
+    def nats(texts: pa.Array) -> pa.Array:
+        out = []
+        for part in slices([pa.record_batch([texts], ["text"])]):
+            found, _, letters = shared.value.entropies(part.column("text"))
+            out += [x if there else None for x, there in zip(found.tolist(), letters.tolist(), strict=True)]
+        return pa.array(out, pa.list_(pa.float64()))
+
+    measured = rows.select("lang", "aside", nats("text").alias("nats")).collect()
+    shared.destroy()
+    measured = [r for r in measured if r.nats is not None]
+    if measured:
+        whole = {r.lang for r in fitted if r["all"]}
+        calibrate(models, np.array([r.nats for r in measured]), np.searchsorted(models.languages, [r.lang for r in measured]),
+                  np.array([r.aside and r.lang not in whole for r in measured]))
+    counted = (F.char_length("text") <= SAMPLE_CHARS) & chosen
     # Languages that had no text but those aside are left out: theirs were counted.
-    held = labelled.where(F.col("lang").isin(sorted(set(lang[~aside]))) & ~F.coalesce(counted, F.lit(False)))
+    held = labelled.where(F.col("lang").isin([r.lang for r in fitted if not r["all"]]) & ~F.coalesce(counted, F.lit(False)))
     models.limit = rejection_limit(held, models)
     return models
 

@@ -233,7 +233,9 @@ def keep_one_of_each_group(documents: DataFrame, shingle_words: int, max_bits: i
     named = documents.where(doc.isNotNull())
     keepers = near_duplicates(named, shingle_words, max_bits, id_column, text_column) \
         .where("doc_id = component_id").select(F.col("doc_id").alias(id_column)).distinct()
-    first = Window.partitionBy(id_column).orderBy(F.xxhash64(text_column))
-    kept = named.join(keepers, id_column, "left_semi").withColumn("nth_row_of_id", F.row_number().over(first)) \
-        .where("nth_row_of_id = 1").select(*documents.columns)
+    # The input's columns travel in a struct, so that none can clash with the row's number.
+    row = F.col("row")
+    first = Window.partitionBy(row[id_column]).orderBy(F.xxhash64(row[text_column]))
+    kept = named.join(keepers, id_column, "left_semi").select(F.struct(*documents.columns).alias("row")) \
+        .withColumn("nth", F.row_number().over(first)).where("nth = 1").select("row.*")
     return kept.unionByName(documents.where(doc.isNull()))

@@ -1,4 +1,6 @@
-"""Character language models: exact probabilities, held-out accuracy and odd rows."""
+"""Character language models: probabilities equal to a plain model's, held-out accuracy and odd rows."""
+
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +26,55 @@ def rows():
 def test_probabilities_sum_to_one(rows):
     """After any characters of a word, the known ones, its end and an unknown one share a probability of 1."""
     texts = pa.array([r[1] for r in rows[:200]])
-    models = fit(texts, np.full(200, "all", object), np.zeros(200, bool))
+    model = fit(texts)
     for before in ("b", "ba", "balo", "zz", "schü", "ciónque"):
         total = 0.0
         for c in [*sorted(set("".join(texts.to_pylist()))), "?"]:
             chars = Characters(f" {before}{c}{' ' * (c != ' ')}".encode(), language_id.ORDER)
             chars.order[np.arange(len(chars.order)) != len(before) + 1] = 0
-            total += float(np.exp(models.word_scores(chars, 1)[0][0, 0]))
+            total += float(np.exp(model.word_scores(chars, 1)[0]))
         assert abs(total - 1) < 1e-9
 
 
+def plain_model(texts, order):
+    """Interpolated Kneser-Ney by the book: a function from a word to its log probability."""
+    occurs = [Counter() for _ in range(order + 2)]
+    for word in " ".join(texts).lower().split():
+        word = f" {word} "
+        for end in range(2, len(word) + 1):
+            for n in range(1, min(end, order + 1) + 1):
+                occurs[n][word[end - n:end]] += 1
+    counts = [Counter()]
+    for n in range(1, order + 1):
+        before = Counter(gram[1:] for gram in occurs[n + 1])
+        counts.append(Counter({g: c if n == order or (g[0] == " " and n > 1) else before[g] for g, c in occurs[n].items()}))
+    discounts, totals, kinds = [0], [Counter() for _ in counts], [Counter() for _ in counts]
+    for n in range(1, order + 1):
+        once, twice = (sum(c == k for c in counts[n].values()) for k in (1, 2))
+        discounts.append(min(max(once / (once + 2 * twice), 0.1), 0.95) if once else 0.5)
+        for gram, c in counts[n].items():
+            totals[n][gram[:-1]] += c
+            kinds[n][gram[:-1]] += 1
+
+    def chance(gram):
+        n = len(gram)
+        shorter = chance(gram[1:]) if n > 1 else 1 / (len(counts[1]) + 1)
+        total = totals[n][gram[:-1]]
+        if not total:
+            return shorter
+        return (max(counts[n][gram] - discounts[n], 0) + discounts[n] * kinds[n][gram[:-1]] * shorter) / total
+
+    return lambda word: sum(np.log(chance(f" {word} "[max(0, end - order):end])) for end in range(2, len(word) + 3))
+
+
+def test_scores_equal_a_plain_model(rows):
+    texts = [r[1] for r in rows[:150]]
+    model, plain = fit(pa.array(texts)), plain_model(texts, language_id.ORDER)
+    words = sorted({w for t in texts[:20] for w in t.split()})[:60] + ["b", "zz", "bazb", "miturmiturmitur", "éé"]
+    found = model.word_scores(Characters((" " + " ".join(words) + " ").encode(), language_id.ORDER), len(words))
+    assert found == pytest.approx([plain(w) for w in words], abs=1e-9)
+
+
 def test_held_out_accuracy_and_rejection(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     models = fit_sample(docs.where("doc_id < 2700"))
