@@ -18,17 +18,18 @@ from dqsieve.session import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity network, trained on the labelled ones, scores below the threshold."""
+    """Documents that the toxicity network, trained on the labelled ones, scores below the threshold; null texts count as empty."""
     labels = table(spark, sf_dir, "labels")
     model = toxicity.fit_sample(docs.select("doc_id", "text"), labels)
     return docs.where(toxicity.scorer(spark, model)("text") < TOXIC_FROM)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; ``lang`` becomes the language found."""
+    """Documents in a language that the labelled ones teach; ``lang`` becomes the language found.  Null texts go."""
     models = language_id.fit_sample(docs.select("doc_id", "text", "lang"))
-    found = docs.withColumn("found_language", language_id.identifier(spark, models)("text")).where("found_language.accepted")
-    return found.withColumn("lang", F.col("found_language.language")).select(*docs.columns)
+    found = docs.select(F.struct(*docs.columns).alias("row"), language_id.identifier(spark, models)("text").alias("found"))
+    return found.where("found.accepted").select(*[
+        F.col("found.language").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose SimHash fingerprints are linked within four bits."""
+    """One document of each group whose SimHash fingerprints are linked within four bits; those with a null id all stay."""
     return simhash.keep_one_of_each_group(docs, shingle_words=4, max_bits=4)
 
 
