@@ -18,7 +18,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqsieve.operators import audit, checks, logs, reports, routing
+from dqsieve.operators import audit, checks, logs, periods, reports, routing
 from dqsieve.operators import rules as rule_ops
 from dqsieve.plans import pipeline
 from dqsieve.plans.standing import CHANGE, StandingFailures
@@ -515,6 +515,12 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return reports.column_profile(tables.read_named(spark, folder, SOURCE))
 
 
+def any_period_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records, and quarantined ones, of every range of load days, estimated from stored daily summaries."""
+    t = Tables(spark, folder)
+    return periods.period_counts(materialize(periods.daily_summaries(t.source, t.failures()), "daily-summaries"))
+
+
 def approx_population(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_population(tables.read_named(spark, folder, SOURCE))
 
