@@ -10,7 +10,9 @@ distinct n-grams, sorted by hash, go to the shards of the hash range, together
 with how often the block's training texts hold them.  A shard adds up the
 counts of all blocks and answers each one.  Backoff weights are summed and
 answered the same way, one order after the other.  A frequent word costs one
-entry for each block, and no task holds more than a block or a shard.
+entry for each block.  There are as many shards as the number of blocks asks
+for, so no task holds more than a block or a shard of a size that stays the
+same however large the corpus is.
 """
 
 from __future__ import annotations
@@ -25,6 +27,9 @@ from dqsieve.llm.texts import find_words, slices, windows
 from dqsieve.session import materialize
 
 BLOCK_TOKENS = 1_000_000
+# A shard adds up at most about as many n-grams as so many blocks hold.
+BLOCKS_PER_SHARD = 4
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Counts up to this one are discounted by Good-Turing, larger ones by LARGE_DISCOUNT.
 TURING = 5
 LARGE_DISCOUNT = 0.1
@@ -226,10 +231,14 @@ def _answers(table: pa.Table) -> dict[int, list[dict]]:
 
 
 def _keep(rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` as a written table; Spark may then drop the shuffle files behind it, which it does when the driver's JVM tidies up."""
-    out = materialize(rows, name)
-    rows.sparkSession.sparkContext._jvm.System.gc()
-    return out
+    """``rows`` as a written table; the shuffle files behind it go as soon as it is written."""
+    conf = rows.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows, name)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
 
 
 def _weigher(model: Model, level: int, shards: int):
@@ -262,11 +271,11 @@ def score(documents: DataFrame, train, order: int = 2, id_column: str = "doc_id"
     texts have only the end.  Repeated rows count, and are returned, as often
     as they occur.  If no row is counted, every token is unknown.
     """
-    shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("row"), F.col(text_column).alias("text"),
                             F.coalesce(train, F.lit(False)).alias("train"))
     blocks = _keep(rows.mapInArrow(
         _write_blocks, "block long, docs binary, sizes binary, train binary, vocabulary binary, tokens binary"), "token-blocks")
+    shards = -(-blocks.count() // BLOCKS_PER_SHARD) or 1
 
     def ask(batches):
         for batch in batches:
