@@ -18,7 +18,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqsieve.operators import audit, checks, logs, periods, reports, routing
+from dqsieve.operators import audit, checks, early, logs, periods, reports, routing
 from dqsieve.operators import rules as rule_ops
 from dqsieve.plans import pipeline
 from dqsieve.plans.standing import CHANGE, StandingFailures
@@ -588,3 +588,9 @@ def target_column_skew(spark: SparkSession, folder: str) -> DataFrame:
 def rule_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Each executed rule's failure percent now against its history in the log."""
     return logs.rule_drift(_counts(Tables(spark, folder)), tables.read_named(spark, folder, "dq_log"))
+
+
+def early_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each executed rule's verdict from as few randomly drawn records as settle it."""
+    t = Tables(spark, folder)
+    return early.early_verdicts(t.source, t.resolved(), SOURCE)
