@@ -28,7 +28,7 @@ from dqsieve.session import materialize
 
 BLOCK_TOKENS = 1_000_000
 # A shard adds up at most about as many n-grams as so many blocks hold.
-BLOCKS_PER_SHARD = 4
+BLOCKS_PER_SHARD = 2
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Counts up to this one are discounted by Good-Turing, larger ones by LARGE_DISCOUNT.
 TURING = 5
