@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
+import shutil
 import time
 
+import pytest
 from helpers import checks_df, rules_df
 from pyspark.sql import functions as F
 
@@ -61,6 +65,20 @@ def test_routing_is_per_row_and_matches_batch(spark, tmp_path):
                           ("b", None, "quarantined"), ("c", 20, "passed"), ("d", 3, "passed")], key=repr)
 
 
+@pytest.mark.parametrize("files", [1, 3])
+def test_a_table_is_streamed_whole_as_a_file_or_a_folder(spark, tmp_path, files):
+    rows = spark.createDataFrame(BATCHES[0] + BATCHES[1], SCHEMA)
+    rows.repartition(files).write.parquet(f"{tmp_path}/{'written' if files == 1 else 'in/feed.parquet'}")
+    if files == 1:
+        os.mkdir(f"{tmp_path}/in")
+        part, = glob.glob(f"{tmp_path}/written/part-*")
+        shutil.copy(part, f"{tmp_path}/in/feed.parquet")
+    rows.limit(1).write.parquet(f"{tmp_path}/in/other.parquet")
+    arriving = stream.read_stream(spark, f"{tmp_path}/in", "feed.parquet", schema=rows.schema)
+    stream.write_files(arriving, f"{tmp_path}/out", f"{tmp_path}/ckpt").awaitTermination()
+    assert sorted(map(str, spark.read.parquet(f"{tmp_path}/out").collect())) == sorted(map(str, rows.collect()))
+
+
 def test_quarantine_sink_survives_restart(spark, tmp_path):
     applied = _rules(spark)
     many = [_rows(d, [(f"r{d}", None if d % 2 else 1, "A", 1), (f"s{d}", 2, "Q", 2)]) for d in range(1, 7)]
