@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dqsieve import jobs
 from dqsieve.plans import pipeline
+from dqsieve.session import materialize
 
 
 def test_latest_load_takes_the_place_of_the_first(spark, tmp_path):
@@ -31,3 +32,20 @@ def test_latest_load_takes_the_place_of_the_first(spark, tmp_path):
     assert all((latest == "quarantined") == (i in bad) for i, (_, latest) in got.items())
     log = spark.read.parquet(out.log_table).groupBy("batch_id").agg(F.count("*").alias("n")).collect()
     assert len(log) == 2 and log[0].n == log[1].n
+
+
+def test_only_reloaded_records_are_copied(spark, tmp_path, monkeypatch):
+    folder = os.path.join(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set"), "sf0.001")
+    copied = []
+
+    def counted(rows, name):
+        out = materialize(rows, name)
+        copied.append(out.count())
+        return out
+
+    monkeypatch.setattr(jobs, "materialize", counted)
+    found = jobs.reroute_corrected_records(spark, folder).count()
+    assert copied == [found]
+    # With too many reloaded records to send to every task, each load's rows are written once.
+    monkeypatch.setattr(pipeline, "BROADCAST_HARD_IDS_BELOW", 0)
+    assert jobs.reroute_corrected_records(spark, folder).count() == found and len(copied) == 4
