@@ -97,9 +97,10 @@ class Validation:
         execution splits skewed keys.
         """
         ids = routing.hard_ids(self.failures)
-        if self.hard_key_bytes is not None and self.hard_key_bytes <= self.broadcast_limit:
-            return F.broadcast(ids)
-        return ids
+        return F.broadcast(ids) if self._hard_ids_fit() else ids
+
+    def _hard_ids_fit(self) -> bool:
+        return self.hard_key_bytes is not None and self.hard_key_bytes <= self.broadcast_limit
 
     def _split(self, quarantined: bool) -> DataFrame:
         """Rows of one output.  Non-NULL ids join on plain equality, which a
@@ -121,16 +122,21 @@ class Validation:
         return keyed.unionByName(null_rows)
 
     def flagged_rows(self) -> DataFrame:
-        """Source rows with a ``dqsieve_hard`` flag, from one join on the record id."""
-        key = F.col(self.key)
+        """Source rows with a ``dqsieve_hard`` flag, from one join on the record id.
+
+        Where the join shuffles, rows with a NULL id are read apart, as they
+        would all go to one task; otherwise the source is read once.
+        """
+        key, null_hard = F.col(self.key), F.lit(bool(self.null_id_hard))
         hard = (self._hard_side().where(F.col("record_id").isNotNull())
                 .select(F.col("record_id").alias(routing.KEY_ALIAS), F.lit(True).alias(HARD)))
-        rows = self.source.where(key.isNotNull())
+        rows = self.source if self._hard_ids_fit() else self.source.where(key.isNotNull())
         keyed = rows.join(hard, rows[self.key] == hard[routing.KEY_ALIAS], "left").select(
             *[rows[c] for c in self.source.columns],
-            F.coalesce(F.col(HARD), F.lit(False)).alias(HARD))
-        nulls = self.source.where(key.isNull()).withColumn(HARD, F.lit(bool(self.null_id_hard)))
-        return keyed.unionByName(nulls)
+            F.when(rows[self.key].isNull(), null_hard).otherwise(F.coalesce(F.col(HARD), F.lit(False))).alias(HARD))
+        if self._hard_ids_fit():
+            return keyed
+        return keyed.unionByName(self.source.where(key.isNull()).withColumn(HARD, null_hard))
 
     def passed_rows(self) -> DataFrame:
         return self._split(quarantined=False)

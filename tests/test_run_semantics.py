@@ -328,3 +328,19 @@ def test_dedupe_keeps_the_latest_row_and_a_bad_rule_costs_no_copy(spark, monkeyp
     monkeypatch.setattr(pipeline, "materialize", lambda *a: pytest.fail("a copy was written"))
     with pytest.raises(Exception, match="cannot be bound"):
         pipeline.validate(spark, source, rules_df(spark, [(1, 1, "t", "v", 1, None, "[]", True)]), checks_df(spark), dedupe=True)
+
+
+@pytest.mark.parametrize("null_value", [None, 1])
+def test_routing_reads_the_source_once_if_hard_ids_are_few(spark, tmp_path, null_value):
+    _source(spark, [("a", None), ("a", 2), ("b", 1), (None, null_value), (None, 3)]).write.parquet(f"{tmp_path}/source")
+    source = spark.read.parquet(f"{tmp_path}/source")
+    rules = rules_df(spark, [(1, 1, "t", "v", 1, None, None, True)])
+    found = []
+    for limit in (pipeline.BROADCAST_HARD_IDS_BELOW, -1):
+        flagged = pipeline.validate(spark, source, rules, checks_df(spark), broadcast_limit=limit).flagged_rows()
+        found.append(sorted(map(str, flagged.collect())))
+        if limit > 0:
+            # One relation is the source, the other one the failures.
+            assert flagged._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2
+    assert found[0] == found[1] and len(found[0]) == 5
+    assert sum("dqsieve_hard=True" in row for row in found[0]) == (4 if null_value is None else 2)
