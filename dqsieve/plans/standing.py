@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from dqsieve.functions.binding import bind
 from dqsieve.operators import checks, routing
 from dqsieve.operators.rules import RuleError, resolve_rules
-from dqsieve.plans.pipeline import Validation, new_batch_id
+from dqsieve.plans.pipeline import BROADCAST_HARD_IDS_BELOW, Validation, new_batch_id
 from dqsieve.session import materialize, release
 from dqsieve.sources.tables import is_path
 from dqsieve.streaming.stream import flag_rows, stream_rules
@@ -124,7 +124,9 @@ class StandingFailures:
         total = self._counts("records").groupBy("record_id").agg(F.sum("n").alias("n")).where("n > 0").count()
         if not total:
             raise RuleError("the source has no rows")
-        null_hard = not routing.hard_ids(failures).where("record_id IS NULL").isEmpty()
+        hard = routing.hard_ids(failures).agg(
+            F.count("*").alias("ids"), F.coalesce(F.sum(F.octet_length(F.col("record_id").cast("string"))), F.lit(0)).alias("bytes"),
+            F.count_if(F.col("record_id").isNull()).alias("nulls")).first()
         return Validation(self.spark, source, self.key, new_batch_id() if batch_id is None else batch_id,
                           run_timestamp or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), self.rules, self.skipped,
-                          failures, total, 0.0, null_id_hard=null_hard)
+                          failures, total, 0.0, hard.ids, hard.bytes, BROADCAST_HARD_IDS_BELOW, hard.nulls > 0)

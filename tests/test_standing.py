@@ -49,6 +49,8 @@ def test_equal_to_a_full_run_after_random_changes(spark, tmp_path):
         new = [_row(draw) for _ in range(6)] + [(r[0], "new@example.com", *r[2:]) for r in gone[:2]]
         rows += new
         changes = [(*r, -1) for r in gone] + [(*r, 1) for r in new]
+    # Few hard ids go to every task, so that whole rows are not shuffled.
+    assert kept.hard_key_bytes == full.hard_key_bytes and "rightHint=(strategy=broadcast)" in kept.flagged_rows()._jdf.queryExecution().toString()
     outputs = pipeline.Outputs(*(f"{tmp_path}/{n}" for n in ("passed", "quarantine", "log")))
     pipeline.write_outputs(kept, outputs)
     assert spark.read.parquet(outputs.quarantine_table).count() == full.quarantined_rows().count()
