@@ -12,6 +12,7 @@ import pytest
 from helpers import checks_df, rules_df
 from pyspark.sql import functions as F
 
+from dqsieve import jobs
 from dqsieve.operators.rules import resolve_rules
 from dqsieve.streaming import stream
 
@@ -166,3 +167,19 @@ def test_first_arrivals_across_restarts(spark, tmp_path):
         assert "StateStoreSave" in plan and f"{tmp_path}/out" not in plan
     found = spark.read.parquet(f"{tmp_path}/out").orderBy("v").collect()
     assert [(r.record_id, r.v, r.arrival_batch) for r in found] == [("a", 2, 0), (None, 3, 0), ("b", 6, 1), ("c", 9, 3)]
+
+
+def _with_source_folder(spark, tables, folder):
+    """The same tables, with the source as a folder of three files."""
+    os.mkdir(folder)
+    for name in os.listdir(tables):
+        if name != "dq_source.parquet":
+            os.symlink(f"{tables}/{name}", f"{folder}/{name}")
+    spark.read.parquet(f"{tables}/dq_source.parquet").repartition(3).write.parquet(f"{folder}/dq_source.parquet")
+    return folder
+
+
+def test_rule_counts_of_a_source_folder(spark, sf_small, tmp_path):
+    counts = jobs.stream_rule_counts(spark, _with_source_folder(spark, sf_small, f"{tmp_path}/tables"))
+    totals = {r.rule_id: r.n for r in counts.groupBy("rule_id").agg(F.sum("rows").alias("n")).collect()}
+    assert totals and set(totals.values()) == {spark.read.parquet(f"{sf_small}/dq_source.parquet").count()}
