@@ -183,3 +183,10 @@ def test_rule_counts_of_a_source_folder(spark, sf_small, tmp_path):
     counts = jobs.stream_rule_counts(spark, _with_source_folder(spark, sf_small, f"{tmp_path}/tables"))
     totals = {r.rule_id: r.n for r in counts.groupBy("rule_id").agg(F.sum("rows").alias("n")).collect()}
     assert totals and set(totals.values()) == {spark.read.parquet(f"{sf_small}/dq_source.parquet").count()}
+
+
+def test_routes_of_a_source_folder(spark, sf_small, tmp_path):
+    routed = jobs.stream_validate_route(spark, _with_source_folder(spark, sf_small, f"{tmp_path}/tables"))
+    tables = jobs.Tables(spark, sf_small)
+    wanted = stream.route_rows(tables.source, stream.stream_rules(tables.resolved())).select(*routed.columns)
+    assert sorted(map(str, routed.collect())) == sorted(map(str, wanted.collect())) and not wanted.isEmpty()
